@@ -57,6 +57,11 @@ class ExtractResult:
     error: str | None = None
 
 
+def is_glob(source) -> bool:
+    """True when ``source`` is a pattern (or list) rather than one object path."""
+    return not isinstance(source, str) or any(ch in source for ch in "*?[{")
+
+
 def check_extract(extract: Extract) -> str | None:
     """Why ``extract`` must not run, or None. Nothing is listed or read."""
     if not extract.columns:
@@ -68,10 +73,14 @@ def check_extract(extract: Extract) -> str | None:
     return None
 
 
-def extract_records(scan: LandingScan, extract: Extract) -> DataFrame:
-    """The requested columns of every usable object, uncapped."""
+def extract_records(scan: LandingScan, extract: Extract, allow_empty: bool = False) -> DataFrame:
+    """The requested columns of every usable object, uncapped.
+
+    With no usable object this is an error, unless ``allow_empty`` asks for an empty
+    table (whose export is a header-only file).
+    """
     cols = list(extract.columns)
-    if not scan.usable_objects(cols):
+    if not scan.usable_objects(cols) and not allow_empty:
         raise ExtractError(f"{extract.name}: no object names {cols} exactly once in exact case")
     return scan.records(cols).select(*cols)
 
@@ -88,17 +97,22 @@ def export(records: DataFrame, extract: Extract) -> int:
 
 
 def run_extract(spark: SparkSession, extract: Extract, *, count_source: bool = False,
-                scan: LandingScan | None = None) -> ExtractResult:
+                scan: LandingScan | None = None, allow_empty: bool | None = None) -> ExtractResult:
     """Run one extract. Raises :class:`ExtractError` before writing when it cannot run.
 
+    A source that matches nothing fails. When no matching object can supply the
+    columns, a single-object source fails (the target stays untouched) while a glob
+    writes an empty extract; ``allow_empty`` overrides that choice.
     ``count_source`` also counts the source records before the cap (one more scan).
     ``scan`` lets a caller pass objects it listed earlier.
     """
+    if allow_empty is None:
+        allow_empty = is_glob(extract.source)
     reason = check_extract(extract)
     if reason:
         raise ExtractError(f"{extract.name}: {reason}")
     scan = scan or LandingScan(spark, extract.source)
-    records = extract_records(scan, extract)
+    records = extract_records(scan, extract, allow_empty)
     unusable = scan.unusable(list(extract.columns))
     for path, header, why in unusable:
         log.warning("%s: skipped %s (%s; header %r)", extract.name, path, why, header)

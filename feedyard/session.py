@@ -21,6 +21,9 @@ def job_session(spark: SparkSession, *, case_sensitive: bool = True,
     settings and views; both share one SparkContext, so jobs on either run side by side.
     """
     child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+            child.conf.set(key, value)
     child.conf.set("spark.sql.caseSensitive", "true" if case_sensitive else "false")
     if time_zone:
         child.conf.set("spark.sql.session.timeZone", time_zone)

@@ -36,6 +36,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from feedyard.session import job_session
+
 BOM = "\ufeff"
 CORRUPT = "_corrupt_record"
 
@@ -96,7 +98,7 @@ class LandingScan:
     """
 
     def __init__(self, spark: SparkSession, source: str | list[str], *, skip_vanished: bool = False):
-        self.spark = spark
+        self.spark = spark if _exact_case(spark) else job_session(spark)
         self.source = source
         self.skip_vanished = skip_vanished
         reader = spark.read.option("lineSep", "\n")
@@ -107,6 +109,16 @@ class LandingScan:
         self.listed = sorted(self._lines.inputFiles())
         self._objects: list[LandingObject] | None = None
 
+    def subset(self, paths: list[str]) -> "LandingScan":
+        """The same scan restricted to ``paths``, reusing this scan's inventory."""
+        keep = {_norm(p) for p in paths}
+        sub = object.__new__(LandingScan)
+        sub.spark, sub.source, sub.skip_vanished = self.spark, list(paths), self.skip_vanished
+        sub._lines = None
+        sub.listed = [p for p in self.listed if _norm(p) in keep]
+        sub._objects = [o for o in self.objects() if _norm(o.path) in keep]
+        return sub
+
     # -- inventory --------------------------------------------------------------------
     def inventory(self) -> DataFrame:
         """One row per non-empty object: path and first line (header with line end)."""
@@ -210,11 +222,14 @@ class LandingScan:
             df = self._reader(sep, StructType(fields)).csv(paths)
             cols = [F.col("_metadata.file_path").alias("path")]
             if field_counts:
+                # The first field is kept because Spark does not read the corrupt-record
+                # column of a raw CSV scan on its own.
+                cols.append(F.col("_c0").alias("first_field"))
                 cols.append(F.coalesce(field_count(F.col(CORRUPT)), F.lit(width)).alias("n_fields"))
                 cols.append(F.lit(width).alias("n_names"))
             frames.append(df.select(*cols))
         if not frames:
-            schema = "path string" + (", n_fields int, n_names int" if field_counts else "")
+            schema = "path string" + (", first_field string, n_fields int, n_names int" if field_counts else "")
             return self.spark.createDataFrame([], schema)
         return reduce(DataFrame.unionByName, frames)
 
@@ -226,6 +241,10 @@ class LandingScan:
         return StructType(fields)
 
 
+def _exact_case(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
+
+
 def _norm(path: str) -> str:
     """Listing and scan paths may differ only in URI form (``file:/x`` vs ``file:///x``)."""
     scheme, _, rest = path.partition(":")
