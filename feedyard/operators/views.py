@@ -23,9 +23,11 @@ def run_sql(spark: SparkSession, statement: str, **tables: DataFrame) -> DataFra
     """Run SQL where ``{name}`` placeholders stand for the DataFrames given.
 
     The tables are passed as statement arguments, so no view is left behind and
-    concurrent jobs on one session cannot see each other's tables.
+    concurrent jobs on one session cannot see each other's tables. The statement runs
+    in the session the tables belong to.
     """
-    return spark.sql(statement, **tables)
+    session = next(iter(tables.values())).sparkSession if tables else spark
+    return session.sql(statement, **tables)
 
 
 def extract_sql(spark: SparkSession, source: DataFrame, cap: int = 100_000) -> DataFrame:
