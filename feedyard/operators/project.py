@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class UnresolvedColumn(ValueError):
@@ -21,4 +22,7 @@ def select_exact(df: DataFrame, names: list[str]) -> DataFrame:
         if hits != 1:
             what = "missing" if hits == 0 else "repeated"
             raise UnresolvedColumn(f"column {name!r} is {what} in {present}")
-    return df.select(*[df[f"`{n}`"] for n in names])
+    # Columns are taken by position, so the session's case setting cannot make ``DATA``
+    # and ``Data`` ambiguous or let one stand in for the other.
+    positional = df.toDF(*[f"_col{i}" for i in range(len(present))])
+    return positional.select(*[F.col(f"_col{present.index(n)}").alias(n) for n in names])
