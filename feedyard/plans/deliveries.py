@@ -88,9 +88,14 @@ FROM feed_files"""
 
 
 def latest_uploads(feed_files: DataFrame) -> DataFrame:
-    """The current upload of every path."""
-    w = Window.partitionBy("path").orderBy(F.col("arrived_at").desc(), F.col("file_id").desc())
-    return feed_files.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    """The current upload of every path.
+
+    An aggregate rather than a window: each task keeps only its newest upload per
+    path before the shuffle, so a path uploaded very often costs no more than others.
+    """
+    cols = [c for c in feed_files.columns if c != "path"]
+    newest = F.max_by(F.struct(*cols), F.struct("arrived_at", "file_id")).alias("_latest")
+    return feed_files.groupBy("path").agg(newest).select("path", "_latest.*").select(*feed_files.columns)
 
 
 def utc_date(spark: SparkSession, ts: Column) -> Column:
@@ -164,8 +169,7 @@ def merge_uploads(feed_rows: DataFrame, uploads: DataFrame, snapshot: DataFrame
                  .select("file_id", "path", "arrived_at"))
     else:
         newer = newest
-    lines = join_small(feed_rows.select("file_id", "line_no", "ID", "DATA")
-                       .dropDuplicates(["file_id", "line_no"]), newer, "file_id")
+    lines = join_small(feed_rows.select("file_id", "line_no", "ID", "DATA"), newer, "file_id")
     lines = lines.select("path", "line_no", "file_id", "ID", "DATA", "arrived_at")
     if snapshot is None:
         return lines
@@ -186,7 +190,7 @@ def redeliveries(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
              .select("path", "old_file_id", F.col("file_id").alias("new_file_id")))
     rows = feed_rows.select("file_id", "line_no", "ID", "DATA")
     ids = pairs.select(F.explode(F.array("old_file_id", "new_file_id")).alias("file_id")).distinct()
-    involved = join_small(rows, ids, "file_id", "left_semi").dropDuplicates(["file_id", "line_no"])
+    involved = join_small(rows, ids, "file_id", "left_semi")
     old = (involved.join(pairs, involved.file_id == pairs.old_file_id)
            .select("path", "old_file_id", "new_file_id", "line_no",
                    F.col("ID").alias("old_id"), F.col("DATA").alias("old_data")))

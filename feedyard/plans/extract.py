@@ -89,9 +89,9 @@ def capped(records: DataFrame, extract: Extract) -> DataFrame:
     return cap(records, extract.row_cap, extract.order_by)
 
 
-def export(records: DataFrame, extract: Extract) -> int:
+def export(records: DataFrame, extract: Extract, *, already_capped: bool = False) -> int:
     """Cap ``records`` and replace the target with them; returns rows written."""
-    out = capped(records, extract)
+    out = records if already_capped else capped(records, extract)
     return write_csv(out, extract.target, parts=extract.parts,
                      shuffle=extract.row_cap is None)
 
@@ -117,5 +117,10 @@ def run_extract(spark: SparkSession, extract: Extract, *, count_source: bool = F
     for path, header, why in unusable:
         log.warning("%s: skipped %s (%s; header %r)", extract.name, path, why, header)
     source_rows = records.count() if count_source else None
-    rows = export(records, extract)
+    if extract.row_cap is not None and extract.order_by is None:
+        # Any rows will do: read only as many objects as the cap needs.
+        out = scan.first_records(list(extract.columns), extract.row_cap).select(*extract.columns)
+        rows = export(out, extract, already_capped=True)
+    else:
+        rows = export(records, extract)
     return ExtractResult(extract.name, extract.target, "written", rows, source_rows, unusable)

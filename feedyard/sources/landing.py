@@ -51,6 +51,7 @@ class LandingObject:
     names: tuple         # header names, parsed as one CSV record
     line_sep: str        # "\n" or "\r\n"
     has_bom: bool
+    size: int = 0        # bytes
 
 
 def parse_header(first_line: str) -> tuple[str, tuple, str, bool]:
@@ -125,19 +126,20 @@ class LandingScan:
         lines = self._lines.select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block_start"),
+            F.col("_metadata.file_size").alias("file_size"),
             "value",
         )
         return (lines.where(F.col("block_start") == 0)
                 .withColumn("seq", F.monotonically_increasing_id())
                 .groupBy("path")
-                .agg(F.min_by("value", "seq").alias("first_line")))
+                .agg(F.min_by("value", "seq").alias("first_line"), F.max("file_size").alias("size")))
 
     def objects(self) -> list[LandingObject]:
         if self._objects is None:
             found = []
             for row in self.inventory().collect():
                 header, names, sep, bom = parse_header(row.first_line)
-                found.append(LandingObject(row.path, header, names, sep, bom))
+                found.append(LandingObject(row.path, header, names, sep, bom, int(row.size or 0)))
             self._objects = sorted(found, key=lambda o: o.path)
         return self._objects
 
@@ -208,6 +210,32 @@ class LandingScan:
             out = reduce(DataFrame.unionByName, frames)
         return number_lines(out) if line_numbers else out
 
+    def first_records(self, columns: list[str], n: int, *, first_bytes: int = 64 << 20) -> DataFrame:
+        """Any ``n`` records of the usable objects (all of them when fewer).
+
+        Only as many objects are read as the cap needs: objects are taken in rounds,
+        the first holding about ``first_bytes`` of data and each next one four times
+        more, until the rounds hold ``n`` records. A cap over a huge store therefore
+        reads a few objects, not the whole store, and never gathers more than ``n``
+        rows per partition into the final task.
+        """
+        usable = self.usable_objects(columns)
+        if sum(o.size for o in usable) <= first_bytes:
+            return self.records(columns).limit(n)
+        chosen, have, budget, i = [], 0, first_bytes, 0
+        while have < n and i < len(usable):
+            batch, size = [], 0
+            while i < len(usable) and (size < budget or not batch):
+                batch.append(usable[i].path)
+                size += usable[i].size
+                i += 1
+            have += self.subset(batch).records(columns).limit(n - have).count()
+            chosen += batch
+            budget *= 4
+        if i >= len(usable):
+            return self.records(columns).limit(n)
+        return self.subset(chosen).records(columns).limit(n)
+
     def all_records(self, *, field_counts: bool = True) -> DataFrame:
         """Every record of every object whatever its header: ``path`` and, optionally,
         ``n_fields``/``n_names``. Counting rows of this frame counts record lines."""

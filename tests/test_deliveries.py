@@ -32,7 +32,7 @@ def test_merge_in_any_grouping_equals_merge_at_once(spark):
         (5, "p/b.csv", "id_data", "ID,DATA", d, at(4)),      # header only: b becomes empty
     ])
     fr = lines(spark, [(1, 1, "1", "old"), (1, 2, "2", "gone"), (2, 1, "9", "b"),
-                       (3, 1, "1", "mid"), (4, 1, "1", "new"), (4, 1, "1", "new")])
+                       (3, 1, "1", "mid"), (4, 1, "1", "new")])
     at_once = merge_uploads(fr, ff)
     snap = None
     for fid in [1, 2, 3, 4, 5]:

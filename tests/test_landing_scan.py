@@ -128,3 +128,17 @@ def test_scan_needs_no_shuffle(spark, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "ReadSchema: struct<_c0:string,_c1:string>" in plan or "FileScan csv" in plan
+
+
+def test_first_records_reads_objects_in_rounds(spark, tmp_path):
+    d = str(tmp_path)
+    all_rows = set()
+    for i in range(12):
+        rows = [(f"{i}-{j}", f"v{j}") for j in range(10)]
+        all_rows.update(rows)
+        write_object(d, f"o{i:02d}.csv", "ID,DATA\n" + "".join(f"{a},{b}\n" for a, b in rows))
+    scan = LandingScan(spark, os.path.join(d, "*.csv"))
+    for n in [1, 25, 120, 500]:
+        got = [tuple(r) for r in scan.first_records(["ID", "DATA"], n, first_bytes=100).select("ID", "DATA").collect()]
+        assert len(got) == min(n, 120)
+        assert len(set(got)) == len(got) and set(got) <= all_rows
