@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedyard.functions.text import numeric_text
@@ -24,6 +26,29 @@ def numeric_first_order(column: str, tie_columns: list[str]) -> list[Column]:
     return keys
 
 
+# Most rows the final task of an ordered cap may receive (k rows from each input).
+FINAL_MERGE_ROWS = 5_000_000
+
+
+def top_rows(df: DataFrame, n: int, keys: list[Column], final_rows: int = FINAL_MERGE_ROWS) -> DataFrame:
+    """The first ``n`` rows of ``df`` in ``keys`` order.
+
+    A top-k keeps ``n`` rows per input partition and merges them in one task. When
+    that merge would exceed ``final_rows`` rows, a first level takes the top ``n`` within
+    groups of partitions, so the last merge sees ``n`` rows per group instead.
+    """
+    parts = df.rdd.getNumPartitions()
+    if parts * n <= final_rows:
+        return df.orderBy(*keys).limit(n)
+    groups = max(2, math.ceil(parts * n / final_rows))
+    w = Window.partitionBy("_group").orderBy(*keys)
+    firsts = (df.withColumn("_group", F.spark_partition_id() % groups)
+              .withColumn("_rank", F.row_number().over(w))
+              .where(F.col("_rank") <= n)
+              .drop("_group", "_rank"))
+    return firsts.orderBy(*keys).limit(n)
+
+
 def cap(df: DataFrame, n: int | None, order_by: str | None = None) -> DataFrame:
     """At most ``n`` rows of ``df``.
 
@@ -36,4 +61,4 @@ def cap(df: DataFrame, n: int | None, order_by: str | None = None) -> DataFrame:
         return df
     if order_by is None:
         return df.limit(n)
-    return df.orderBy(*numeric_first_order(order_by, df.columns)).limit(n)
+    return top_rows(df, n, numeric_first_order(order_by, df.columns))

@@ -108,3 +108,12 @@ def test_count_uses_partial_aggregation(spark):
     df = spark.range(100).withColumn("k", F.col("id") % 3)
     plan = group_average(df, ["k"], "id")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("HashAggregate") >= 2
+
+
+def test_two_level_top_rows_equals_single_level(spark):
+    from feedyard.operators.limit import top_rows
+    df = spark.range(0, 5000, 1, 40).select((F.col("id") * 7919 % 5003).alias("k"), "id")
+    one = [tuple(r) for r in top_rows(df, 50, [F.col("k"), F.col("id")]).collect()]
+    two = [tuple(r) for r in top_rows(df, 50, [F.col("k"), F.col("id")], final_rows=100).collect()]
+    assert one == two == sorted(one)
+    assert len(one) == 50
