@@ -95,3 +95,28 @@ def daily_extract_counts(spark: SparkSession, scan: LandingScan, target_root: st
     return (spark.createDataFrame(rows, "feed string, day string, objects bigint, source_rows bigint, "
                                         "written_rows bigint")
             .select("feed", F.to_date("day").alias("batch_date"), "objects", "source_rows", "written_rows"))
+
+
+def _object_rows(scan: LandingScan) -> DataFrame:
+    rows = [(o.path, o.header, o.line_sep == "\r\n", o.size) for o in scan.objects()]
+    return scan.spark.createDataFrame(rows, "path string, header string, crlf boolean, size bigint")
+
+
+def object_inventory(scan: LandingScan) -> DataFrame:
+    """One row per object as read from the store: header, CRLF line ends, size in bytes
+    and record lines. Reconciles the store with the upload log. (A UTF-8 byte order
+    mark is removed by the reader before the header is seen, so it is not reported.)"""
+    from feedyard.plans.tables import join_small
+    counts = scan.all_records(field_counts=False).groupBy("path").agg(F.count(F.lit(1)).alias("records"))
+    objects = _object_rows(scan)
+    return (join_small(counts, objects, "path", "right")
+            .select("path", "header", "crlf", "size",
+                    F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
+
+
+def header_layouts(scan: LandingScan) -> DataFrame:
+    """Per feed and header layout: how many current objects use it and their record
+    lines. A new layout appearing here is header drift upstream."""
+    feed, _ = landing_parts(F.col("path"))
+    return (object_inventory(scan).groupBy(feed.alias("feed"), "header")
+            .agg(F.count(F.lit(1)).alias("objects"), F.sum("records").cast("bigint").alias("records")))

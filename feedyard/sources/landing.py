@@ -50,7 +50,7 @@ class LandingObject:
     header: str          # header line without BOM and line end
     names: tuple         # header names, parsed as one CSV record
     line_sep: str        # "\n" or "\r\n"
-    has_bom: bool
+    has_bom: bool        # a BOM still in the first line (the text reader drops UTF-8 ones)
     size: int = 0        # bytes
 
 
