@@ -106,10 +106,10 @@ def object_inventory(scan: LandingScan) -> DataFrame:
     """One row per object as read from the store: header, CRLF line ends, size in bytes
     and record lines. Reconciles the store with the upload log. (A UTF-8 byte order
     mark is removed by the reader before the header is seen, so it is not reported.)"""
-    from feedyard.plans.tables import join_small
     counts = scan.all_records(field_counts=False).groupBy("path").agg(F.count(F.lit(1)).alias("records"))
     objects = _object_rows(scan)
-    return (join_small(counts, objects, "path", "right")
+    # Both sides hold one row per object; adaptive execution picks the join.
+    return (objects.join(counts, "path", "left")
             .select("path", "header", "crlf", "size",
                     F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
 

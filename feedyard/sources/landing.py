@@ -98,10 +98,18 @@ class LandingScan:
     (``PATH_NOT_FOUND``).
     """
 
-    def __init__(self, spark: SparkSession, source: str | list[str], *, skip_vanished: bool = False):
+    def __init__(self, spark: SparkSession, source: str | list[str], *, skip_vanished: bool = False,
+                 known: list[LandingObject] | None = None):
+        """``known`` gives the objects' headers and line ends from a trusted inventory
+        (for example an upload log), which skips the inventory pass over the data."""
         self.spark = spark if _exact_case(spark) else job_session(spark)
         self.source = source
         self.skip_vanished = skip_vanished
+        if known is not None:
+            self._lines = None
+            self.listed = sorted(o.path for o in known)
+            self._objects = sorted(known, key=lambda o: o.path)
+            return
         reader = spark.read.option("lineSep", "\n")
         if skip_vanished:
             reader = reader.option("ignoreMissingFiles", "true")

@@ -48,7 +48,8 @@ class StreamRun:
 
     source: str
     checkpoint: str
-    max_files_per_trigger: int | None = None
+    # Objects per micro-batch: bounds the paths a batch lists and the scan it plans.
+    max_files_per_trigger: int | None = 10_000
 
 
 def _start(spark: SparkSession, run: StreamRun, handle, available_now: bool = True,

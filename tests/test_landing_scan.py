@@ -142,3 +142,12 @@ def test_first_records_reads_objects_in_rounds(spark, tmp_path):
         got = [tuple(r) for r in scan.first_records(["ID", "DATA"], n, first_bytes=100).select("ID", "DATA").collect()]
         assert len(got) == min(n, 120)
         assert len(set(got)) == len(got) and set(got) <= all_rows
+
+
+def test_known_inventory_skips_the_header_pass(spark, tmp_path):
+    from feedyard.sources.landing import LandingObject
+    d = str(tmp_path)
+    a = write_object(d, "a.csv", "DATA,ID\nx,1\n", crlf=True)
+    known = [LandingObject("file://" + a, "DATA,ID", ("DATA", "ID"), "\r\n", False, os.path.getsize(a))]
+    got = [tuple(r) for r in LandingScan(spark, [a], known=known).records(["ID", "DATA"]).select("ID", "DATA").collect()]
+    assert got == [("1", "x")]
