@@ -4,7 +4,7 @@ historical behaviour), and the header check that stops silent column swaps."""
 import os
 
 import pytest
-from conftest import write_object
+from landing_files import write_object
 
 from feedyard.sources.csv import read_csv
 

@@ -7,7 +7,7 @@ import io
 import os
 
 import pytest
-from conftest import write_object
+from landing_files import write_object
 
 from feedyard.plans.batch import run_extracts, run_requests, status_frame
 from feedyard.plans.extract import Extract, ExtractError, run_extract

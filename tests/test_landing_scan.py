@@ -9,7 +9,7 @@ import io
 import os
 
 import pytest
-from conftest import write_object
+from landing_files import write_object
 
 from feedyard.sources.landing import LandingScan, parse_header, resolve
 

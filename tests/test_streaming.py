@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import write_object
+from landing_files import write_object
 
 from feedyard.streaming.extract import (StreamRun, age_average, read_extract, record_counts,
                                         stream_age_average, stream_extract, stream_record_counts)
