@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedyard.functions.locations import landing_parts
 from feedyard.operators.zone import local_time_text
 from feedyard.plans.tables import join_small, load
 
@@ -241,7 +240,3 @@ def zoned_arrival_export(spark: SparkSession, tables_dir: str, zone: str = "Asia
     """Upload times as local wall-clock text in ``zone``."""
     return arrival_times(spark, load(spark, tables_dir, "feed_files"), zone)
 
-
-def feed_day(path: Column) -> tuple[Column, Column]:
-    """(feed, business day) encoded in a landing path."""
-    return landing_parts(path)

@@ -1,9 +1,7 @@
 """Extract jobs on small made-up landing stores: one object, globs, requests, reruns."""
 
-import csv
 import glob
 import gzip
-import io
 import os
 
 import pytest
