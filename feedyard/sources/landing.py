@@ -52,6 +52,7 @@ class LandingObject:
     line_sep: str        # "\n" or "\r\n"
     has_bom: bool        # a BOM still in the first line (the text reader drops UTF-8 ones)
     size: int = 0        # bytes
+    line_safe: bool = False  # no quoted line break: may be read line by line, split
 
 
 def parse_header(first_line: str) -> tuple[str, tuple, str, bool]:
@@ -130,24 +131,32 @@ class LandingScan:
 
     # -- inventory --------------------------------------------------------------------
     def inventory(self) -> DataFrame:
-        """One row per non-empty object: path and first line (header with line end)."""
+        """One row per non-empty object: path, first line (header with line end), size,
+        and whether any text line holds an odd number of quotes."""
         lines = self._lines.select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("_metadata.file_size").alias("file_size"),
             "value",
         )
-        return (lines.where(F.col("block_start") == 0)
-                .withColumn("seq", F.monotonically_increasing_id())
+        # The first line is the smallest row id within the object's first block (that
+        # block is read by one task, in order). A text line with an odd number of quotes
+        # opens or closes a quoted line break.
+        first = F.when(F.col("block_start") == 0, F.monotonically_increasing_id())
+        odd = ((F.length("value") - F.length(F.regexp_replace("value", '"', ""))) % 2).cast("int")
+        return (lines.withColumn("first", F.coalesce(first, F.lit(2 ** 63 - 1)))
                 .groupBy("path")
-                .agg(F.min_by("value", "seq").alias("first_line"), F.max("file_size").alias("size")))
+                .agg(F.min_by("value", "first").alias("first_line"),
+                     F.max("file_size").alias("size"),
+                     F.max(odd).alias("unbalanced")))
 
     def objects(self) -> list[LandingObject]:
         if self._objects is None:
             found = []
             for row in self.inventory().collect():
                 header, names, sep, bom = parse_header(row.first_line)
-                found.append(LandingObject(row.path, header, names, sep, bom, int(row.size or 0)))
+                found.append(LandingObject(row.path, header, names, sep, bom, int(row.size or 0),
+                                           line_safe=not row.unbalanced))
             self._objects = sorted(found, key=lambda o: o.path)
         return self._objects
 
@@ -174,10 +183,10 @@ class LandingScan:
         return [o for o in self.objects() if resolve(o.names, columns)[1] is None]
 
     # -- scans ------------------------------------------------------------------------
-    def _reader(self, line_sep: str, schema: StructType):
+    def _reader(self, line_sep: str, schema: StructType, whole_objects: bool = True):
         reader = (self.spark.read.schema(schema)
                   .option("header", "true")
-                  .option("multiLine", "true")
+                  .option("multiLine", "true" if whole_objects else "false")
                   .option("escape", '"')
                   .option("lineSep", line_sep)
                   .option("mode", "PERMISSIVE")
@@ -186,6 +195,34 @@ class LandingScan:
             reader = reader.option("ignoreMissingFiles", "true")
         return reader
 
+    def _scan(self, objects: list[LandingObject], width_of, select, in_order: bool,
+              field_counts: bool) -> list[DataFrame]:
+        """One CSV scan per (layout key, line end, splittable) group of ``objects``.
+
+        An object with no quoted line break (every text line has an even number of
+        quotes) is read line by line, so Spark may split it across tasks; others are
+        read whole (``multiLine``). ``in_order`` reads every object whole, which keeps
+        each object's records in one task and in file order.
+        """
+        groups: dict[tuple, list[str]] = defaultdict(list)
+        for obj in objects:
+            key = width_of(obj)
+            split = obj.line_safe and not in_order
+            groups[(key, obj.line_sep, split)].append(obj.path)
+        frames = []
+        for (key, sep, split), paths in sorted(groups.items()):
+            width = key[1] if isinstance(key, tuple) else key
+            fields = [StructField(f"_c{i}", StringType()) for i in range(max(width, 1))]
+            if field_counts:
+                fields.append(StructField(CORRUPT, StringType()))
+            df = self._reader(sep, StructType(fields), whole_objects=not split).csv(paths)
+            cols = [F.col("_metadata.file_path").alias("path")] + select(key)
+            if field_counts:
+                cols.append(F.coalesce(field_count(F.col(CORRUPT)), F.lit(width)).alias("n_fields"))
+                cols.append(F.lit(width).alias("n_names"))
+            frames.append(df.select(*cols))
+        return frames
+
     def records(self, columns: list[str], *, line_numbers: bool = False,
                 field_counts: bool = False) -> DataFrame:
         """Every record of every usable object: ``path`` then ``columns`` as text.
@@ -195,23 +232,18 @@ class LandingScan:
         the record's number in its object from 1. ``field_counts`` adds
         ``n_fields`` (parsed fields of the record) and ``n_names`` (header width).
         """
-        groups: dict[tuple, list[str]] = defaultdict(list)
+        usable = []
         for obj in self.objects():
             positions, reason = resolve(obj.names, columns)
             if reason is None:
-                groups[(tuple(positions), len(obj.names), obj.line_sep)].append(obj.path)
-        frames = []
-        for (positions, width, sep), paths in sorted(groups.items()):
-            fields = [StructField(f"_c{i}", StringType()) for i in range(width)]
-            if field_counts:
-                fields.append(StructField(CORRUPT, StringType()))
-            df = self._reader(sep, StructType(fields)).csv(paths)
-            cols = [F.col("_metadata.file_path").alias("path")]
-            cols += [F.col(f"_c{i}").alias(c) for c, i in zip(columns, positions)]
-            if field_counts:
-                cols.append(F.coalesce(field_count(F.col(CORRUPT)), F.lit(width)).alias("n_fields"))
-                cols.append(F.lit(width).alias("n_names"))
-            frames.append(df.select(*cols))
+                usable.append((obj, (tuple(positions), len(obj.names))))
+        keys = {o.path: k for o, k in usable}
+
+        def select(key):
+            return [F.col(f"_c{i}").alias(c) for c, i in zip(columns, key[0])]
+
+        frames = self._scan([o for o, _ in usable], lambda o: keys[o.path], select,
+                            in_order=line_numbers, field_counts=field_counts)
         if not frames:
             out = self.spark.createDataFrame([], self._empty_schema(columns, field_counts))
         else:
@@ -244,26 +276,19 @@ class LandingScan:
             return self.records(columns).limit(n)
         return self.subset(chosen).records(columns).limit(n)
 
-    def all_records(self, *, field_counts: bool = True) -> DataFrame:
+    def all_records(self, *, field_counts: bool = True, in_order: bool = False) -> DataFrame:
         """Every record of every object whatever its header: ``path`` and, optionally,
-        ``n_fields``/``n_names``. Counting rows of this frame counts record lines."""
-        groups: dict[tuple, list[str]] = defaultdict(list)
-        for obj in self.objects():
-            groups[(len(obj.names), obj.line_sep)].append(obj.path)
-        frames = []
-        for (width, sep), paths in sorted(groups.items()):
-            fields = [StructField(f"_c{i}", StringType()) for i in range(max(width, 1))]
-            if field_counts:
-                fields.append(StructField(CORRUPT, StringType()))
-            df = self._reader(sep, StructType(fields)).csv(paths)
-            cols = [F.col("_metadata.file_path").alias("path")]
-            if field_counts:
-                # The first field is kept because Spark does not read the corrupt-record
-                # column of a raw CSV scan on its own.
-                cols.append(F.col("_c0").alias("first_field"))
-                cols.append(F.coalesce(field_count(F.col(CORRUPT)), F.lit(width)).alias("n_fields"))
-                cols.append(F.lit(width).alias("n_names"))
-            frames.append(df.select(*cols))
+        ``first_field``, ``n_fields`` and ``n_names``. Counting rows of this frame
+        counts record lines. ``in_order`` keeps each object whole and in file order
+        (needed before :func:`number_lines`)."""
+
+        def select(width):
+            # The first field is kept with field counts because Spark does not read the
+            # corrupt-record column of a raw CSV scan on its own.
+            return [F.col("_c0").alias("first_field")] if field_counts else []
+
+        frames = self._scan(self.objects(), lambda o: len(o.names), select,
+                            in_order=in_order, field_counts=field_counts)
         if not frames:
             schema = "path string" + (", first_field string, n_fields int, n_names int" if field_counts else "")
             return self.spark.createDataFrame([], schema)

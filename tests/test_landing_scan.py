@@ -86,7 +86,7 @@ def test_line_numbers_and_field_counts(spark, tmp_path):
     numbered = scan.records(["ID"], line_numbers=True).collect()
     for r in numbered:
         assert str(r.line_no) == r.ID
-    lines = scan.all_records(field_counts=True)
+    lines = scan.all_records(field_counts=True, in_order=True)
     from feedyard.sources.landing import number_lines
     counts = {(os.path.basename(r.path), r.line_no): r.n_fields - r.n_names
               for r in number_lines(lines).collect()}
@@ -151,3 +151,25 @@ def test_known_inventory_skips_the_header_pass(spark, tmp_path):
     known = [LandingObject("file://" + a, "DATA,ID", ("DATA", "ID"), "\r\n", False, os.path.getsize(a))]
     got = [tuple(r) for r in LandingScan(spark, [a], known=known).records(["ID", "DATA"]).select("ID", "DATA").collect()]
     assert got == [("1", "x")]
+
+
+def test_objects_without_quoted_line_breaks_are_split(spark, tmp_path):
+    d = str(tmp_path)
+    body = "".join(f'{i},"v{i}, ""q"""\n' for i in range(20000))
+    write_object(d, "safe.csv", "ID,DATA\n" + body, crlf=True)
+    write_object(d, "unsafe.csv", 'ID,DATA\n1,"a\nb"\n' + body)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 << 10))
+    try:
+        scan = LandingScan(spark, os.path.join(d, "*.csv"))
+        safe = {os.path.basename(o.path): o.line_safe for o in scan.objects()}
+        assert safe == {"safe.csv": True, "unsafe.csv": False}
+        records = scan.records(["ID", "DATA"])
+        assert records.rdd.getNumPartitions() > 2
+        assert records.count() == 40001
+        assert records.where("DATA = 'v7, \"q\"'").count() == 2
+        assert records.where("DATA = 'a\nb'").count() == 1
+        numbered = scan.records(["ID"], line_numbers=True)
+        assert numbered.where("line_no = 20000").count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
