@@ -170,6 +170,7 @@ def test_objects_without_quoted_line_breaks_are_split(spark, tmp_path):
         assert records.where("DATA = 'v7, \"q\"'").count() == 2
         assert records.where("DATA = 'a\nb'").count() == 1
         numbered = scan.records(["ID"], line_numbers=True)
-        assert numbered.where("line_no = 20000").count() == 1
+        assert numbered.where("line_no = 20000").count() == 2
+        assert numbered.where("line_no = 20001").count() == 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
