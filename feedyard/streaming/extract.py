@@ -27,6 +27,7 @@ from feedyard.functions.text import strict_long
 from feedyard.operators.limit import cap
 from feedyard.sinks.csv import write_csv
 from feedyard.sources.csv import LOSSLESS
+from feedyard.session import job_session
 from feedyard.sources.landing import LandingScan
 
 log = logging.getLogger(__name__)
@@ -111,34 +112,61 @@ def read_stream_output(spark: SparkSession, target: str, schema: str) -> DataFra
 # -- running counts --------------------------------------------------------------------
 
 def _write_partial(df: DataFrame, root: str, batch_id: int) -> None:
+    """Per-batch partial result, replaced whole when the batch is replayed."""
     df.write.mode("overwrite").parquet(_batch_dir(root, batch_id))
 
 
-def stream_record_counts(spark: SparkSession, run: StreamRun, processing_time: str | None = None):
+def stream_record_counts(spark: SparkSession, run: StreamRun, processing_time: str | None = None,
+                         state_partitions: int = 4):
     """Start a stream that keeps, per feed and business day, the number of arrived
-    objects and their record lines. Per-batch counts live beside the checkpoint, keyed
-    by batch id; :func:`record_counts` adds them up."""
-    partials = f"{run.checkpoint.rstrip('/')}/counts"
-
-    def handle(scan: LandingScan, batch_id: int) -> None:
-        per_object = scan.all_records(field_counts=False).groupBy("path").agg(
-            F.count(F.lit(1)).alias("records"))
-        objects = scan.spark.createDataFrame([(o.path,) for o in scan.objects()] +
-                                        [(p,) for p in scan.empty_objects()], "path string")
-        counted = objects.join(per_object, "path", "left").fillna(0, ["records"])
-        feed, day = landing_parts(F.col("path"))
-        _write_partial(counted.groupBy(feed.alias("feed"), day.alias("batch_date"))
-                       .agg(F.count(F.lit(1)).alias("objects"), F.sum("records").alias("records")),
-                       partials, batch_id)
-
-    return _start(spark, run, handle, processing_time=processing_time)
+    objects and their record lines, as a stateful streaming aggregation.
+
+    Two file streams watch the same objects: Spark's CSV source yields every record of
+    an arriving object (header line included, quoted line breaks inside records), and
+    the path stream yields one row per arriving object. Their union is aggregated per
+    feed and day; the running sums live in the query's state store (checkpoint), and
+    each trigger rewrites the result table. Records are lines minus one header line per
+    non-empty object. Line ends do not matter for counting, so no header pass is needed.
+
+    Tasks pre-aggregate before the shuffle, so the state only ever receives a few sums
+    per feed and day: ``state_partitions`` (fixed by the first run's checkpoint) can
+    stay small whatever the volume of records.
+    """
+    spark = job_session(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    lines = (spark.readStream.schema("_c0 string")
+             .option("header", "false").option("multiLine", "true").option("escape", '"')
+             .option("maxFilesPerTrigger", str(run.max_files_per_trigger or 10_000))
+             .csv(run.source)
+             .select(F.col("_metadata.file_path").alias("path"), F.lit(1).alias("lines"),
+                     F.lit(0).alias("objects"), F.lit(0).alias("nonempty")))
+    reader = spark.readStream.format("binaryFile").schema(ARRIVAL_SCHEMA)
+    if run.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(run.max_files_per_trigger))
+    objects = (reader.load(run.source)
+               .select("path", F.lit(0).alias("lines"), F.lit(1).alias("objects"),
+                       (F.col("length") > 0).cast("int").alias("nonempty")))
+    feed, day = landing_parts(F.col("path"))
+    counts = (lines.unionByName(objects)
+              .groupBy(feed.alias("feed"), day.alias("batch_date"))
+              .agg(F.sum("lines").alias("lines"), F.sum("objects").alias("objects"),
+                   F.sum("nonempty").alias("nonempty")))
+    result = f"{run.checkpoint.rstrip('/')}/counts"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(result)
+
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", f"{run.checkpoint.rstrip('/')}/progress"))
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def record_counts(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The running counts so far: feed, batch_date, objects, records."""
-    parts = spark.read.parquet(f"{run.checkpoint.rstrip('/')}/counts")
-    return parts.groupBy("feed", "batch_date").agg(F.sum("objects").cast("bigint").alias("objects"),
-                                                   F.sum("records").cast("bigint").alias("records"))
+    state = spark.read.parquet(f"{run.checkpoint.rstrip('/')}/counts")
+    return state.select("feed", "batch_date", F.col("objects").cast("bigint").alias("objects"),
+                        (F.col("lines") - F.col("nonempty")).cast("bigint").alias("records"))
 
 
 EMPLOYEE_COLUMNS = ["ID", "DATA", "NAME", "AGE", "GENDER"]
