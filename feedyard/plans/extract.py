@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedyard.functions.locations import glob_folder, location, overlaps
 from feedyard.operators.limit import cap
+from feedyard.session import job_session
 from feedyard.sinks.csv import write_csv
 from feedyard.sources.landing import LandingScan
 
@@ -44,6 +45,7 @@ class Extract:
     order_by: str | None = None
     parts: int | None = 1
     name: str = "extract"
+    time_zone: str | None = None      # zone for any rendered timestamps; None keeps the session's
 
 
 @dataclass
@@ -108,6 +110,8 @@ def run_extract(spark: SparkSession, extract: Extract, *, count_source: bool = F
     """
     if allow_empty is None:
         allow_empty = is_glob(extract.source)
+    if extract.time_zone and scan is None:
+        spark = job_session(spark, time_zone=extract.time_zone)
     reason = check_extract(extract)
     if reason:
         raise ExtractError(f"{extract.name}: {reason}")
