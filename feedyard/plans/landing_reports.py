@@ -73,7 +73,8 @@ def daily_extract_counts(spark: SparkSession, scan: LandingScan, target_root: st
     folders: dict[str, list] = {}
     for obj in scan.objects():
         folders.setdefault(obj.path.rsplit("/", 1)[0], []).append(obj)
-    per_object = {r.path: r.n for r in scan.records(ID_DATA).groupBy("path")
+    folder_of = F.regexp_replace(F.col("path"), "/[^/]*$", "")
+    per_folder = {r.folder: r.n for r in scan.records(ID_DATA).groupBy(folder_of.alias("folder"))
                   .agg(F.count(F.lit(1)).alias("n")).collect()}
     names = sorted(folders)
     extracts, scans = [], []
@@ -89,8 +90,7 @@ def daily_extract_counts(spark: SparkSession, scan: LandingScan, target_root: st
             raise RuntimeError(f"{res.name}: {res.error}")
         feed, day = folder.rsplit("/", 2)[-2:]
         kept = [o for o in folders[folder] if o.path in usable]
-        source_rows = sum(per_object.get(o.path, 0) for o in kept)
-        rows.append((feed, day, len(kept), source_rows, res.rows_written))
+        rows.append((feed, day, len(kept), per_folder.get(folder, 0), res.rows_written))
     return (spark.createDataFrame(rows, "feed string, day string, objects bigint, source_rows bigint, "
                                         "written_rows bigint")
             .select("feed", F.to_date("day").alias("batch_date"), "objects", "source_rows", "written_rows"))

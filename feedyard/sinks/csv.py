@@ -10,6 +10,8 @@ never a mix of old and new files, and the next run rewrites it completely.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,7 +37,7 @@ def write_csv(df: DataFrame, target: str, *, parts: int | None = None, shuffle:
 
     The row count is observed while writing, so it costs no second scan.
     """
-    observation = Observation(f"written-{id(df)}")
+    observation = Observation(f"written-{uuid.uuid4().hex}")
     shaped = shape_parts(df, parts, shuffle=shuffle).observe(
         observation, F.count(F.lit(1)).alias("rows"))
     writer = shaped.write.mode(mode).option("header", header).options(**dialect.write)
