@@ -31,9 +31,14 @@ def typed_ages(records: DataFrame) -> DataFrame:
 
 
 def write_quarantine(typed: DataFrame, valid_target: str, quarantine_target: str) -> tuple[int, int]:
-    """Write valid and invalid records to separate targets; returns both row counts."""
-    good = write_csv(typed.where("valid").drop("valid"), valid_target)
-    bad = write_csv(typed.where("NOT valid").drop("valid"), quarantine_target)
+    """Write valid and invalid records to separate targets; returns both row counts.
+
+    Valid records carry the typed ``age``; quarantined ones keep the ``AGE`` text as
+    delivered. Each target has one of the two, so neither depends on the reader's case
+    setting.
+    """
+    good = write_csv(typed.where("valid").drop("valid", "AGE"), valid_target)
+    bad = write_csv(typed.where("NOT valid").drop("valid", "age"), quarantine_target)
     return good, bad
 
 
@@ -60,7 +65,7 @@ def employee_average_age_by_gender(spark: SparkSession, scan: LandingScan,
                                    quarantine_target: str | None = None) -> DataFrame:
     typed = typed_ages(employee_records(scan, line_numbers=quarantine_target is not None))
     if quarantine_target:
-        write_csv(typed.where("NOT valid").drop("valid"), quarantine_target)
+        write_csv(typed.where("NOT valid").drop("valid", "age"), quarantine_target)
     return average_valid_age(typed)
 
 
