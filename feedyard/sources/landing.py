@@ -40,6 +40,8 @@ from feedyard.session import job_session
 
 BOM = "\ufeff"
 CORRUPT = "_corrupt_record"
+# Objects above this size that hold quoted line breaks are split at record boundaries.
+SPLIT_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -100,12 +102,15 @@ class LandingScan:
     """
 
     def __init__(self, spark: SparkSession, source: str | list[str], *, skip_vanished: bool = False,
-                 known: list[LandingObject] | None = None):
+                 known: list[LandingObject] | None = None, split_bytes: int | None = None):
         """``known`` gives the objects' headers and line ends from a trusted inventory
-        (for example an upload log), which skips the inventory pass over the data."""
+        (for example an upload log), which skips the inventory pass over the data.
+        Objects larger than ``split_bytes`` that hold quoted line breaks are read with
+        many tasks (:mod:`feedyard.sources.large_objects`) instead of one."""
         self.spark = spark if _exact_case(spark) else job_session(spark)
         self.source = source
         self.skip_vanished = skip_vanished
+        self.split_bytes = SPLIT_BYTES if split_bytes is None else split_bytes
         if known is not None:
             self._lines = None
             self.listed = sorted(o.path for o in known)
@@ -124,6 +129,7 @@ class LandingScan:
         keep = {_norm(p) for p in paths}
         sub = object.__new__(LandingScan)
         sub.spark, sub.source, sub.skip_vanished = self.spark, list(paths), self.skip_vanished
+        sub.split_bytes = self.split_bytes
         sub._lines = None
         sub.listed = [p for p in self.listed if _norm(p) in keep]
         sub._objects = [o for o in self.objects() if _norm(o.path) in keep]
@@ -207,11 +213,24 @@ class LandingScan:
         groups: dict[tuple, list[str]] = defaultdict(list)
         for obj in objects:
             key = width_of(obj)
-            split = obj.line_safe and not in_order
-            groups[(key, obj.line_sep, split)].append(obj.path)
+            if in_order:
+                how = "whole"
+            elif obj.line_safe:
+                how = "lines"
+            elif obj.size > self.split_bytes and not field_counts:
+                how = "records"
+            else:
+                how = "whole"
+            groups[(key, obj.line_sep, how)].append(obj.path)
         frames = []
-        for (key, sep, split), paths in sorted(groups.items()):
+        for (key, sep, how), paths in sorted(groups.items()):
             width = key[1] if isinstance(key, tuple) else key
+            if how == "records":
+                from feedyard.sources.large_objects import read_large_objects
+                df = read_large_objects(self.spark, paths, max(width, 1), sep, skip_vanished=self.skip_vanished)
+                frames.append(df.select(F.col("path"), *select(key)))
+                continue
+            split = how == "lines"
             fields = [StructField(f"_c{i}", StringType()) for i in range(max(width, 1))]
             if field_counts:
                 fields.append(StructField(CORRUPT, StringType()))

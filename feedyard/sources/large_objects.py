@@ -1,0 +1,168 @@
+"""Reading very large CSV objects that hold quoted line breaks with many tasks.
+
+Spark's multi-line CSV reader gives a whole object to one task, because a record may
+run over several text lines. For an object that holds a large share of a store that
+task becomes the bottleneck. This module splits such objects at record boundaries:
+
+1. The object is read as text lines, split across tasks like any text file. For each
+   split a small summary is taken: its number of lines, the parity of its quote
+   characters, and where its last record starts for either quote state on entry.
+2. A window over the splits of each object (one row per split) gives every split its
+   quote state on entry, its first line's number in the object, and the record that is
+   still open when it starts.
+3. Each line then knows whether it starts a record. A record that starts and ends on
+   one line is parsed where it is; only lines of records that run over several lines
+   are grouped (by object and first line), joined and parsed. Parsing is Spark's own
+   ``from_csv`` with the object's header width.
+
+A line starts a record when the quote state at its start is "outside": quotes open and
+close in pairs, so the state flips on every line with an odd number of quotes.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+from feedyard.session import checkpoint_root
+
+CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# Most splits one read may have: their table (about 40 bytes a row) is broadcast.
+MAX_SPLITS = 5_000_000
+
+
+def _runs(keys: list) -> list[tuple[int, int]]:
+    """(start, end) of runs of equal consecutive keys."""
+    out, begin = [], 0
+    for i in range(1, len(keys) + 1):
+        if i == len(keys) or keys[i] != keys[begin]:
+            out.append((begin, i))
+            begin = i
+    return out
+
+
+def _parities(values: pa.Array) -> np.ndarray:
+    quotes = pc.subtract(pc.utf8_length(values), pc.utf8_length(pc.replace_substring(values, '"', "")))
+    return (quotes.to_numpy(zero_copy_only=False) % 2).astype(np.int64)
+
+
+def _split_summaries(batches):
+    """Per split: lines, quote parity, last record start for entry state 0 and 1."""
+    acc: dict[tuple, list] = {}
+    order = []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        paths = batch.column("path").to_pylist()
+        starts = batch.column("block_start").to_pylist()
+        par = _parities(batch.column("value"))
+        for b, e in _runs(list(zip(paths, starts))):
+            key = (paths[b], starts[b])
+            if key not in acc:
+                acc[key] = [0, 0, -1, -1]
+                order.append(key)
+            n, parity, last0, last1 = acc[key]
+            before = (np.cumsum(par[b:e]) - par[b:e] + parity) % 2   # parity before each line
+            idx = np.arange(e - b) + n
+            zeros, ones = idx[before == 0], idx[before == 1]
+            last0 = int(zeros[-1]) if zeros.size else last0
+            last1 = int(ones[-1]) if ones.size else last1
+            acc[key] = [n + (e - b), int((parity + par[b:e].sum()) % 2), last0, last1]
+    if order:
+        cols = list(zip(*[(k[0], k[1], *acc[k]) for k in order]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.int64()), pa.array(cols[2], pa.int64()),
+             pa.array(cols[3], pa.int64()), pa.array(cols[4], pa.int64()), pa.array(cols[5], pa.int64())],
+            names=["path", "block_start", "n_lines", "parity", "last0", "last1"])
+
+
+def _line_records(batches):
+    """Per line: its number in the object, the record it belongs to, whether it is a
+    whole record by itself."""
+    counts: dict[tuple, int] = {}
+    open_record: dict[tuple, int] = {}
+    state: dict[tuple, int] = {}
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        paths = batch.column("path").to_pylist()
+        starts = batch.column("block_start").to_pylist()
+        entry = batch.column("entry_state").to_numpy(zero_copy_only=False)
+        first = batch.column("first_line").to_numpy(zero_copy_only=False)
+        carry = batch.column("carry").to_numpy(zero_copy_only=False)
+        par = _parities(batch.column("value"))
+        line = np.zeros(n, np.int64)
+        record = np.zeros(n, np.int64)
+        single = np.zeros(n, bool)
+        for b, e in _runs(list(zip(paths, starts))):
+            key = (paths[b], starts[b])
+            seen = counts.get(key, 0)
+            s0 = state.get(key, int(entry[b]))
+            before = (np.cumsum(par[b:e]) - par[b:e] + s0) % 2
+            local = np.arange(e - b) + seen
+            line[b:e] = first[b] + local
+            starts_here = before == 0
+            start_lines = np.where(starts_here, line[b:e], -1)
+            last = np.maximum.accumulate(start_lines)
+            prior = open_record.get(key, int(carry[b]))
+            record[b:e] = np.where(last >= 0, last, prior)
+            single[b:e] = starts_here & (par[b:e] == 0)
+            counts[key] = seen + (e - b)
+            state[key] = int((s0 + par[b:e].sum()) % 2)
+            open_record[key] = int(record[e - 1])
+        yield batch.append_column("line", pa.array(line)).append_column(
+            "record", pa.array(record)).append_column("single", pa.array(single))
+
+
+def read_large_objects(spark: SparkSession, paths: list[str], width: int, line_sep: str,
+                       *, skip_vanished: bool = False) -> DataFrame:
+    """Records of ``paths`` (objects sharing a header ``width`` and ``line_sep``) as
+    ``path`` plus ``_c0`` .. ``_c{width-1}``, header and blank lines left out."""
+    checkpoint_root(spark)
+    reader = spark.read.option("lineSep", "\n")
+    if skip_vanished:
+        reader = reader.option("ignoreMissingFiles", "true")
+    lines = reader.text(paths).select(F.col("_metadata.file_path").alias("path"),
+                                      F.col("_metadata.file_block_start").alias("block_start"), "value")
+    summary = lines.mapInArrow(_split_summaries, "path string, block_start long, n_lines long, parity long, "
+                                                 "last0 long, last1 long")
+    # One row per split (each split is read by one task): a window per object over its
+    # splits, in file order.
+    w = Window.partitionBy("path").orderBy("block_start")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    splits = (summary
+              .withColumn("entry_state", (F.coalesce(F.sum("parity").over(before), F.lit(0)) % 2).cast("long"))
+              .withColumn("first_line", F.coalesce(F.sum("n_lines").over(before), F.lit(0)).cast("long"))
+              .withColumn("last_start", F.when(F.col("entry_state") == 0, F.col("last0")).otherwise(F.col("last1")))
+              .withColumn("last_global", F.when(F.col("last_start") >= 0, F.col("first_line") + F.col("last_start")))
+              .withColumn("carry", F.coalesce(F.max("last_global").over(before), F.lit(-1)).cast("long"))
+              .select("path", "block_start", "entry_state", "first_line", "carry")
+              .checkpoint())
+    n_splits = splits.count()
+    if n_splits > MAX_SPLITS:
+        raise ValueError(f"{n_splits} splits exceed {MAX_SPLITS}; raise spark.sql.files.maxPartitionBytes")
+    # Broadcast keeps each task's lines in file order (the large side is not moved);
+    # the table has one small row per split, so its size is bounded by the split count.
+    tagged = lines.join(F.broadcast(splits), ["path", "block_start"])
+    schema = StructType(tagged.schema.fields + [StructField("line", LongType()), StructField("record", LongType()),
+                                                  StructField("single", BooleanType())])
+    numbered = tagged.mapInArrow(_line_records, schema).where(F.col("line") > 0)
+    crlf = line_sep == "\r\n"
+
+    def trim_end(text):
+        return F.regexp_replace(text, "\r$", "") if crlf else text
+
+    singles = numbered.where("single").select("path", trim_end(F.col("value")).alias("text"))
+    multi = (numbered.where("NOT single")
+             .groupBy("path", "record")
+             .agg(F.array_sort(F.collect_list(F.struct("line", "value"))).alias("parts"))
+             .select("path", trim_end(F.array_join(F.col("parts.value"), "\n")).alias("text")))
+    texts = singles.unionByName(multi).where(F.col("text") != "")
+    ddl = ", ".join(f"_c{i} STRING" for i in range(width))
+    parsed = texts.select("path", F.from_csv("text", F.lit(ddl), CSV_OPTIONS).alias("r"))
+    return parsed.select("path", *[F.col(f"r._c{i}").alias(f"_c{i}") for i in range(width)])

@@ -1,0 +1,50 @@
+"""Large objects with quoted line breaks, split at record boundaries across tasks,
+must read exactly like the whole-object reader."""
+
+import os
+import random
+
+from landing_files import write_object
+
+from feedyard.sources.landing import LandingScan
+
+
+def awkward_body(n, seed):
+    # Made-up values: quotes, commas, LF and CRLF inside values, blanks, spaces, non-ASCII.
+    rnd = random.Random(seed)
+    pieces = ["plain", "two\nlines", "three\nline\nvalue", 'say ""hi""', "a,b", " padded ", "日本",
+              "crlf\r\ninside", "", "ends with newline\n", "\nstarts with newline", '""', "x"]
+    lines = []
+    for i in range(n):
+        v = rnd.choice(pieces)
+        quoted = '"' + v + '"' if (any(c in v for c in ',"\r\n ') or v == "") else v
+        extra = ",surplus" if rnd.random() < 0.02 else ""
+        lines.append(f"{i},{quoted}{extra}\n")
+    return "".join(lines)
+
+
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_split_reading_equals_whole_reading(spark, tmp_path):
+    d = str(tmp_path)
+    write_object(d, "lf.csv", "ID,DATA\n" + awkward_body(3000, 1))
+    write_object(d, "crlf.csv", "DATA,ID\n" + awkward_body(3000, 2).replace("\n", "\r\n").replace(
+        "\r\r\n", "\r\n"), bom=True)
+    write_object(d, "tiny.csv", 'ID,DATA\n1,"a\nb"\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(8 << 10))
+    try:
+        pattern = os.path.join(d, "*.csv")
+        whole = LandingScan(spark, pattern).records(["ID", "DATA"]).select("path", "ID", "DATA")
+        scan = LandingScan(spark, pattern, split_bytes=0)
+        assert not any(o.line_safe for o in scan.objects())
+        split = scan.records(["ID", "DATA"]).select("path", "ID", "DATA")
+        assert split.rdd.getNumPartitions() > 3
+        assert rows(split) == rows(whole)
+        assert split.count() == 6001
+        counted = LandingScan(spark, pattern, split_bytes=0).all_records(field_counts=False).count()
+        assert counted == 6001
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
