@@ -29,7 +29,7 @@ REQUIRED_COLUMNS = {
 }
 
 
-# Reference statements (DuckDB, over views named after the tables).
+# Statements of the expected results (DuckDB, over views named after the tables).
 _CURRENT_SQL = """
   SELECT * FROM feed_files
   QUALIFY row_number() OVER (PARTITION BY path ORDER BY arrived_at DESC, file_id DESC) = 1"""

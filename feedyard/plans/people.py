@@ -17,7 +17,7 @@ from feedyard.sinks.csv import read_back, write_csv
 
 PEOPLE_SCHEMA = "person_id bigint, name string, age bigint, gender string"
 
-# Reference statements over a view named ``people``.
+# Statements of the expected results over a view named ``people``.
 PEOPLE_OVER_30_SQL = "SELECT person_id, name, age, gender FROM people WHERE age > 30"
 AVERAGE_AGE_BY_GENDER_SQL = "SELECT gender, CAST(AVG(age) AS DOUBLE) AS avg_age FROM people GROUP BY gender"
 PEOPLE_SQL = "SELECT person_id, name, age, gender FROM people"

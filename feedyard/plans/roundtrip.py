@@ -19,7 +19,7 @@ RECORD_COLUMNS = ["file_id", "line_no", "ID", "DATA", "NOTE", "NAME", "AGE", "GE
 RECORD_SCHEMA = ("file_id bigint, line_no bigint, ID string, DATA string, NOTE string, "
                  "NAME string, AGE string, GENDER string")
 
-# Reference statement: the lossless read-back equals the records themselves.
+# Statement of the expected result: the lossless read-back equals the records themselves.
 LOSSLESS_ROUNDTRIP_SQL = "SELECT file_id, line_no, ID, DATA, NOTE, NAME, AGE, GENDER FROM feed_rows"
 
 

@@ -1,4 +1,4 @@
-"""Jobs over the service's tables, compared with their reference SQL run by DuckDB."""
+"""Jobs over the service's tables, compared with statements of their expected results run by DuckDB."""
 
 import math
 import os
@@ -55,7 +55,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, folder, job, sql):
     path = os.path.join(data_dir, folder)
     same_rows(job(spark, path), sql, path)
 
