@@ -70,6 +70,8 @@ def check_extract(extract: Extract) -> str | None:
         return "no_columns"
     if len(set(extract.columns)) != len(extract.columns):
         return "repeated_column"
+    if extract.order_by is not None and extract.order_by not in extract.columns:
+        return "order_column_not_extracted"
     if overlaps(location(extract.target), glob_folder(location(extract.source))):
         return "target_in_source"
     return None

@@ -137,3 +137,9 @@ def test_requests_are_checked_then_run(spark, store):
     assert got == {1: ("written", 4), 2: ("skipped", None), 3: ("rejected", None), 4: ("rejected", None),
                    5: ("failed", None), 6: ("failed", None), 7: ("rejected", None), 8: ("rejected", None),
                    9: ("rejected", None)}
+
+
+def test_order_column_must_be_extracted(spark, store):
+    src = str(store / "landing-zone/landing/id_data/*/*.csv")
+    with pytest.raises(ExtractError, match="order_column_not_extracted"):
+        run_extract(spark, Extract(source=src, target=str(store / "export-zone" / "o"), order_by="NOTE"))
