@@ -180,32 +180,34 @@ def redeliveries(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Lines whose ID or DATA differ between consecutive uploads of a path.
 
     Uploads of a path are ordered by arrival (then id); each consecutive pair is
-    compared line by line (matched by ``line_no``), null-safely.
+    compared line by line (matched by ``line_no``), null-safely. The record lines are
+    scanned once: each line of an upload in some pair is tagged with its role (old or
+    new side of that pair) by a size-checked broadcast join, and one aggregation per
+    (pair, line) brings both sides together. Keys are single lines, so no key is hot.
     """
     w = Window.partitionBy("path").orderBy("arrived_at", "file_id")
     pairs = (feed_files.select("path", "file_id", "arrived_at")
              .withColumn("old_file_id", F.lag("file_id").over(w))
              .where(F.col("old_file_id").isNotNull())
              .select("path", "old_file_id", F.col("file_id").alias("new_file_id")))
-    rows = feed_rows.select("file_id", "line_no", "ID", "DATA")
-    ids = pairs.select(F.explode(F.array("old_file_id", "new_file_id")).alias("file_id")).distinct()
-    involved = join_small(rows, ids, "file_id", "left_semi")
-    old = (involved.join(pairs, involved.file_id == pairs.old_file_id)
-           .select("path", "old_file_id", "new_file_id", "line_no",
-                   F.col("ID").alias("old_id"), F.col("DATA").alias("old_data")))
-    new = (involved.join(pairs, involved.file_id == pairs.new_file_id)
-           .select("path", "old_file_id", "new_file_id", "line_no",
-                   F.col("ID").alias("new_id"), F.col("DATA").alias("new_data")))
-    both = (old.withColumn("_in_old", F.lit(True))
-            .join(new.withColumn("_in_new", F.lit(True)),
-                  ["path", "old_file_id", "new_file_id", "line_no"], "full_outer"))
-    change = (F.when(F.col("_in_old").isNull(), "added")
-              .when(F.col("_in_new").isNull(), "removed")
+    roles = (pairs.select(F.col("old_file_id").alias("file_id"), "path", "old_file_id", "new_file_id",
+                          F.lit(True).alias("is_old"))
+             .unionByName(pairs.select(F.col("new_file_id").alias("file_id"), "path", "old_file_id",
+                                       "new_file_id", F.lit(False).alias("is_old"))))
+    tagged = join_small(feed_rows.select("file_id", "line_no", "ID", "DATA"), roles, "file_id")
+    # At most two entries per key (one per side): a hash aggregate of short lists.
+    sides = (tagged.groupBy("path", "old_file_id", "new_file_id", "line_no")
+             .agg(F.collect_list(F.struct("is_old", "ID", "DATA")).alias("sides")))
+    both = sides.select("path", "old_file_id", "new_file_id", "line_no",
+                        F.try_element_at(F.filter("sides", lambda x: x["is_old"]), F.lit(1)).alias("old"),
+                        F.try_element_at(F.filter("sides", lambda x: ~x["is_old"]), F.lit(1)).alias("new"))
+    change = (F.when(F.col("old").isNull(), "added")
+              .when(F.col("new").isNull(), "removed")
               .otherwise("changed"))
-    differs = ~(F.col("old_id").eqNullSafe(F.col("new_id")) & F.col("old_data").eqNullSafe(F.col("new_data")))
-    return (both.where(F.col("_in_old").isNull() | F.col("_in_new").isNull() | differs)
+    differs = ~(F.col("old.ID").eqNullSafe(F.col("new.ID")) & F.col("old.DATA").eqNullSafe(F.col("new.DATA")))
+    return (both.where(F.col("old").isNull() | F.col("new").isNull() | differs)
             .select("path", "line_no", "old_file_id", "new_file_id", change.alias("change"),
-                    "old_data", "new_data"))
+                    F.col("old.DATA").alias("old_data"), F.col("new.DATA").alias("new_data")))
 
 
 # -- jobs over a folder of tables ------------------------------------------------------
