@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.locations import landing_parts
 from feedyard.functions.text import strict_long
-from feedyard.operators.limit import cap
 from feedyard.sinks.csv import write_csv
 from feedyard.sources.csv import LOSSLESS
 from feedyard.session import job_session
@@ -91,8 +90,12 @@ def stream_extract(spark: SparkSession, run: StreamRun, target: str, *, columns=
     report = report or f"{run.checkpoint.rstrip('/')}/unusable"
 
     def handle(scan: LandingScan, batch_id: int) -> None:
-        records = scan.records(cols).select(*cols)
-        write_csv(cap(records, row_cap), _batch_dir(target, batch_id), parts=1 if row_cap else None,
+        if row_cap is None:
+            records = scan.records(cols).select(*cols)
+        else:
+            # Any row_cap records of the batch: only as many objects are read as needed.
+            records = scan.first_records(cols, row_cap).select(*cols)
+        write_csv(records, _batch_dir(target, batch_id), parts=1 if row_cap else None,
                   shuffle=row_cap is None)
         bad = scan.unusable(cols)
         for path, header, why in bad:

@@ -56,3 +56,18 @@ def test_stream_age_average(spark, tmp_path):
     run = run_rounds(spark, tmp_path, lambda run: stream_age_average(spark, run), "landing/employees/*/*.csv")
     got = sorted(((r.GENDER or ""), r.n_valid, r.avg_age) for r in age_average(spark, run).collect())
     assert got == [("", 0, None), ("Female", 2, 40.0), ("Male", 0, None)]
+
+
+def test_capped_stream_keeps_at_most_cap_rows_per_batch(spark, tmp_path):
+    import glob as globmod
+    target = str(tmp_path / "capped")
+    run_rounds(spark, tmp_path, lambda run: stream_extract(spark, run, target, row_cap=2), "landing/id_data/*/*.csv")
+    batches = sorted(globmod.glob(os.path.join(target, "batch=*")))
+    assert len(batches) >= 2
+    all_rows = {("1", "one"), ("2", "two\nlines"), ("3", "three")}
+    total = 0
+    for b in batches:
+        got = [tuple(r) for r in read_extract(spark, b).collect()]
+        assert len(got) <= 2 and set(got) <= all_rows
+        total += len(got)
+    assert total == len(read_extract(spark, target).collect())
