@@ -7,3 +7,26 @@ stream of arriving objects.
 """
 
 __version__ = "0.1.0"
+
+__all__ = ["Extract", "ExtractResult", "LandingScan", "run_extract", "run_extracts", "run_requests",
+           "read_csv", "write_csv"]
+
+
+def __getattr__(name):
+    # The main entry points, imported on first use so ``import feedyard`` stays light.
+    if name in ("Extract", "ExtractResult", "run_extract"):
+        from feedyard.plans import extract
+        return getattr(extract, name)
+    if name in ("run_extracts", "run_requests"):
+        from feedyard.plans import batch
+        return getattr(batch, name)
+    if name == "LandingScan":
+        from feedyard.sources.landing import LandingScan
+        return LandingScan
+    if name == "read_csv":
+        from feedyard.sources.csv import read_csv
+        return read_csv
+    if name == "write_csv":
+        from feedyard.sinks.csv import write_csv
+        return write_csv
+    raise AttributeError(name)

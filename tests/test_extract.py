@@ -143,3 +143,14 @@ def test_order_column_must_be_extracted(spark, store):
     src = str(store / "landing-zone/landing/id_data/*/*.csv")
     with pytest.raises(ExtractError, match="order_column_not_extracted"):
         run_extract(spark, Extract(source=src, target=str(store / "export-zone" / "o"), order_by="NOTE"))
+
+
+def test_command_line(spark, store, capsys):
+    from feedyard.__main__ import main
+    target = str(store / "export-zone" / "cli")
+    out = main(["extract", "--source", str(store / "landing-zone/landing/id_data/*/*.csv"),
+                "--target", target, "--cap", "3"], spark=spark)
+    assert out[0]["status"] == "written" and out[0]["rows_written"] == 3
+    assert '"rows_written": 3' in capsys.readouterr().out
+    import feedyard
+    assert feedyard.Extract is Extract
