@@ -7,15 +7,19 @@ matches every file of one read to a single schema by position, which would silen
 swap columns between such objects. This module reads them correctly:
 
 1. *Inventory.* One text scan over the matching objects finds each object's first
-   line (its header) and its line end. Only a tiny per-object aggregate leaves the
-   tasks; the result has one row per object, like the file listing Spark keeps on
-   the driver anyway.
+   line (its header), its line end, its size and whether any line holds an odd number
+   of quotes (a quoted line break). Only a tiny per-object aggregate leaves the tasks;
+   the result has one row per object, like the file listing Spark keeps on the driver
+   anyway. A trusted inventory (``known``) can replace this pass.
 2. *Scan.* Objects that share a header layout and a line end are read together by
-   Spark's CSV reader with ``multiLine`` (quoted line breaks stay inside values),
-   the file's own line separator (so a quoted CRLF keeps its CR), ``"`` as the
-   escape character (doubled quotes) and a positional text schema. The requested
-   columns are then picked by header name, in exact case, per layout. All layouts
-   are unioned into one DataFrame. No shuffle is involved.
+   Spark's CSV reader with the file's own line separator (so a quoted CRLF keeps its
+   CR), ``"`` as the escape character (doubled quotes) and a positional text schema.
+   Objects without quoted line breaks are read line by line, so Spark splits them
+   across tasks; others are read whole (``multiLine``), or, above ``split_bytes``,
+   split at record boundaries by :mod:`feedyard.sources.large_objects`. The
+   requested columns are picked by header name, in exact case, per layout, and all
+   layouts are unioned into one DataFrame. Apart from grouping the lines of records
+   that span lines in very large objects, no shuffle is involved.
 
 Objects whose header does not name every requested column exactly once are left
 out and reported by :meth:`LandingScan.unusable`.
@@ -116,7 +120,7 @@ class LandingScan:
             self.listed = sorted(o.path for o in known)
             self._objects = sorted(known, key=lambda o: o.path)
             return
-        reader = spark.read.option("lineSep", "\n")
+        reader = self.spark.read.option("lineSep", "\n")
         if skip_vanished:
             reader = reader.option("ignoreMissingFiles", "true")
         # Creating the DataFrame lists the objects; the listing is kept by the plan.
