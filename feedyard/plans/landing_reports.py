@@ -14,7 +14,7 @@ from feedyard.functions.locations import landing_parts
 from feedyard.plans.batch import run_extracts
 from feedyard.plans.extract import DEFAULT_CAP, Extract
 from feedyard.sinks.csv import write_csv
-from feedyard.sources.landing import LandingScan, number_lines
+from feedyard.sources.landing import LandingScan
 
 ID_DATA = ["ID", "DATA"]
 
@@ -47,8 +47,8 @@ def null_profile(spark: SparkSession, scan: LandingScan) -> DataFrame:
 
 def surplus_fields(scan: LandingScan) -> DataFrame:
     """Every record line with its object, number and count of surplus fields."""
-    lines = scan.all_records(field_counts=True, in_order=True)
-    return number_lines(lines).select(
+    lines = scan.all_records(field_counts=True, line_numbers=True)
+    return lines.select(
         "path", "line_no", (F.col("n_fields") - F.col("n_names")).cast("int").alias("n_extra"))
 
 

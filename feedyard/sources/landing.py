@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from feedyard.functions.text import field_count
 from feedyard.session import job_session
 
 BOM = "\ufeff"
@@ -91,12 +92,6 @@ def resolve(names: tuple, columns: list[str]) -> tuple[list[int] | None, str | N
     return positions, None
 
 
-def field_count(raw: Column) -> Column:
-    """Number of fields in a raw CSV record: commas outside quoted sections, plus one."""
-    outside = F.regexp_replace(raw, r'"(?:[^"]|"")*"', "")
-    return F.size(F.split(outside, ",", -1))
-
-
 class LandingScan:
     """The objects matching a path or glob, listed once when the scan is created.
 
@@ -205,45 +200,50 @@ class LandingScan:
             reader = reader.option("ignoreMissingFiles", "true")
         return reader
 
-    def _scan(self, objects: list[LandingObject], width_of, select, in_order: bool,
+    def _scan(self, objects: list[LandingObject], width_of, select, *, line_numbers: bool,
               field_counts: bool) -> list[DataFrame]:
-        """One CSV scan per (layout key, line end, splittable) group of ``objects``.
-
-        An object with no quoted line break (every text line has an even number of
-        quotes) is read line by line, so Spark may split it across tasks; others are
-        read whole (``multiLine``). ``in_order`` reads every object whole, which keeps
-        each object's records in one task and in file order.
+        """One read per (layout key, line end, method) group of ``objects``.
+
+        Methods: objects with no quoted line break (every text line has an even number
+        of quotes) are read line by line, so Spark may split them across tasks; objects
+        above ``split_bytes`` that need a record order or hold quoted line breaks are
+        split at record boundaries; all others are read whole (``multiLine``), which
+        keeps each object's records in one task and in file order. With
+        ``line_numbers`` every frame gets ``line_no`` (last column).
         """
         groups: dict[tuple, list[str]] = defaultdict(list)
         for obj in objects:
-            key = width_of(obj)
-            if in_order:
-                how = "whole"
-            elif obj.line_safe:
-                how = "lines"
-            elif obj.size > self.split_bytes and not field_counts:
+            if obj.size > self.split_bytes and (line_numbers or not obj.line_safe):
                 how = "records"
+            elif obj.line_safe and not line_numbers:
+                how = "lines"
             else:
                 how = "whole"
-            groups[(key, obj.line_sep, how)].append(obj.path)
+            groups[(width_of(obj), obj.line_sep, how)].append(obj.path)
         frames = []
         for (key, sep, how), paths in sorted(groups.items()):
-            width = key[1] if isinstance(key, tuple) else key
+            width = max(key[1] if isinstance(key, tuple) else key, 1)
             if how == "records":
                 from feedyard.sources.large_objects import read_large_objects
-                df = read_large_objects(self.spark, paths, max(width, 1), sep, skip_vanished=self.skip_vanished)
-                frames.append(df.select(F.col("path"), *select(key)))
+                df = read_large_objects(self.spark, paths, width, sep, skip_vanished=self.skip_vanished,
+                                        line_numbers=line_numbers, field_counts=field_counts)
+                cols = [F.col("path")] + select(key)
+                if field_counts:
+                    cols += [F.col("n_fields"), F.lit(width).alias("n_names")]
+                if line_numbers:
+                    cols.append(F.col("line_no"))
+                frames.append(df.select(*cols))
                 continue
-            split = how == "lines"
-            fields = [StructField(f"_c{i}", StringType()) for i in range(max(width, 1))]
+            fields = [StructField(f"_c{i}", StringType()) for i in range(width)]
             if field_counts:
                 fields.append(StructField(CORRUPT, StringType()))
-            df = self._reader(sep, StructType(fields), whole_objects=not split).csv(paths)
+            df = self._reader(sep, StructType(fields), whole_objects=how == "whole").csv(paths)
             cols = [F.col("_metadata.file_path").alias("path")] + select(key)
             if field_counts:
                 cols.append(F.coalesce(field_count(F.col(CORRUPT)), F.lit(width)).alias("n_fields"))
                 cols.append(F.lit(width).alias("n_names"))
-            frames.append(df.select(*cols))
+            frame = df.select(*cols)
+            frames.append(number_lines(frame) if line_numbers else frame)
         return frames
 
     def records(self, columns: list[str], *, line_numbers: bool = False,
@@ -266,12 +266,13 @@ class LandingScan:
             return [F.col(f"_c{i}").alias(c) for c, i in zip(columns, key[0])]
 
         frames = self._scan([o for o, _ in usable], lambda o: keys[o.path], select,
-                            in_order=line_numbers, field_counts=field_counts)
+                            line_numbers=line_numbers, field_counts=field_counts)
         if not frames:
-            out = self.spark.createDataFrame([], self._empty_schema(columns, field_counts))
-        else:
-            out = reduce(DataFrame.unionByName, frames)
-        return number_lines(out) if line_numbers else out
+            schema = self._empty_schema(columns, field_counts)
+            if line_numbers:
+                schema = StructType(schema.fields + [StructField("line_no", LongType())])
+            return self.spark.createDataFrame([], schema)
+        return reduce(DataFrame.unionByName, frames)
 
     def first_records(self, columns: list[str], n: int, *, first_bytes: int = 64 << 20) -> DataFrame:
         """Any ``n`` records of the usable objects (all of them when fewer).
@@ -299,11 +300,10 @@ class LandingScan:
             return self.records(columns).limit(n)
         return self.subset(chosen).records(columns).limit(n)
 
-    def all_records(self, *, field_counts: bool = True, in_order: bool = False) -> DataFrame:
+    def all_records(self, *, field_counts: bool = True, line_numbers: bool = False) -> DataFrame:
         """Every record of every object whatever its header: ``path`` and, optionally,
-        ``first_field``, ``n_fields`` and ``n_names``. Counting rows of this frame
-        counts record lines. ``in_order`` keeps each object whole and in file order
-        (needed before :func:`number_lines`)."""
+        ``first_field``, ``n_fields``, ``n_names`` and ``line_no``. Counting rows of
+        this frame counts record lines."""
 
         def select(width):
             # The first field is kept with field counts because Spark does not read the
@@ -311,9 +311,10 @@ class LandingScan:
             return [F.col("_c0").alias("first_field")] if field_counts else []
 
         frames = self._scan(self.objects(), lambda o: len(o.names), select,
-                            in_order=in_order, field_counts=field_counts)
+                            line_numbers=line_numbers, field_counts=field_counts)
         if not frames:
             schema = "path string" + (", first_field string, n_fields int, n_names int" if field_counts else "")
+            schema += ", line_no bigint" if line_numbers else ""
             return self.spark.createDataFrame([], schema)
         return reduce(DataFrame.unionByName, frames)
 

@@ -28,9 +28,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from feedyard.functions.text import field_count
 from feedyard.session import checkpoint_root
 
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+CORRUPT = "_corrupt_record"
 # Most splits one read may have: their table (about 40 bytes a row) is broadcast.
 MAX_SPLITS = 5_000_000
 
@@ -50,42 +52,60 @@ def _parities(values: pa.Array) -> np.ndarray:
     return (quotes.to_numpy(zero_copy_only=False) % 2).astype(np.int64)
 
 
-def _split_summaries(batches):
-    """Per split: lines, quote parity, last record start for entry state 0 and 1."""
-    acc: dict[tuple, list] = {}
-    order = []
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        paths = batch.column("path").to_pylist()
-        starts = batch.column("block_start").to_pylist()
-        par = _parities(batch.column("value"))
-        for b, e in _runs(list(zip(paths, starts))):
-            key = (paths[b], starts[b])
-            if key not in acc:
-                acc[key] = [0, 0, -1, -1]
-                order.append(key)
-            n, parity, last0, last1 = acc[key]
-            before = (np.cumsum(par[b:e]) - par[b:e] + parity) % 2   # parity before each line
-            idx = np.arange(e - b) + n
-            zeros, ones = idx[before == 0], idx[before == 1]
-            last0 = int(zeros[-1]) if zeros.size else last0
-            last1 = int(ones[-1]) if ones.size else last1
-            acc[key] = [n + (e - b), int((parity + par[b:e].sum()) % 2), last0, last1]
-    if order:
-        cols = list(zip(*[(k[0], k[1], *acc[k]) for k in order]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.int64()), pa.array(cols[2], pa.int64()),
-             pa.array(cols[3], pa.int64()), pa.array(cols[4], pa.int64()), pa.array(cols[5], pa.int64())],
-            names=["path", "block_start", "n_lines", "parity", "last0", "last1"])
-
-
-def _line_records(batches):
+def _blank(values: pa.Array, crlf: bool) -> np.ndarray:
+    """Lines with no text (a line end only): not records."""
+    text = pc.replace_substring_regex(values, "\r$", "") if crlf else values
+    return pc.equal(pc.utf8_length(text), 0).to_numpy(zero_copy_only=False)
+
+
+def _split_summaries(crlf: bool):
+    def summarize(batches):
+        """Per split: lines, quote parity, and for entry state 0 and 1 the last record
+        start and the number of (non-blank) record starts."""
+        acc: dict[tuple, list] = {}
+        order = []
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            paths = batch.column("path").to_pylist()
+            starts = batch.column("block_start").to_pylist()
+            par = _parities(batch.column("value"))
+            blank = _blank(batch.column("value"), crlf)
+            for b, e in _runs(list(zip(paths, starts))):
+                key = (paths[b], starts[b])
+                if key not in acc:
+                    acc[key] = [0, 0, -1, -1, 0, 0]
+                    order.append(key)
+                n, parity, last0, last1, cnt0, cnt1 = acc[key]
+                before = (np.cumsum(par[b:e]) - par[b:e] + parity) % 2   # parity before each line
+                idx = np.arange(e - b) + n
+                zeros, ones = idx[before == 0], idx[before == 1]
+                last0 = int(zeros[-1]) if zeros.size else last0
+                last1 = int(ones[-1]) if ones.size else last1
+                cnt0 += int(((before == 0) & ~blank[b:e]).sum())
+                cnt1 += int(((before == 1) & ~blank[b:e]).sum())
+                acc[key] = [n + (e - b), int((parity + par[b:e].sum()) % 2), last0, last1, cnt0, cnt1]
+        if order:
+            cols = list(zip(*[(k[0], k[1], *acc[k]) for k in order]))
+            arrays = [pa.array(cols[0], pa.string())] + [pa.array(c, pa.int64()) for c in cols[1:]]
+            yield pa.RecordBatch.from_arrays(
+                arrays, names=["path", "block_start", "n_lines", "parity", "last0", "last1", "cnt0", "cnt1"])
+    return summarize
+
+
+def _line_records(crlf: bool):
+    def tag(batches):
+        yield from _tag_lines(batches, crlf)
+    return tag
+
+
+def _tag_lines(batches, crlf: bool):
     """Per line: its number in the object, the record it belongs to, whether it is a
-    whole record by itself."""
+    whole record by itself, and for a record's first line the record's number."""
     counts: dict[tuple, int] = {}
     open_record: dict[tuple, int] = {}
     state: dict[tuple, int] = {}
+    numbered: dict[tuple, int] = {}
     for batch in batches:
         n = batch.num_rows
         if n == 0:
@@ -95,10 +115,13 @@ def _line_records(batches):
         entry = batch.column("entry_state").to_numpy(zero_copy_only=False)
         first = batch.column("first_line").to_numpy(zero_copy_only=False)
         carry = batch.column("carry").to_numpy(zero_copy_only=False)
+        records_before = batch.column("records_before").to_numpy(zero_copy_only=False)
         par = _parities(batch.column("value"))
+        blank = _blank(batch.column("value"), crlf)
         line = np.zeros(n, np.int64)
         record = np.zeros(n, np.int64)
         single = np.zeros(n, bool)
+        record_no = np.full(n, -1, np.int64)
         for b, e in _runs(list(zip(paths, starts))):
             key = (paths[b], starts[b])
             seen = counts.get(key, 0)
@@ -112,25 +135,38 @@ def _line_records(batches):
             prior = open_record.get(key, int(carry[b]))
             record[b:e] = np.where(last >= 0, last, prior)
             single[b:e] = starts_here & (par[b:e] == 0)
+            counted = starts_here & ~blank[b:e]
+            done = numbered.get(key, int(records_before[b]))
+            running = np.cumsum(counted) + done
+            # The header is the object's first counted start, so records count from 0 there.
+            record_no[b:e] = np.where(counted, running - 1, -1)
+            numbered[key] = int(running[-1])
             counts[key] = seen + (e - b)
             state[key] = int((s0 + par[b:e].sum()) % 2)
             open_record[key] = int(record[e - 1])
-        yield batch.append_column("line", pa.array(line)).append_column(
-            "record", pa.array(record)).append_column("single", pa.array(single))
+        yield (batch.append_column("line", pa.array(line)).append_column("record", pa.array(record))
+               .append_column("single", pa.array(single))
+               .append_column("record_no", pa.array(record_no, mask=record_no < 0)))
 
 
 def read_large_objects(spark: SparkSession, paths: list[str], width: int, line_sep: str,
-                       *, skip_vanished: bool = False) -> DataFrame:
+                       *, skip_vanished: bool = False, line_numbers: bool = False,
+                       field_counts: bool = False) -> DataFrame:
     """Records of ``paths`` (objects sharing a header ``width`` and ``line_sep``) as
-    ``path`` plus ``_c0`` .. ``_c{width-1}``, header and blank lines left out."""
+    ``path`` plus ``_c0`` .. ``_c{width-1}``, header and blank lines left out.
+
+    ``field_counts`` adds ``n_fields`` (parsed fields of the record); ``line_numbers``
+    adds ``line_no``, the record's number in its object from 1 (last column).
+    """
+    crlf = line_sep == "\r\n"
     checkpoint_root(spark)
     reader = spark.read.option("lineSep", "\n")
     if skip_vanished:
         reader = reader.option("ignoreMissingFiles", "true")
     lines = reader.text(paths).select(F.col("_metadata.file_path").alias("path"),
                                       F.col("_metadata.file_block_start").alias("block_start"), "value")
-    summary = lines.mapInArrow(_split_summaries, "path string, block_start long, n_lines long, parity long, "
-                                                 "last0 long, last1 long")
+    summary = lines.mapInArrow(_split_summaries(crlf), "path string, block_start long, n_lines long, "
+                                                       "parity long, last0 long, last1 long, cnt0 long, cnt1 long")
     # One row per split (each split is read by one task): a window per object over its
     # splits, in file order.
     w = Window.partitionBy("path").orderBy("block_start")
@@ -141,7 +177,9 @@ def read_large_objects(spark: SparkSession, paths: list[str], width: int, line_s
               .withColumn("last_start", F.when(F.col("entry_state") == 0, F.col("last0")).otherwise(F.col("last1")))
               .withColumn("last_global", F.when(F.col("last_start") >= 0, F.col("first_line") + F.col("last_start")))
               .withColumn("carry", F.coalesce(F.max("last_global").over(before), F.lit(-1)).cast("long"))
-              .select("path", "block_start", "entry_state", "first_line", "carry")
+              .withColumn("starts", F.when(F.col("entry_state") == 0, F.col("cnt0")).otherwise(F.col("cnt1")))
+              .withColumn("records_before", F.coalesce(F.sum("starts").over(before), F.lit(0)).cast("long"))
+              .select("path", "block_start", "entry_state", "first_line", "carry", "records_before")
               .checkpoint())
     n_splits = splits.count()
     if n_splits > MAX_SPLITS:
@@ -150,19 +188,30 @@ def read_large_objects(spark: SparkSession, paths: list[str], width: int, line_s
     # the table has one small row per split, so its size is bounded by the split count.
     tagged = lines.join(F.broadcast(splits), ["path", "block_start"])
     schema = StructType(tagged.schema.fields + [StructField("line", LongType()), StructField("record", LongType()),
-                                                  StructField("single", BooleanType())])
-    numbered = tagged.mapInArrow(_line_records, schema).where(F.col("line") > 0)
-    crlf = line_sep == "\r\n"
+                                                  StructField("single", BooleanType()),
+                                                  StructField("record_no", LongType())])
+    numbered = tagged.mapInArrow(_line_records(crlf), schema).where(F.col("line") > 0)
 
     def trim_end(text):
         return F.regexp_replace(text, "\r$", "") if crlf else text
 
-    singles = numbered.where("single").select("path", trim_end(F.col("value")).alias("text"))
+    singles = numbered.where("single").select("path", trim_end(F.col("value")).alias("text"), "record_no")
     multi = (numbered.where("NOT single")
              .groupBy("path", "record")
-             .agg(F.array_sort(F.collect_list(F.struct("line", "value"))).alias("parts"))
-             .select("path", trim_end(F.array_join(F.col("parts.value"), "\n")).alias("text")))
+             .agg(F.array_sort(F.collect_list(F.struct("line", "value"))).alias("parts"),
+                  F.max("record_no").alias("record_no"))
+             .select("path", trim_end(F.array_join(F.col("parts.value"), "\n")).alias("text"), "record_no"))
     texts = singles.unionByName(multi).where(F.col("text") != "")
     ddl = ", ".join(f"_c{i} STRING" for i in range(width))
-    parsed = texts.select("path", F.from_csv("text", F.lit(ddl), CSV_OPTIONS).alias("r"))
-    return parsed.select("path", *[F.col(f"r._c{i}").alias(f"_c{i}") for i in range(width)])
+    options = dict(CSV_OPTIONS)
+    if field_counts:
+        ddl += f", {CORRUPT} STRING"
+        options["columnNameOfCorruptRecord"] = CORRUPT
+    parsed = texts.select("path", "record_no", "text", F.from_csv("text", F.lit(ddl), options).alias("r"))
+    cols = [F.col("path")] + [F.col(f"r._c{i}").alias(f"_c{i}") for i in range(width)]
+    if field_counts:
+        cols.append(F.when(F.col(f"r.{CORRUPT}").isNotNull(), field_count(F.col("text")))
+                    .otherwise(F.lit(width)).alias("n_fields"))
+    if line_numbers:
+        cols.append(F.col("record_no").alias("line_no"))
+    return parsed.select(*cols)

@@ -86,10 +86,9 @@ def test_line_numbers_and_field_counts(spark, tmp_path):
     numbered = scan.records(["ID"], line_numbers=True).collect()
     for r in numbered:
         assert str(r.line_no) == r.ID
-    lines = scan.all_records(field_counts=True, in_order=True)
-    from feedyard.sources.landing import number_lines
+    lines = scan.all_records(field_counts=True, line_numbers=True)
     counts = {(os.path.basename(r.path), r.line_no): r.n_fields - r.n_names
-              for r in number_lines(lines).collect()}
+              for r in lines.collect()}
     assert counts[("a.csv", 1)] == 0
     assert counts[("a.csv", 2)] == 1
     assert counts[("a.csv", 3)] == -1

@@ -48,3 +48,24 @@ def test_split_reading_equals_whole_reading(spark, tmp_path):
         assert counted == 6001
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_split_record_numbers_and_field_counts_equal_whole_reading(spark, tmp_path):
+    d = str(tmp_path)
+    write_object(d, "lf.csv", "ID,DATA\n" + awkward_body(2000, 3) + "\n\n7,last\n")
+    write_object(d, "crlf.csv", "ID,DATA\n" + awkward_body(2000, 4).replace("\n", "\r\n").replace(
+        "\r\r\n", "\r\n") + "\r\n", bom=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(8 << 10))
+    try:
+        pattern = os.path.join(d, "*.csv")
+        whole = LandingScan(spark, pattern, split_bytes=1 << 40)
+        split = LandingScan(spark, pattern, split_bytes=0)
+        for scan_rows in [lambda s: s.records(["ID", "DATA"], line_numbers=True),
+                          lambda s: s.all_records(field_counts=True, line_numbers=True)]:
+            a, b = scan_rows(whole), scan_rows(split)
+            assert a.columns == b.columns
+            assert rows(b) == rows(a)
+        assert split.records(["ID"], line_numbers=True).agg({"line_no": "max"}).first()[0] == 2001
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
