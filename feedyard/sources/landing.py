@@ -283,9 +283,13 @@ class LandingScan:
         reads a few objects, not the whole store, and never gathers more than ``n``
         rows per partition into the final task.
         """
-        usable = self.usable_objects(columns)
+        # A cap reads objects from their start and stops early, so even a very large
+        # object is read whole here rather than split (splitting reads all of it first).
+        scan = self.subset([o.path for o in self.objects()])
+        scan.split_bytes = float("inf")
+        usable = scan.usable_objects(columns)
         if sum(o.size for o in usable) <= first_bytes:
-            return self.records(columns).limit(n)
+            return scan.records(columns).limit(n)
         chosen, have, budget, i = [], 0, first_bytes, 0
         while have < n and i < len(usable):
             batch, size = [], 0
@@ -293,12 +297,12 @@ class LandingScan:
                 batch.append(usable[i].path)
                 size += usable[i].size
                 i += 1
-            have += self.subset(batch).records(columns).limit(n - have).count()
+            have += scan.subset(batch).records(columns).limit(n - have).count()
             chosen += batch
             budget *= 4
         if i >= len(usable):
-            return self.records(columns).limit(n)
-        return self.subset(chosen).records(columns).limit(n)
+            return scan.records(columns).limit(n)
+        return scan.subset(chosen).records(columns).limit(n)
 
     def all_records(self, *, field_counts: bool = True, line_numbers: bool = False) -> DataFrame:
         """Every record of every object whatever its header: ``path`` and, optionally,
