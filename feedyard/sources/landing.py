@@ -148,7 +148,7 @@ class LandingScan:
         # block is read by one task, in order). A text line with an odd number of quotes
         # opens or closes a quoted line break.
         first = F.when(F.col("block_start") == 0, F.monotonically_increasing_id())
-        odd = ((F.length("value") - F.length(F.regexp_replace("value", '"', ""))) % 2).cast("int")
+        odd = ((F.length("value") - F.length(F.translate("value", '"', ""))) % 2).cast("int")
         return (lines.withColumn("first", F.coalesce(first, F.lit(2 ** 63 - 1)))
                 .groupBy("path")
                 .agg(F.min_by("value", "first").alias("first_line"),
