@@ -81,6 +81,14 @@ SELECT path, feed, header,
             WHEN 'employees' THEN header = 'ID,DATA,NAME,AGE,GENDER' END AS exact_layout
 FROM cur"""
 
+HEADER_CHANGES_SQL = """
+SELECT path, file_id, previous_file_id, previous_header, header, arrived_at FROM (
+  SELECT path, file_id, header, arrived_at,
+         lag(file_id) OVER (PARTITION BY path ORDER BY arrived_at, file_id) AS previous_file_id,
+         lag(header) OVER (PARTITION BY path ORDER BY arrived_at, file_id) AS previous_header
+  FROM feed_files)
+WHERE previous_file_id IS NOT NULL AND previous_header <> header"""
+
 ZONED_ARRIVAL_EXPORT_SQL = """
 SELECT file_id, strftime(timezone('Asia/Tokyo', arrived_at), '%Y-%m-%d %H:%M:%S.%f') AS local_ts
 FROM feed_files"""
@@ -133,6 +141,17 @@ def header_checks(uploads: DataFrame) -> DataFrame:
     return uploads.select("path", "feed", "header", usable.alias("usable"), exact.alias("exact_layout"))
 
 
+def header_drift(feed_files: DataFrame) -> DataFrame:
+    """Uploads whose header differs from the previous upload of the same path (by
+    arrival, then id): a layout change at the source."""
+    w = Window.partitionBy("path").orderBy("arrived_at", "file_id")
+    return (feed_files.select("path", "file_id", "header", "arrived_at",
+                              F.lag("file_id").over(w).alias("previous_file_id"),
+                              F.lag("header").over(w).alias("previous_header"))
+            .where(F.col("previous_file_id").isNotNull() & (F.col("previous_header") != F.col("header")))
+            .select("path", "file_id", "previous_file_id", "previous_header", "header", "arrived_at"))
+
+
 def arrival_times(spark: SparkSession, feed_files: DataFrame, zone: str) -> DataFrame:
     """Upload instants as wall-clock text in ``zone`` (microseconds kept)."""
     return feed_files.select("file_id", local_time_text(spark, "arrived_at", zone).alias("local_ts"))
@@ -238,6 +257,11 @@ def header_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header_checks(latest_uploads(load(spark, tables_dir, "feed_files")))
 
 
+def header_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads whose header changed from the previous upload of the same path."""
+    return header_drift(load(spark, tables_dir, "feed_files"))
+
+
 def zoned_arrival_export(spark: SparkSession, tables_dir: str, zone: str = "Asia/Tokyo") -> DataFrame:
     """Upload times as local wall-clock text in ``zone``."""
     return arrival_times(spark, load(spark, tables_dir, "feed_files"), zone)

@@ -85,3 +85,14 @@ def test_header_checks(spark):
     got = {r.path: (r.usable, r.exact_layout) for r in header_checks(ff).collect()}
     assert got == {"a": (True, True), "b": (True, False), "c": (False, False), "d": (True, True),
                    "e": (True, False), "f": (False, False), "g": (False, False)}
+
+
+def test_header_drift(spark):
+    from feedyard.plans.deliveries import header_drift
+    d = dt.date(2024, 3, 1)
+    ff = uploads(spark, [(1, "a", "id_data", "ID,DATA", d, at(2)),
+                         (2, "a", "id_data", "DATA,ID", d, at(3)),
+                         (3, "a", "id_data", "DATA,ID", d, at(4)),
+                         (4, "b", "id_data", "ID,DATA", d, at(2))])
+    got = [(r.path, r.file_id, r.previous_file_id, r.previous_header, r.header) for r in header_drift(ff).collect()]
+    assert got == [("a", 2, 1, "ID,DATA", "DATA,ID")]

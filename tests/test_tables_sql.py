@@ -48,6 +48,7 @@ CASES = [
     (deliveries.redelivery_changes, deliveries.REDELIVERY_CHANGES_SQL),
     (deliveries.header_validation, deliveries.HEADER_VALIDATION_SQL),
     (deliveries.zoned_arrival_export, deliveries.ZONED_ARRIVAL_EXPORT_SQL),
+    (deliveries.header_changes, deliveries.HEADER_CHANGES_SQL),
     (requests.extract_request_validation, requests.REQUEST_VALIDATION_SQL),
     (roundtrip.lossless_csv_roundtrip, roundtrip.LOSSLESS_ROUNDTRIP_SQL),
 ]
