@@ -47,6 +47,8 @@ BOM = "\ufeff"
 CORRUPT = "_corrupt_record"
 # Objects above this size that hold quoted line breaks are split at record boundaries.
 SPLIT_BYTES = 1 << 30
+# Longest header kept from an object's first line; a longer first line is no header.
+HEADER_LIMIT = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,7 @@ class LandingObject:
     has_bom: bool        # a BOM still in the first line (the text reader drops UTF-8 ones)
     size: int = 0        # bytes
     line_safe: bool = False  # no quoted line break: may be read line by line, split
+    problem: str | None = None  # why the first line cannot serve as a header
 
 
 def parse_header(first_line: str) -> tuple[str, tuple, str, bool]:
@@ -147,21 +150,31 @@ class LandingScan:
         # The first line is the smallest row id within the object's first block (that
         # block is read by one task, in order). A text line with an odd number of quotes
         # opens or closes a quoted line break.
+        # Only a bounded prefix of the first line is kept, so an object without line
+        # breaks cannot pull a huge value through the aggregate or to the driver.
         first = F.when(F.col("block_start") == 0, F.monotonically_increasing_id())
         odd = ((F.length("value") - F.length(F.translate("value", '"', ""))) % 2).cast("int")
+        head = F.struct(F.substring("value", 1, HEADER_LIMIT + 1).alias("text"),
+                        F.col("value").endswith("\r").alias("crlf"))
         return (lines.withColumn("first", F.coalesce(first, F.lit(2 ** 63 - 1)))
                 .groupBy("path")
-                .agg(F.min_by("value", "first").alias("first_line"),
+                .agg(F.min_by(head, "first").alias("head"),
                      F.max("file_size").alias("size"),
-                     F.max(odd).alias("unbalanced")))
+                     F.max(odd).alias("unbalanced"))
+                .select("path", F.col("head.text").alias("first_line"), F.col("head.crlf").alias("crlf"),
+                        "size", "unbalanced"))
 
     def objects(self) -> list[LandingObject]:
         if self._objects is None:
             found = []
             for row in self.inventory().collect():
+                size, safe = int(row.size or 0), not row.unbalanced
+                if len(row.first_line) > HEADER_LIMIT:
+                    found.append(LandingObject(row.path, "", (), "\r\n" if row.crlf else "\n", False, size,
+                                               line_safe=safe, problem="first line too long for a header"))
+                    continue
                 header, names, sep, bom = parse_header(row.first_line)
-                found.append(LandingObject(row.path, header, names, sep, bom, int(row.size or 0),
-                                           line_safe=not row.unbalanced))
+                found.append(LandingObject(row.path, header, names, sep, bom, size, line_safe=safe))
             self._objects = sorted(found, key=lambda o: o.path)
         return self._objects
 
@@ -176,7 +189,7 @@ class LandingScan:
         for obj in self.objects():
             _, reason = resolve(obj.names, columns)
             if reason:
-                out.append((obj.path, obj.header, reason))
+                out.append((obj.path, obj.header, obj.problem or reason))
         out.extend((p, "", "empty object") for p in self.empty_objects())
         return out
 

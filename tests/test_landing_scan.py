@@ -173,3 +173,20 @@ def test_objects_without_quoted_line_breaks_are_split(spark, tmp_path):
         assert numbered.where("line_no = 20001").count() == 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_first_line_without_header_shape_is_bounded(spark, tmp_path):
+    import feedyard.sources.landing as landing
+    d = str(tmp_path)
+    write_object(d, "ok.csv", "ID,DATA\n1,a\n")
+    write_object(d, "long.csv", "ID,DATA," + "x" * 5000 + "\n1,a,b\n")
+    before = landing.HEADER_LIMIT
+    landing.HEADER_LIMIT = 1000
+    try:
+        scan = LandingScan(spark, os.path.join(d, "*.csv"))
+        reasons = {os.path.basename(p): why for p, _, why in scan.unusable(["ID", "DATA"])}
+        assert reasons == {"long.csv": "first line too long for a header"}
+        assert [tuple(r) for r in scan.records(["ID", "DATA"]).select("ID", "DATA").collect()] == [("1", "a")]
+        assert scan.all_records(field_counts=False).count() == 2
+    finally:
+        landing.HEADER_LIMIT = before
