@@ -7,9 +7,11 @@ failed run leaves the target as it was.
 
 Plan shape: the inventory is a small text aggregate; the extract itself is CSV scans
 (one per header layout) -> projection -> per-partition limit -> one final limit task
--> write. With a cap the single output part costs no extra shuffle (the limit already
-yields one partition); without a cap a single part is made by one shuffle so the scan
-stays parallel.
+-> write. An unordered cap first picks only as many objects as it needs (rounds of
+growing size), so a 100,000-row extract of a huge store reads a few objects; an ordered
+cap is a top-k. With a cap the single output part costs no extra shuffle (the limit
+already yields one partition); without a cap a single part is made by one shuffle so
+the scan stays parallel.
 """
 
 from __future__ import annotations
