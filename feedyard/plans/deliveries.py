@@ -195,6 +195,36 @@ def merge_uploads(feed_rows: DataFrame, uploads: DataFrame, snapshot: DataFrame
     return kept.unionByName(lines)
 
 
+def upsert_snapshot(spark: SparkSession, table: str, feed_rows: DataFrame, uploads: DataFrame) -> int:
+    """Apply a batch of uploads to the snapshot table stored at ``table`` and return the
+    new version number.
+
+    The table keeps each version as a partition (``version=N``); a new version is
+    written next to the one it is built from, never over it, so the table is never
+    read and overwritten at once, and each version cuts the lineage of the last.
+    """
+    try:
+        versions = spark.read.parquet(table).select("version").distinct().collect()
+        latest = max(r.version for r in versions)
+    except Exception as err:  # no table yet: start from an empty snapshot
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        latest = None
+    current = None
+    if latest is not None:
+        current = spark.read.parquet(table).where(F.col("version") == latest).drop("version")
+    merged = merge_uploads(feed_rows, uploads, current)
+    version = 0 if latest is None else latest + 1
+    (merged.withColumn("version", F.lit(version))
+     .write.mode("append").partitionBy("version").parquet(table))
+    return version
+
+
+def snapshot_version(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """One version of a snapshot table written by :func:`upsert_snapshot`."""
+    return spark.read.parquet(table).where(F.col("version") == version).drop("version")
+
+
 def redeliveries(feed_files: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Lines whose ID or DATA differ between consecutive uploads of a path.
 

@@ -96,3 +96,21 @@ def test_header_drift(spark):
                          (4, "b", "id_data", "ID,DATA", d, at(2))])
     got = [(r.path, r.file_id, r.previous_file_id, r.previous_header, r.header) for r in header_drift(ff).collect()]
     assert got == [("a", 2, 1, "ID,DATA", "DATA,ID")]
+
+
+def test_upserting_day_by_day_equals_the_one_shot_snapshot(spark, data_dir, tmp_path):
+    import os
+
+    from feedyard.plans.deliveries import latest_delivery_snapshot, snapshot_version, upsert_snapshot
+    folder = os.path.join(data_dir, "sf0.01")
+    ff = spark.read.parquet(os.path.join(folder, "feed_files.parquet"))
+    fr = spark.read.parquet(os.path.join(folder, "feed_rows.parquet"))
+    table = str(tmp_path / "snapshot")
+    days = sorted(r.d for r in ff.select(F.to_date("arrived_at").alias("d")).distinct().collect())
+    version = None
+    for chunk in [days[i:i + 7] for i in range(0, len(days), 7)]:
+        version = upsert_snapshot(spark, table, fr, ff.where(F.to_date("arrived_at").isin(chunk)))
+    cols = ["path", "line_no", "file_id", "ID", "DATA"]
+    got = sorted((tuple(r) for r in snapshot_version(spark, table, version).select(*cols).collect()), key=repr)
+    want = sorted((tuple(r) for r in latest_delivery_snapshot(spark, folder).collect()), key=repr)
+    assert version >= 1 and got == want
