@@ -48,6 +48,7 @@ class Extract:
     parts: int | None = 1
     name: str = "extract"
     time_zone: str | None = None      # zone for any rendered timestamps; None keeps the session's
+    report: str | None = None         # where to write the objects skipped for their header
 
 
 @dataclass
@@ -124,6 +125,9 @@ def run_extract(spark: SparkSession, extract: Extract, *, count_source: bool = F
     unusable = scan.unusable(list(extract.columns))
     for path, header, why in unusable:
         log.warning("%s: skipped %s (%s; header %r)", extract.name, path, why, header)
+    if extract.report:
+        write_csv(scan.spark.createDataFrame(unusable, "path string, header string, reason string"),
+                  extract.report, parts=1, shuffle=False)
     source_rows = records.count() if count_source else None
     if extract.row_cap is not None and extract.order_by is None:
         # Any rows will do: read only as many objects as the cap needs.

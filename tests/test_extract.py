@@ -154,3 +154,12 @@ def test_command_line(spark, store, capsys):
     assert '"rows_written": 3' in capsys.readouterr().out
     import feedyard
     assert feedyard.Extract is Extract
+
+
+def test_skipped_objects_are_reported(spark, store):
+    report = str(store / "export-zone" / "skipped")
+    run_extract(spark, Extract(source=str(store / "landing-zone/landing/id_data/*/*.csv"),
+                               target=str(store / "export-zone" / "reported"), report=report))
+    got = [(os.path.basename(r.path), r.header, r.reason)
+           for r in read_back(spark, report, schema="path string, header string, reason string").collect()]
+    assert got == [("c.csv", "id,DATA", "unresolved column ID")]
