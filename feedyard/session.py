@@ -37,14 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when neither is set, as in a local test run, a fresh local folder is taken
     and registered as the checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="feedyard-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s (single machine only)", root)
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() needs the directory on the SparkContext as well.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
