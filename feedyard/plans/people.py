@@ -50,15 +50,10 @@ def people_age_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return average_age_by_gender(people)
 
 
-def export_people(spark: SparkSession, people: DataFrame, target: str, parts: int | None = None) -> int:
-    """Write people as gzip CSV with a header line, values kept exactly."""
-    return write_csv(people, target, parts=parts)
-
-
 def gzip_csv_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Export people as gzip CSV and return the target read back with its types."""
     target = target or scratch_path(spark, "people-export")
-    export_people(spark, load(spark, tables_dir, "people"), target)
+    write_csv(load(spark, tables_dir, "people"), target)
     return read_back(spark, target, schema=PEOPLE_SCHEMA)
 
 
@@ -67,7 +62,7 @@ def overwrite_export(spark: SparkSession, tables_dir: str, target: str | None =
     as one file; the target ends holding only the second export."""
     target = target or scratch_path(spark, "people-overwrite")
     people = load(spark, tables_dir, "people")
-    export_people(spark, people, target, parts=8)
+    write_csv(people, target, parts=8)
     write_csv(over_age(people), target, parts=1, shuffle=True)
     return read_back(spark, target, schema=PEOPLE_SCHEMA)
 
