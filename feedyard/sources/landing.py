@@ -390,3 +390,53 @@ def number_lines(df: DataFrame) -> DataFrame:
     """
     schema = StructType(df.schema.fields + [StructField("line_no", LongType(), False)])
     return df.mapInArrow(_number_batches, schema)
+
+
+# ---------------------------------------------------------------------------------
+# A persisted inventory: runs over a store that mostly holds objects already seen
+# only look at the new ones. Objects are matched by path, size and modification time,
+# so an object replaced by a later upload is looked at again.
+# ---------------------------------------------------------------------------------
+
+INVENTORY_SCHEMA = ("path string, header string, names array<string>, line_sep string, has_bom boolean, "
+                    "size bigint, line_safe boolean, problem string, modified timestamp")
+
+
+def incremental_scan(spark: SparkSession, source: str | list[str], inventory_table: str, *,
+                     skip_vanished: bool = False) -> LandingScan:
+    """A :class:`LandingScan` of ``source`` whose inventory pass covers only objects not
+    yet in ``inventory_table`` (a parquet table this function maintains). An object
+    counts as seen when its path, size and modification time all match, so a re-upload
+    under the same path is looked at again."""
+    session = spark if _exact_case(spark) else job_session(spark)
+    # A listing only: the binary file source reads no content unless asked for it.
+    reader = session.read.format("binaryFile")
+    if skip_vanished:
+        reader = reader.option("ignoreMissingFiles", "true")
+    listed = {_norm(r.path): r for r in reader.load(source).select("path", "length", "modificationTime").collect()}
+    known: dict[str, LandingObject] = {}
+    try:
+        saved = session.read.parquet(inventory_table)
+        key = F.regexp_replace("path", "^([A-Za-z0-9+.-]+):/+", "$1:")
+        wanted = session.createDataFrame([(k, r.length, r.modificationTime) for k, r in listed.items()],
+                                         "key string, size bigint, modified timestamp")
+        for r in saved.withColumn("key", key).join(wanted, ["key", "size", "modified"]).collect():
+            known[r.key] = LandingObject(r.path, r.header, tuple(r.names), r.line_sep, r.has_bom,
+                                         r.size, r.line_safe, r.problem)
+    except Exception as err:  # no table yet
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+    new_paths = [r.path for k, r in listed.items() if k not in known]
+    found = list(known.values())
+    if new_paths:
+        fresh = LandingScan(session, new_paths, skip_vanished=skip_vanished).objects()
+        found += fresh
+        rows = []
+        for o in fresh:
+            r = listed[_norm(o.path)]
+            rows.append((o.path, o.header, list(o.names), o.line_sep, o.has_bom, o.size, o.line_safe,
+                         o.problem, r.modificationTime))
+        session.createDataFrame(rows, INVENTORY_SCHEMA).write.mode("append").parquet(inventory_table)
+    scan = LandingScan(session, source, skip_vanished=skip_vanished, known=found)
+    scan.listed = sorted(r.path for r in listed.values())
+    return scan

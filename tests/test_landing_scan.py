@@ -190,3 +190,34 @@ def test_first_line_without_header_shape_is_bounded(spark, tmp_path):
         assert scan.all_records(field_counts=False).count() == 2
     finally:
         landing.HEADER_LIMIT = before
+
+
+def test_incremental_inventory_only_reads_new_objects(spark, tmp_path):
+    from feedyard.sources.landing import incremental_scan
+    d = str(tmp_path / "store")
+    table = str(tmp_path / "inventory")
+    write_object(d, "a.csv", "ID,DATA\n1,a\n")
+    write_object(d, "b.csv", "DATA,ID\nb,2\n", crlf=True)
+    first = incremental_scan(spark, os.path.join(d, "*.csv"), table)
+    assert sorted(tuple(r) for r in first.records(["ID", "DATA"]).select("ID", "DATA").collect()) == [
+        ("1", "a"), ("2", "b")]
+    write_object(d, "c.csv", "ID,DATA\n3,c\n")
+    second = incremental_scan(spark, os.path.join(d, "*.csv"), table)
+    assert sorted(tuple(r) for r in second.records(["ID", "DATA"]).select("ID", "DATA").collect()) == [
+        ("1", "a"), ("2", "b"), ("3", "c")]
+    assert spark.read.parquet(table).count() == 3
+    assert {o.line_sep for o in second.objects()} == {"\n", "\r\n"}
+
+
+def test_incremental_inventory_sees_replaced_objects(spark, tmp_path):
+    import time
+
+    from feedyard.sources.landing import incremental_scan
+    d = str(tmp_path / "store")
+    table = str(tmp_path / "inventory")
+    write_object(d, "a.csv", "ID,DATA\n1,a\n")
+    incremental_scan(spark, os.path.join(d, "*.csv"), table).objects()
+    time.sleep(1.1)
+    write_object(d, "a.csv", "DATA,ID\nz,9\n")
+    again = incremental_scan(spark, os.path.join(d, "*.csv"), table)
+    assert [tuple(r) for r in again.records(["ID", "DATA"]).select("ID", "DATA").collect()] == [("9", "z")]
