@@ -31,5 +31,5 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(small, "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
         if now == before:
-            return edges
+            return edges.union(edges.select("component", "component").distinct())
         before = now

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.batches import SpanHash, mix, parts, ranges, utf8
 from feedyard.llm.matching import similar_groups
-from feedyard.llm.storage import stored
+from feedyard.llm.storage import light, stored
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[32, *range(9, 14)]] = True
@@ -183,8 +183,8 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
     def exact(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "candidates")
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        wanted = nodes.join(facts, "node").select(F.col("least").alias("id")).distinct()
-        found = stored(texts.join(wanted, "id", "left_semi").mapInArrow(members_of, "node long, members array<long>").dropDuplicates(["node"]), "members")
+        wanted = stored(nodes.join(facts, "node").select(F.col("least").alias("id")).distinct(), "wanted")
+        found = stored(texts.join(light(wanted), "id", "left_semi").mapInArrow(members_of, "node long, members array<long>").dropDuplicates(["node"]), "members")
         side = lambda mark: found.select(F.col("node").alias(mark), F.col("members").alias(f"of_{mark}"))
         common = F.size(F.array_intersect("of_a", "of_b"))
         union = F.size("of_a") + F.size("of_b") - common

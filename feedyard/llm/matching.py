@@ -11,7 +11,7 @@ from feedyard.llm.components import components
 from feedyard.llm.storage import stored
 
 
-def similar_groups(signatures: DataFrame, facts: DataFrame, near: Callable, exact: Callable) -> DataFrame:
+def similar_groups(signatures: DataFrame, facts: DataFrame, near: Callable, exact: Callable, *, common: int | None = None) -> DataFrame:
     """Components of the nodes that share a signature and pass ``exact``: columns node, component.
 
     ``signatures`` has sig and node, ``facts`` one row per node. ``near(a, b)`` is a condition on
@@ -21,10 +21,17 @@ def similar_groups(signatures: DataFrame, facts: DataFrame, near: Callable, exac
     First each node is compared with the smallest node of every signature it has. That joins
     large groups of near copies at a cost in proportion to their size. Then only pairs that are
     still in different components are left, and all of them are compared, so no link is lost.
+
+    With ``common``, a node that has three signatures or more that at most so many nodes share
+    leaves out its other ones. ``facts`` then needs ``signatures``, how many a node has.
     """
-    hubs = signatures.groupBy("sig").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
+    hubs = signatures.groupBy("sig").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count("*").alias("times")).where("hub < last").drop("last")
     met = stored(signatures.join(hubs, "sig"), "signatures")
-    names = [name for name in facts.columns if name != "node"]
+    if common:
+        often = met.where(F.col("times") > common)
+        spare = often.groupBy("node").count().join(facts, "node").where(F.col("signatures") - F.col("count") >= 3).select("node")
+        met = met.where(F.col("times") <= common).union(often.join(spare, "node", "left_anti").select(met.columns))
+    names = [name for name in facts.columns if name not in ("node", "signatures")]
     side = lambda mark: facts.select(F.col("node").alias(mark), *[F.col(name).alias(f"{mark}_{name}") for name in names])
     by = lambda mark: lambda name: F.col(f"{mark}_{name}")
     star = met.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()

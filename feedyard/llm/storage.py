@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedyard.session import scratch_path
 
@@ -15,3 +16,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def light(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A stored table of a few numbers per row, marked for broadcast if it has at most
+    ``most_rows`` rows. A larger one is joined by a shuffle."""
+    return F.broadcast(df) if df.count() <= most_rows else df
