@@ -26,6 +26,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 BUFFER = 4_000_000  # members that a task counts at a time
 OFTEN = 3  # times a member must stand in a buffer to be reported as frequent
+PARITIES = [f"parity_{i}" for i in range(16)]  # columns of 64 bits
 COUNTED = np.uint64((1 << 64) // 256)  # members with a smaller hash are all counted, for the mean list length
 
 
@@ -68,13 +69,13 @@ def set_keys(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def parities(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """256 bits per set, each the parity of the members in one of 256 classes.
+    """1024 bits per set, each the parity of the members in one of 1024 classes.
 
     Two sets differ in at least as many members as bits (odd sketches, Mitzenmacher et al.).
     """
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    counts = np.bincount(owner * 256 + (members >> np.uint64(56)).astype(np.int64), minlength=256 * (len(bounds) - 1))
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(-1, 4)
+    counts = np.bincount(owner * 1024 + (members >> np.uint64(54)).astype(np.int64), minlength=1024 * (len(bounds) - 1))
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(-1, len(PARITIES))
 
 
 def prefix_signatures(members: np.ndarray, bounds: np.ndarray, percent: int, border: int,
@@ -125,7 +126,7 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
             for part in parts(batch, "text"):
                 yield part.column(0), *shingle_sets(*utf8(part.column("text")), words)
 
-    profile_names = ["id", "size", "key", "o1", "o2", "o3", "o4", "member", "times"]
+    profile_names = ["id", "size", "key", *PARITIES, "member", "times"]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document, and rows that count members."""
@@ -134,7 +135,7 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
         def counted() -> pa.RecordBatch:
             values, times = np.unique(np.concatenate(held), return_counts=True)
             known = (times >= OFTEN) | (values < COUNTED)
-            return pa.RecordBatch.from_arrays([*[pa.nulls(int(known.sum()), t) for t in (pa.from_numpy_dtype("int64"),) * 7],
+            return pa.RecordBatch.from_arrays([*[pa.nulls(int(known.sum()), pa.int64())] * (len(profile_names) - 2),
                                                pa.array(values[known].view(np.int64)), pa.array(times[known])], profile_names)
 
         for ids, members, bounds in sets(batches):
@@ -168,12 +169,12 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
             yield pa.RecordBatch.from_arrays([pa.array(made.view(np.int64)), pa.array(set_keys(members, bounds)[owner])], ["sig", "node"])
 
     known = profiles.where("times is null")
-    facts = known.where("size > 0").groupBy(F.col("key").alias("node")).agg(*[F.first(name).alias(name) for name in ("size", "o1", "o2", "o3", "o4")], F.min("id").alias("least"))
+    facts = known.where("size > 0").groupBy(F.col("key").alias("node")).agg(*[F.first(name).alias(name) for name in ("size", *PARITIES)], F.min("id").alias("least"))
     facts = stored(facts, "sets")
 
     def near(a, b):
         total = a("size") + b("size")
-        differ = sum((F.bit_count(a(name).bitwiseXOR(b(name))) for name in ("o1", "o2", "o3", "o4")), F.lit(0))
+        differ = sum((F.bit_count(a(name).bitwiseXOR(b(name))) for name in PARITIES), F.lit(0))
         return (100 * a("size") >= percent * b("size")) & (100 * b("size") >= percent * a("size")) & (differ * (100 + percent) <= total * (100 - percent))
 
     def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

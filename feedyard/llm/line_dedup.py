@@ -65,7 +65,11 @@ def repeated_lines(documents: DataFrame, *, percent: int = 80, id_column: str =
         return (pairs.join(side("a"), "a").join(side("b"), "b")
                 .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
-    groups = similar_groups(facts.select(F.explode("signature").alias("sig"), "node"), facts.select("node", F.size("signature").alias("signatures")), lambda a, b: F.lit(True), exact, common=200)
+    def near(a, b):
+        # Similar lines share most of the sketch; one value in common is mostly a common phrase.
+        return F.size(F.array_intersect(a("bands"), b("bands"))) >= F.least(F.lit(2), F.size(a("bands")), F.size(b("bands")))
+
+    groups = similar_groups(facts.select(F.explode("signature").alias("sig"), "node"), facts.select("node", F.size("signature").alias("signatures"), F.col("signature").alias("bands")), near, exact, common=200)
     groups = facts.join(groups, "node", "left").select("node", "first", "copies", "component")
     kept = groups.where("component is not null").groupBy("component").agg(F.min("first").alias("kept"))
     kept = (groups.where("component is not null").join(kept, "component").select("node", "kept")

@@ -37,11 +37,10 @@ def similar_groups(signatures: DataFrame, facts: DataFrame, near: Callable, exac
     star = met.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(exact(star.join(side("a"), "a").join(side("b"), "b").where(near(by("a"), by("b"))).select("a", "b")), "pairs")
     groups = components(links)
-    rest = met.where("node != hub").join(groups, "node", "left").join(facts, "node").select(
-        "sig", "node", F.coalesce("component", "node").alias("group"), *names)
+    rest = met.where("node != hub").join(groups, "node", "left").select("sig", "node", F.coalesce("component", "node").alias("group"))
     # Signatures whose nodes are in one component by now need no more work.
     open_ = rest.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("sig")
-    rest = stored(rest.join(open_, "sig"), "rest")
+    rest = stored(rest.join(open_, "sig").join(facts, "node").select("sig", "node", "group", *names), "rest")
     a, b = (rest.select("sig", *[F.col(name).alias(f"{mark}_{name}") for name in ("node", "group", *names)]) for mark in "ab")
     pairs = (a.join(b, "sig").where((F.col("a_node") < F.col("b_node")) & (F.col("a_group") != F.col("b_group")) & near(by("a"), by("b")))
              .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
