@@ -11,22 +11,24 @@ from feedyard.llm.components import components
 from feedyard.llm.storage import stored
 
 
-def similar_groups(signatures: DataFrame, facts: DataFrame, near: Callable, exact: Callable, *, common: int | None = None) -> DataFrame:
+def similar_groups(signatures: DataFrame, facts: DataFrame, near: Callable, exact: Callable, *,
+                   common: int | None = None, rounds: int = 4) -> DataFrame:
     """Components of the nodes that share a signature and pass ``exact``: columns node, component.
 
     ``signatures`` has sig and node, ``facts`` one row per node. ``near(a, b)`` is a condition on
     the facts of two nodes, given as functions from a column name to a column; it must hold for
     every similar pair. ``exact(pairs)`` keeps the similar pairs of (a, b).
 
-    First each node is compared with the smallest node of every signature it has. That joins
-    large groups of near copies at a cost in proportion to their size. Then only pairs that are
-    still in different components are left, and all of them are compared, so no link is lost.
+    First each node is compared with one node of every signature it has, ``rounds`` times with
+    another one. That joins large groups of near copies at a cost in proportion to their size.
+    Then only pairs that are still in different components are left, and all of them are compared,
+    so no link is lost. No pair is compared twice.
 
     With ``common``, a node that has three signatures or more that at most so many nodes share
     leaves out its other ones. ``facts`` then needs ``signatures``, how many a node has.
     """
-    hubs = signatures.groupBy("sig").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count("*").alias("times")).where("hub < last").drop("last")
-    met = stored(signatures.join(hubs, "sig"), "signatures")
+    shared = signatures.groupBy("sig").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("times")).where("low < high")
+    met = stored(signatures.join(shared.select("sig", "times"), "sig"), "signatures")
     if common:
         often = met.where(F.col("times") > common)
         spare = often.groupBy("node").count().join(facts, "node").where(F.col("signatures") - F.col("count") >= 3).select("node")
@@ -34,15 +36,22 @@ def similar_groups(signatures: DataFrame, facts: DataFrame, near: Callable, exac
     names = [name for name in facts.columns if name not in ("node", "signatures")]
     side = lambda mark: facts.select(F.col("node").alias(mark), *[F.col(name).alias(f"{mark}_{name}") for name in names])
     by = lambda mark: lambda name: F.col(f"{mark}_{name}")
-    star = met.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(exact(star.join(side("a"), "a").join(side("b"), "b").where(near(by("a"), by("b"))).select("a", "b")), "pairs")
-    groups = components(links)
-    rest = met.where("node != hub").join(groups, "node", "left").select("sig", "node", F.coalesce("component", "node").alias("group"))
-    # Signatures whose nodes are in one component by now need no more work.
-    open_ = rest.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("sig")
-    rest = stored(rest.join(open_, "sig").join(facts, "node").select("sig", "node", "group", *names), "rest")
+    links = groups = compared = None
+    left = met.select("sig", "node", F.col("node").alias("group"), "times")
+    for number in range(rounds):
+        hubs = left.groupBy("sig").agg(F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(number))).alias("hub"))
+        star = left.join(hubs, "sig").where(F.col("group") != F.col("hub.group")).select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+        star = stored(star if compared is None else star.join(compared, ["a", "b"], "left_anti"), "compared")
+        found = stored(exact(star.join(side("a"), "a").join(side("b"), "b").where(near(by("a"), by("b"))).select("a", "b")), "pairs")
+        links, compared = (found, star) if links is None else (links.union(found), compared.union(star))
+        groups = components(links)
+        # A signature is done when its nodes are in one component, or were a single pair.
+        left = met.where("times > 2").join(groups, "node", "left").select("sig", "node", F.coalesce("component", "node").alias("group"), "times")
+        open_ = left.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("sig")
+        left = stored(left.join(open_, "sig"), "left")
+    rest = left.join(facts, "node").select("sig", "node", "group", *names)
     a, b = (rest.select("sig", *[F.col(name).alias(f"{mark}_{name}") for name in ("node", "group", *names)]) for mark in "ab")
     pairs = (a.join(b, "sig").where((F.col("a_node") < F.col("b_node")) & (F.col("a_group") != F.col("b_group")) & near(by("a"), by("b")))
              .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
-    more = stored(exact(pairs), "pairs")
+    more = stored(exact(pairs.join(compared, ["a", "b"], "left_anti")), "pairs")
     return groups if more.isEmpty() else components(links.union(more))
