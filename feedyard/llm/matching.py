@@ -49,6 +49,8 @@ def similar_groups(signatures: DataFrame, facts: DataFrame, near: Callable, exac
         left = met.where("times > 2").join(groups, "node", "left").select("sig", "node", F.coalesce("component", "node").alias("group"), "times")
         open_ = left.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("sig")
         left = stored(left.join(open_, "sig"), "left")
+        if left.isEmpty():
+            return groups
     rest = left.join(facts, "node").select("sig", "node", "group", *names)
     a, b = (rest.select("sig", *[F.col(name).alias(f"{mark}_{name}") for name in ("node", "group", *names)]) for mark in "ab")
     pairs = (a.join(b, "sig").where((F.col("a_node") < F.col("b_node")) & (F.col("a_group") != F.col("b_group")) & near(by("a"), by("b")))
