@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,13 +10,19 @@ from pyspark.sql import functions as F
 _GLOB_CHARS = re.compile(r"[*?\[]")
 
 
+def _split(uri: str) -> tuple[str, str]:
+    """Host and path. A glob's ``?`` belongs to the path."""
+    scheme, found, rest = uri.partition("://")
+    if not found:
+        return "", uri.removeprefix("file:")
+    host, slash, path = rest.partition("/")
+    return host, slash + path
+
+
 def location(uri: str) -> str:
     """Bucket (host up to its first dot) plus path, without scheme or trailing slash."""
-    parts = urlsplit(uri)
-    if parts.scheme and parts.netloc:
-        bucket = parts.netloc.split(".", 1)[0]
-        return (bucket + parts.path).rstrip("/")
-    return uri.rstrip("/")
+    host, path = _split(uri)
+    return (host.split(".", 1)[0] + path).rstrip("/")
 
 
 def glob_folder(loc: str) -> str:
@@ -44,10 +49,10 @@ def resolve_uri(uri: str, roots: dict[str, str] | None) -> str:
     """
     if not roots:
         return uri
-    parts = urlsplit(uri)
-    bucket = parts.netloc.split(".", 1)[0]
+    host, path = _split(uri)
+    bucket = host.split(".", 1)[0]
     if bucket in roots:
-        return roots[bucket].rstrip("/") + parts.path
+        return roots[bucket].rstrip("/") + path
     return uri
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # An integer as typed by a person: optional spaces, an optional minus sign, ASCII
 # digits, optional spaces. Other digits (full-width and the like) are not accepted.
-_INTEGER_TEXT = r"^ *(-?[0-9]+) *$"
+_INTEGER_TEXT = r"^ *(-?[0-9]+) *\z"
 
 
 def blank_to_null(col: Column | str) -> Column:
@@ -37,10 +37,13 @@ def shorten(col: Column | str, width: int = 20) -> Column:
 def numeric_text(col: Column | str) -> Column:
     """The digits of a text that is, after trimming spaces, only ASCII digits; else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^ *[0-9]+ *$"), F.regexp_extract(c, r"^ *([0-9]+) *$", 1))
+    return F.when(c.rlike(r"^ *[0-9]+ *\z"), F.regexp_extract(c, r"^ *([0-9]+) *\z", 1))
 
 
 def field_count(raw: Column) -> Column:
-    """Number of fields in a raw CSV record: commas outside quoted sections, plus one."""
-    outside = F.regexp_replace(raw, r'"(?:[^"]|"")*"', "")
+    """Number of fields in a raw CSV record: commas outside quoted sections, plus one.
+
+    A doubled quote ends one section and starts the next, so it needs no case of its own.
+    """
+    outside = F.regexp_replace(raw, r'"[^"]*"', "")
     return F.size(F.split(outside, ",", -1))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedyard.operators.zone import local_time_text
+from feedyard.operators.zone import local_time_text, utc_time
 from feedyard.plans.tables import join_small, load
 
 # Header layouts each feed is expected to deliver, character for character.
@@ -107,8 +107,7 @@ def latest_uploads(feed_files: DataFrame) -> DataFrame:
 
 def utc_date(spark: SparkSession, ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session zone."""
-    session_zone = spark.conf.get("spark.sql.session.timeZone")
-    return F.to_date(F.convert_timezone(F.lit(session_zone), F.lit("UTC"), ts.cast("timestamp_ntz")))
+    return F.to_date(utc_time(ts))
 
 
 # -- upload log -----------------------------------------------------------------------

@@ -34,12 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory).
-    Only when neither is set, as in a local test run, a fresh local folder is taken
-    and registered as the checkpoint directory.
+    Only when neither is set and Spark runs on one machine, a fresh local folder is taken
+    and registered as the checkpoint directory. On a cluster that is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="feedyard-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s (single machine only)", root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -66,6 +68,12 @@ class Secret(str):
     def __repr__(self) -> str:
         return "Secret('***')"
 
+    def __str__(self) -> str:
+        return "***"
+
+    def __format__(self, spec: str) -> str:
+        return "***"
+
 
 def _pick(value: str | None, env: str, *, secret: bool = False) -> str | None:
     v = value if value is not None else os.environ.get(env)

@@ -31,12 +31,15 @@ from feedyard.sources.landing import LandingScan
 
 log = logging.getLogger(__name__)
 
+# Objects may arrive with any modification time, and a path once read must stay known. Spark's
+# default of seven days would skip the older ones and read forgotten paths again.
+MAX_FILE_AGE = "36500d"
 ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def arrivals(spark: SparkSession, source: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the paths of new objects matching ``source`` (a folder or glob)."""
-    reader = spark.readStream.format("binaryFile").schema(ARRIVAL_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(ARRIVAL_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(source).select("path")
@@ -138,13 +141,13 @@ def stream_record_counts(spark: SparkSession, run: StreamRun, processing_time: s
     """
     spark = job_session(spark)
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    lines = (spark.readStream.schema("_c0 string")
+    lines = (spark.readStream.schema("_c0 string").option("maxFileAge", MAX_FILE_AGE)
              .option("header", "false").option("multiLine", "true").option("escape", '"')
              .option("maxFilesPerTrigger", str(run.max_files_per_trigger or 10_000))
              .csv(run.source)
              .select(F.col("_metadata.file_path").alias("path"), F.lit(1).alias("lines"),
                      F.lit(0).alias("objects"), F.lit(0).alias("nonempty")))
-    reader = spark.readStream.format("binaryFile").schema(ARRIVAL_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(ARRIVAL_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if run.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(run.max_files_per_trigger))
     objects = (reader.load(run.source)
