@@ -12,7 +12,7 @@ from feedyard.llm.storage import stored
 
 
 def similar_groups(signatures: DataFrame, facts: DataFrame, near: Callable, exact: Callable, *,
-                   common: int | None = None, rounds: int = 4) -> DataFrame:
+                   common: int | None = None, rounds: int = 2) -> DataFrame:
     """Components of the nodes that share a signature and pass ``exact``: columns node, component.
 
     ``signatures`` has sig and node, ``facts`` one row per node. ``near(a, b)`` is a condition on
