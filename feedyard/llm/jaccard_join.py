@@ -104,6 +104,19 @@ def prefix_signatures(members: np.ndarray, bounds: np.ndarray, percent: int, bor
     return np.concatenate(made), np.concatenate(owners)
 
 
+def pair_border(lengths: np.ndarray, lists: np.ndarray, percent: int) -> int:
+    """The largest set for which listing pairs costs less than reading lists.
+
+    There are ``lists[i]`` inverted lists of length ``lengths[i]``, shortest first. With s spare
+    members a set lists (s + 1)(s + 2) / 2 pairs, or lists s + 1 members and reads their lists,
+    which are those of its rarest members. So pairs win up to s = 2 * mean length.
+    """
+    places = lengths * lists
+    rare = np.clip(places.sum() * (100 - percent) / 100 - (np.cumsum(places) - places), 0, places)
+    mean = (lengths * rare).sum() / rare.sum() if rare.sum() else 1.0
+    return int((int(2 * min(mean, 10.0)) + 1) * 100 - 1) // max(1, 100 - percent)
+
+
 def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
 
@@ -155,18 +168,25 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
         raise TypeError("ids must be of type bigint")
     profiles = stored(texts.mapInArrow(profile, ", ".join(f"{name} long" for name in profile_names)), "profiles")
     counts = profiles.where("times is not null").groupBy("member").agg(F.sum("times").alias("times"))
-    lists = counts.where(F.shiftrightunsigned("member", 56) == 0).agg(F.sum(F.col("times").cast("double") ** 2) / F.sum("times")).first()[0] or 1.0
+    lengths = counts.where(F.shiftrightunsigned("member", 56) == 0).groupBy("times").count().orderBy("times").toPandas().astype("float64")
     often = counts.where(F.col("times") >= OFTEN).orderBy(F.desc("times"), "member").limit(most_frequent).toPandas()
     frequent = often.member.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
     frequent, frequency = frequent[order], often.times.to_numpy(np.int64)[order]
-    # With s spare members a set lists (s + 1)(s + 2) / 2 pairs, or reads s + 1 lists.
-    border = max(1, int((2 * min(lists, 10.0) - 1) * 100 / (100 - percent)))
+    border = pair_border(lengths["times"].to_numpy(), lengths["count"].to_numpy(), percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Signatures of the sets; a task leaves out copies of sets that it has signed."""
+        seen = set()
         for _, members, bounds in sets(batches):
+            keys = set_keys(members, bounds)
+            new = np.array([not (k in seen or seen.add(k)) for k in keys.tolist()], bool)
+            size = np.diff(bounds)
+            members, bounds = members[np.repeat(new, size)], np.append(0, np.cumsum(size[new]))
             made, owner = prefix_signatures(members, bounds, percent, border, frequent, frequency)
-            yield pa.RecordBatch.from_arrays([pa.array(made.view(np.int64)), pa.array(set_keys(members, bounds)[owner])], ["sig", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(made.view(np.int64)), pa.array(keys[new][owner])], ["sig", "node"])
+            if len(seen) > BUFFER:
+                seen = set()
 
     known = profiles.where("times is null")
     facts = known.where("size > 0").groupBy(F.col("key").alias("node")).agg(*[F.first(name).alias(name) for name in ("size", *PARITIES)], F.min("id").alias("least"))
@@ -191,7 +211,9 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
         union = F.size("of_a") + F.size("of_b") - common
         return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * union).select("a", "b")
 
-    groups = similar_groups(texts.mapInArrow(sign, "sig long, node long"), facts, near, exact)
+    # Dealt out once by signature, for the count of each signature's sets as well as the join with it.
+    signatures = texts.mapInArrow(sign, "sig long, node long").repartition("sig").withColumn("copies", F.lit(1))
+    groups = similar_groups(signatures, facts, near, exact)
     named = facts.join(groups, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = named.join(least, "component").select(F.col("node").alias("key"), "component_id")

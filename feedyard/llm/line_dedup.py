@@ -1,9 +1,9 @@
 """Remove lines that nearly repeat a line of another place in the corpus.
 
-A line's signature is the bottom of its character shingles by hash (a MinHash sketch), and each
-value of it is a band: lines that share one are compared by the exact Jaccard similarity of
-their shingles. Similar lines form groups, and one line of each group stays. All work is
-DataFrame expressions, joins and aggregates.
+A line's sketch is the bottom of its character shingles by hash (a MinHash sketch), and each two
+neighbouring values of it are a band: lines that share one are compared by the exact Jaccard
+similarity of their shingles. Similar lines form groups, and one line of each group stays. All
+work is DataFrame expressions, joins and aggregates.
 """
 
 from __future__ import annotations
@@ -14,27 +14,33 @@ from pyspark.sql import functions as F
 from feedyard.llm.matching import similar_groups
 from feedyard.llm.storage import light, stored
 
-WIDTH = 12  # characters of a shingle in signatures; shorter lines only match exactly
-BANDS = 6
+WIDTH = 12  # characters of a shingle that starts a word in sketches
+SHORT = 10  # characters of other shingles in sketches; shorter lines only match exactly
+SKETCH = 9  # hashes in a sketch
+FEW = 4  # hashes in a sketch that are bands by themselves too
 COMPARED = 5  # characters of a shingle in the exact comparison
 
 
-def _bottom(shingles: Column) -> Column:
-    return F.slice(F.sort_array(F.transform(shingles, lambda s: F.xxhash64(s))), 1, BANDS)
+def _bands(shingles: Column) -> Column:
+    bottom = F.slice(F.array_sort(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))), 1, SKETCH)
+    # One array at a time, so that the sketch isn't computed for each use of it.
+    return F.flatten(F.transform(F.array(bottom), lambda low: F.concat(
+        F.zip_with(F.slice(low, 1, F.greatest(F.size(low) - 1, F.lit(0))), F.slice(low, 2, SKETCH), lambda a, b: F.xxhash64(a, b)),
+        F.when(F.size(low) <= FEW, low).otherwise(F.array().cast("array<bigint>")))))
 
 
 def signature(line: Column) -> Column:
-    """The smallest shingle hashes of a line.
+    """The bands of a line.
 
     Shingles start after spaces, which needs few of them for a long line. Lines with few spaces
     use those at every character; around the border lines have both kinds, so that similar lines
     on either side meet.
     """
     after_spaces = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(f"(?s) (?=(.{{{WIDTH}}}))"), F.lit(1))
-    everywhere = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{WIDTH}}}))"), F.lit(1))
+    everywhere = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHORT}}}))"), F.lit(1))
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     none = F.array().cast("array<bigint>")
-    return F.array_distinct(F.concat(F.when(spaces >= 8, _bottom(after_spaces)).otherwise(none), F.when(spaces < 16, _bottom(everywhere)).otherwise(none)))
+    return F.array_distinct(F.concat(F.when(spaces >= 12, _bands(after_spaces)).otherwise(none), F.when(spaces < 16, _bands(everywhere)).otherwise(none)))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -49,8 +55,8 @@ def repeated_lines(documents: DataFrame, *, percent: int = 80, id_column: str =
     similar lines, the one in the document with the smallest id stays, there the first.
     """
     texts = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
-    places = stored(_lines(texts).select("id", "number", F.xxhash64("line").alias("node"), signature(F.col("line")).alias("signature")), "lines")
-    facts = places.groupBy("node").agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
+    places = stored(_lines(texts).select("id", "number", F.xxhash64("line").alias("node"), signature(F.col("line")).alias("signature"), F.length("line").alias("length")), "lines")
+    facts = places.groupBy("node").agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("copies"), F.first("signature").alias("signature"), F.first("length").alias("length"))
     facts = stored(facts, "distinct_lines")
 
     def exact(pairs: DataFrame) -> DataFrame:
@@ -58,18 +64,22 @@ def repeated_lines(documents: DataFrame, *, percent: int = 80, id_column: str =
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         wanted = stored(nodes.join(facts, "node").select("node", F.col("first.id").alias("id"), F.col("first.number").alias("number")), "wanted")
         lines = _lines(texts.join(light(wanted.select("id").distinct()), "id", "left_semi")).join(light(wanted), ["id", "number"])
-        shingles = F.array_distinct(F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{COMPARED}}}))"), F.lit(1)))
-        found = stored(lines.where(F.xxhash64("line") == F.col("node")).dropDuplicates(["node"]).select("node", F.transform(shingles, lambda s: F.xxhash64(s)).alias("shingles")), "shingles")
-        side = lambda mark: found.select(F.col("node").alias(mark), F.col("shingles").alias(f"of_{mark}"))
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        return (pairs.join(side("a"), "a").join(side("b"), "b")
-                .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+        found = stored(lines.where(F.xxhash64("line") == F.col("node")).dropDuplicates(["node"]).select("node", "line"), "texts")
+        shingles = lambda line: F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{COMPARED}}}))"), F.lit(1)), lambda s: F.xxhash64(s)))
+        sets = (pairs.join(found.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a")
+                .join(found.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b")
+                .select("a", "b", F.array(F.struct(shingles("line_a").alias("a"), shingles("line_b").alias("b"))).alias("sets")))
+        common = lambda both: F.size(F.array_intersect(both["a"], both["b"]))
+        return sets.where(F.exists("sets", lambda both: (100 + percent) * common(both) >= percent * (F.size(both["a"]) + F.size(both["b"])))).select("a", "b")
 
     def near(a, b):
-        # Similar lines share most of the sketch; one value in common is mostly a common phrase.
-        return F.size(F.array_intersect(a("bands"), b("bands"))) >= F.least(F.lit(2), F.size(a("bands")), F.size(b("bands")))
+        # Similar lines share most bands and are about as long, unless they repeat themselves; one band is mostly a common phrase.
+        shared, fewest = F.size(F.array_intersect(a("signature"), b("signature"))), F.least(F.size(a("signature")), F.size(b("signature")))
+        as_long = 100 * F.least(a("length"), b("length")) >= (percent - 5) * F.greatest(a("length"), b("length"))
+        return (as_long & (shared >= F.least(F.lit(2), fewest))) | (shared == fewest)
 
-    groups = similar_groups(facts.select(F.explode("signature").alias("sig"), "node"), facts.select("node", F.size("signature").alias("signatures"), F.col("signature").alias("bands")), near, exact, common=200)
+    signatures = facts.select(F.explode("signature").alias("sig"), "node", "copies").repartition("sig")
+    groups = similar_groups(signatures, facts.select("node", "signature", "length"), near, exact)
     groups = facts.join(groups, "node", "left").select("node", "first", "copies", "component")
     kept = groups.where("component is not null").groupBy("component").agg(F.min("first").alias("kept"))
     kept = (groups.where("component is not null").join(kept, "component").select("node", "kept")
