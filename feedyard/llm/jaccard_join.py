@@ -10,10 +10,11 @@ reading lists. (After Deng, Tao and Li, Overlap Set Similarity Joins with Theore
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.batches import SpanHash, mix, parts, ranges, utf8
@@ -27,6 +28,7 @@ _LOWER[65:91] += 32
 BUFFER = 4_000_000  # members that a task counts at a time
 OFTEN = 3  # times a member must stand in a buffer to be reported as frequent
 PARITIES = [f"parity_{i}" for i in range(16)]  # columns of 64 bits
+SKETCHED = 1024  # members of a set that its parities hold; larger sets are sampled by hash
 COUNTED = np.uint64((1 << 64) // 256)  # members with a smaller hash are all counted, for the mean list length
 
 
@@ -68,13 +70,25 @@ def set_keys(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def sampling(size: np.ndarray) -> np.ndarray:
+    """How often a set of ``size`` members is cut to a quarter for its parities."""
+    return np.ceil(np.log2(np.maximum(size, SKETCHED) / SKETCHED) / 2).astype(np.int64)
+
+
 def parities(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """1024 bits per set, each the parity of the members in one of 1024 classes.
 
-    Two sets differ in at least as many members as bits (odd sketches, Mitzenmacher et al.).
+    Two sets differ in at least as many members as bits (odd sketches, Mitzenmacher et al.). All
+    bits of a large set would be even chances, so only a share of its members counts: those whose
+    hash ends in two zero bits for each time of ``sampling``. The next two bits and the first eight
+    make the class, so the first quarter of the bits tells of the members that one more time leaves.
     """
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    counts = np.bincount(owner * 1024 + (members >> np.uint64(54)).astype(np.int64), minlength=1024 * (len(bounds) - 1))
+    skipped = (2 * sampling(np.diff(bounds))).astype(np.uint64)[owner]
+    counted = members & ((np.uint64(1) << skipped) - np.uint64(1)) == 0
+    owner, members, skipped = owner[counted], members[counted], skipped[counted]
+    classes = ((members >> skipped) & np.uint64(3)) << np.uint64(8) | members >> np.uint64(56)
+    counts = np.bincount(owner * 1024 + classes.astype(np.int64), minlength=1024 * (len(bounds) - 1))
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(-1, len(PARITIES))
 
 
@@ -129,7 +143,9 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
     hundredths of their union in common; component_id is the smallest id that links reach. A
     text that is null or has no words links with nothing. Equal sets are compared once. Rows that
     repeat an id are joined by it, and other columns are left out. The ``most_frequent`` members
-    are sent to all tasks; they only decide what is compared first, never what is found.
+    are sent to all tasks; they only decide what is compared first, never what is found. Sets of
+    more than ``SKETCHED`` members are compared in full if a sample of them differs by no more than
+    seven standard deviations over what it may, which passes over a link once in many millions.
     """
     texts = _texts(documents, id_column, text_column)
     id_type = texts.schema["id"].dataType.simpleString()
@@ -139,7 +155,7 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
             for part in parts(batch, "text"):
                 yield part.column(0), *shingle_sets(*utf8(part.column("text")), words)
 
-    profile_names = ["id", "size", "key", *PARITIES, "member", "times"]
+    profile_names = ["id", "size", "key", "sampled", *PARITIES, "member", "times"]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document, and rows that count members."""
@@ -154,7 +170,7 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
         for ids, members, bounds in sets(batches):
             keys, bits = set_keys(members, bounds), parities(members, bounds)
             n = len(keys)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(bounds)), pa.array(keys), *map(pa.array, bits.T.copy()),
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(bounds)), pa.array(keys), pa.array(sampling(np.diff(bounds))), *map(pa.array, bits.T.copy()),
                                               pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], profile_names)
             new = np.array([not (k in seen or seen.add(k)) for k in keys.tolist()], bool)
             held.append(members[np.repeat(new, np.diff(bounds))])
@@ -184,18 +200,23 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
             size = np.diff(bounds)
             members, bounds = members[np.repeat(new, size)], np.append(0, np.cumsum(size[new]))
             made, owner = prefix_signatures(members, bounds, percent, border, frequent, frequency)
-            yield pa.RecordBatch.from_arrays([pa.array(made.view(np.int64)), pa.array(keys[new][owner])], ["sig", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(made.view(np.int64)), pa.array(keys[new][owner]), pa.array(size[new][owner])], ["sig", "node", "size"])
             if len(seen) > BUFFER:
                 seen = set()
 
     known = profiles.where("times is null")
-    facts = known.where("size > 0").groupBy(F.col("key").alias("node")).agg(*[F.first(name).alias(name) for name in ("size", *PARITIES)], F.min("id").alias("least"))
+    facts = known.where("size > 0").groupBy(F.col("key").alias("node")).agg(*[F.first(name).alias(name) for name in ("size", "sampled", *PARITIES)], F.min("id").alias("least"))
     facts = stored(facts, "sets")
 
     def near(a, b):
-        total = a("size") + b("size")
-        differ = sum((F.bit_count(a(name).bitwiseXOR(b(name))) for name in PARITIES), F.lit(0))
-        return (100 * a("size") >= percent * b("size")) & (100 * b("size") >= percent * a("size")) & (differ * (100 + percent) <= total * (100 - percent))
+        most = (a("size") + b("size")) * (100 - percent) / (100 + percent)  # members that similar sets may differ in
+        mean = most / F.pow(F.lit(4.0), F.greatest(a("sampled"), b("sampled")))
+        bits = lambda words: sum((F.bit_count(reduce(Column.bitwiseXOR, word)) for word in words), F.lit(0))
+        # If b is sampled once more than a, its four quarters together hold what the first one of a does.
+        other = lambda a, b: bits([a(PARITIES[i]), *[b(name) for name in PARITIES[i::4]]] for i in range(4))
+        differ = (F.when(a("sampled") == b("sampled"), bits([a(name), b(name)] for name in PARITIES))
+                  .when(b("sampled") - a("sampled") == 1, other(a, b)).when(a("sampled") - b("sampled") == 1, other(b, a)).otherwise(0))
+        return differ <= F.when(mean == most, most).otherwise(mean + 7 * F.sqrt(mean) + 10)
 
     def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, members, bounds in sets(batches):
@@ -212,8 +233,8 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
         return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * union).select("a", "b")
 
     # Dealt out once by signature, for the count of each signature's sets as well as the join with it.
-    signatures = texts.mapInArrow(sign, "sig long, node long").repartition("sig").withColumn("copies", F.lit(1))
-    groups = similar_groups(signatures, facts, near, exact)
+    signatures = texts.mapInArrow(sign, "sig long, node long, size long").repartition("sig").withColumn("copies", F.lit(1))
+    groups = similar_groups(signatures, facts, near, exact, percent=percent)
     named = facts.join(groups, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = named.join(least, "component").select(F.col("node").alias("key"), "component_id")

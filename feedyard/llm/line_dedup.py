@@ -78,7 +78,7 @@ def repeated_lines(documents: DataFrame, *, percent: int = 80, id_column: str =
         as_long = 100 * F.least(a("length"), b("length")) >= (percent - 5) * F.greatest(a("length"), b("length"))
         return (as_long & (shared >= F.least(F.lit(2), fewest))) | (shared == fewest)
 
-    signatures = facts.select(F.explode("signature").alias("sig"), "node", "copies").repartition("sig")
+    signatures = facts.select(F.explode("signature").alias("sig"), "node", "copies", F.col("length").alias("size")).repartition("sig")
     groups = similar_groups(signatures, facts.select("node", "signature", "length"), near, exact)
     groups = facts.join(groups, "node", "left").select("node", "first", "copies", "component")
     kept = groups.where("component is not null").groupBy("component").agg(F.min("first").alias("kept"))

@@ -11,13 +11,14 @@ from feedyard.llm.components import components
 from feedyard.llm.storage import stored
 
 
-def similar_groups(signatures: DataFrame, facts: DataFrame, near: Callable, exact: Callable, *, rounds: int = 2) -> DataFrame:
+def similar_groups(signatures: DataFrame, facts: DataFrame, near: Callable, exact: Callable, *, percent: int = 0, rounds: int = 2) -> DataFrame:
     """Components of the nodes that share a signature and pass ``exact``: columns node, component.
 
-    ``signatures`` has sig, node and copies, how often the node occurs; rows that repeat a node are
-    summed. ``facts`` has one row per node. ``near(a, b)`` is a condition on the facts of two nodes,
-    given as functions from a column name to a column; pairs that fail it are taken as different.
-    ``exact(pairs)`` keeps the similar pairs of (a, b).
+    ``signatures`` has sig, node, copies (how often the node occurs; rows that repeat a node are
+    summed) and size; nodes are only compared if the smaller one has ``percent`` hundredths of the
+    larger one's size. ``facts`` has one row per node. ``near(a, b)`` is a condition on the facts of
+    two nodes, given as functions from a column name to a column; pairs that fail it are taken as
+    different. ``exact(pairs)`` keeps the similar pairs of (a, b).
 
     First each node is compared with one node of every signature it has, ``rounds`` times with
     another one. That joins large groups of near copies at a cost in proportion to their size. The
@@ -26,30 +27,32 @@ def similar_groups(signatures: DataFrame, facts: DataFrame, near: Callable, exac
     so no link between components is lost. No pair is compared twice.
     """
     shared = signatures.groupBy("sig").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("sig")
-    met = stored(signatures.join(shared, "sig").groupBy("sig", "node").agg(F.sum("copies").alias("copies")), "signatures")
+    met = stored(signatures.join(shared, "sig").groupBy("sig", "node").agg(F.sum("copies").alias("copies"), F.first("size").alias("size")), "signatures")
     facts = stored(facts.join(met.select("node").distinct(), "node"), "facts")
     names = [name for name in facts.columns if name != "node"]
     side = lambda mark: facts.select(F.col("node").alias(mark), *[F.col(name).alias(f"{mark}_{name}") for name in names])
     by = lambda mark: lambda name: F.col(f"{mark}_{name}")
+    as_large = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    alike = lambda pairs: pairs.join(side("a"), "a").join(side("b"), "b").where(near(by("a"), by("b"))).select("a", "b")
     links = groups = compared = None
-    left = met.select("sig", "node", F.col("node").alias("group"), "copies")
+    left = met.select("sig", "node", F.col("node").alias("group"), "copies", "size")
     for number in range(rounds):
         order = F.struct(F.lit(0) if number else F.col("copies"), F.xxhash64("node", F.lit(number)))
-        hubs = left.groupBy("sig").agg(F.max_by(F.struct("node", "group"), order).alias("hub"))
-        star = left.join(hubs, "sig").where(F.col("group") != F.col("hub.group")).select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+        hubs = left.groupBy("sig").agg(F.max_by(F.struct("node", "group", "size"), order).alias("hub"))
+        star = left.join(hubs, "sig").where((F.col("group") != F.col("hub.group")) & as_large("size", "hub.size"))
+        star = star.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
         star = stored(star if compared is None else star.join(compared, ["a", "b"], "left_anti"), "compared")
-        found = stored(exact(star.join(side("a"), "a").join(side("b"), "b").where(near(by("a"), by("b"))).select("a", "b")), "pairs")
+        found = stored(exact(alike(star)), "pairs")
         links, compared = (found, star) if links is None else (links.union(found), compared.union(star))
         groups = components(links)
         # A signature is done when its nodes are in one component, or were a single pair.
-        left = met.join(groups, "node", "left").select("sig", "node", F.coalesce("component", "node").alias("group"), "copies")
+        left = met.join(groups, "node", "left").select("sig", "node", F.coalesce("component", "node").alias("group"), "copies", "size")
         open_ = left.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("nodes")).where("low < high and nodes > 2").select("sig")
         left = stored(left.join(open_, "sig"), "left")
         if left.isEmpty():
             return groups
-    rest = left.join(facts, "node")
-    a, b = (rest.select("sig", *[F.col(name).alias(f"{mark}_{name}") for name in ("node", "group", *names)]) for mark in "ab")
-    pairs = (a.join(b, "sig").where((F.col("a_node") < F.col("b_node")) & (F.col("a_group") != F.col("b_group")) & near(by("a"), by("b")))
+    a, b = (left.select("sig", *[F.col(name).alias(f"{mark}_{name}") for name in ("node", "group", "size")]) for mark in "ab")
+    pairs = (a.join(b, "sig").where((F.col("a_node") < F.col("b_node")) & (F.col("a_group") != F.col("b_group")) & as_large("a_size", "b_size"))
              .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
-    more = stored(exact(pairs.join(compared, ["a", "b"], "left_anti")), "pairs")
+    more = stored(exact(alike(pairs.join(compared, ["a", "b"], "left_anti"))), "pairs")
     return groups if more.isEmpty() else components(links.union(more))

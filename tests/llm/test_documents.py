@@ -88,6 +88,17 @@ def test_similar_documents(documents):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_similar_documents_of_many_words(spark):
+    """Sets on both sides of sizes from which on only samples are sketched."""
+    rows = []
+    for words in (1000, 4050):
+        long = text(words, words)
+        rows += [long, long + " " + text(words + 1, words // 12), long + " " + text(words + 2, words)]
+    made = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = by_id(jaccard_join.similar_documents(made, words=3, percent=90))
+    assert [found[i].component_id for i in range(6)] == [0, 0, 2, 3, 3, 5]
+
+
 def test_lines_that_nearly_repeat(spark):
     line = text(7, 30)
     rows = [(1, f"{line}\nshort\n\n{text(8, 30)}"), (2, f"{line.replace('river', 'rivers', 1)}\nshort\nown"), (3, None), (4, "")]
