@@ -15,11 +15,9 @@ swap columns between such objects. This module reads them correctly:
    Spark's CSV reader with the file's own line separator (so a quoted CRLF keeps its
    CR), ``"`` as the escape character (doubled quotes) and a positional text schema.
    Objects without quoted line breaks are read line by line, so Spark splits them
-   across tasks; others are read whole (``multiLine``), or, above ``split_bytes``,
-   split at record boundaries by :mod:`feedyard.sources.large_objects`. The
+   across tasks; others are read whole (``multiLine``), one task per object. The
    requested columns are picked by header name, in exact case, per layout, and all
-   layouts are unioned into one DataFrame. Apart from grouping the lines of records
-   that span lines in very large objects, no shuffle is involved.
+   layouts are unioned into one DataFrame. No shuffle is involved.
 
 Objects whose header does not name every requested column exactly once are left
 out and reported by :meth:`LandingScan.unusable`.
@@ -45,8 +43,6 @@ from feedyard.session import job_session
 
 BOM = "\ufeff"
 CORRUPT = "_corrupt_record"
-# Objects above this size that hold quoted line breaks are split at record boundaries.
-SPLIT_BYTES = 1 << 30
 # Longest header kept from an object's first line; a longer first line is no header.
 HEADER_LIMIT = 1 << 20
 
@@ -104,15 +100,12 @@ class LandingScan:
     """
 
     def __init__(self, spark: SparkSession, source: str | list[str], *, skip_vanished: bool = False,
-                 known: list[LandingObject] | None = None, split_bytes: int | None = None):
+                 known: list[LandingObject] | None = None):
         """``known`` gives the objects' headers and line ends from a trusted inventory
-        (for example an upload log), which skips the inventory pass over the data.
-        Objects larger than ``split_bytes`` that hold quoted line breaks are read with
-        many tasks (:mod:`feedyard.sources.large_objects`) instead of one."""
+        (for example an upload log), which skips the inventory pass over the data."""
         self.spark = spark if _exact_case(spark) else job_session(spark)
         self.source = source
         self.skip_vanished = skip_vanished
-        self.split_bytes = SPLIT_BYTES if split_bytes is None else split_bytes
         if known is not None:
             self._lines = None
             self.listed = sorted(o.path for o in known)
@@ -131,7 +124,6 @@ class LandingScan:
         keep = {_norm(p) for p in paths}
         sub = object.__new__(LandingScan)
         sub.spark, sub.source, sub.skip_vanished = self.spark, list(paths), self.skip_vanished
-        sub.split_bytes = self.split_bytes
         sub._lines = None
         sub.listed = [p for p in self.listed if _norm(p) in keep]
         sub._objects = [o for o in self.objects() if _norm(o.path) in keep]
@@ -218,35 +210,18 @@ class LandingScan:
         """One read per (layout key, line end, method) group of ``objects``.
 
         Methods: objects with no quoted line break (every text line has an even number
-        of quotes) are read line by line, so Spark may split them across tasks; objects
-        above ``split_bytes`` that need a record order or hold quoted line breaks are
-        split at record boundaries; all others are read whole (``multiLine``), which
+        of quotes) are read line by line, so Spark may split them across tasks, unless
+        they need a record order; all others are read whole (``multiLine``), which
         keeps each object's records in one task and in file order. With
         ``line_numbers`` every frame gets ``line_no`` (last column).
         """
         groups: dict[tuple, list[str]] = defaultdict(list)
         for obj in objects:
-            if obj.size > self.split_bytes and (line_numbers or not obj.line_safe):
-                how = "records"
-            elif obj.line_safe and not line_numbers:
-                how = "lines"
-            else:
-                how = "whole"
+            how = "lines" if obj.line_safe and not line_numbers else "whole"
             groups[(width_of(obj), obj.line_sep, how)].append(obj.path)
         frames = []
         for (key, sep, how), paths in sorted(groups.items()):
             width = max(key[1] if isinstance(key, tuple) else key, 1)
-            if how == "records":
-                from feedyard.sources.large_objects import read_large_objects
-                df = read_large_objects(self.spark, paths, width, sep, skip_vanished=self.skip_vanished,
-                                        line_numbers=line_numbers, field_counts=field_counts)
-                cols = [F.col("path")] + select(key)
-                if field_counts:
-                    cols += [F.col("n_fields"), F.lit(width).alias("n_names")]
-                if line_numbers:
-                    cols.append(F.col("line_no"))
-                frames.append(df.select(*cols))
-                continue
             fields = [StructField(f"_c{i}", StringType()) for i in range(width)]
             if field_counts:
                 fields.append(StructField(CORRUPT, StringType()))
@@ -296,13 +271,9 @@ class LandingScan:
         reads a few objects, not the whole store, and never gathers more than ``n``
         rows per partition into the final task.
         """
-        # A cap reads objects from their start and stops early, so even a very large
-        # object is read whole here rather than split (splitting reads all of it first).
-        scan = self.subset([o.path for o in self.objects()])
-        scan.split_bytes = float("inf")
-        usable = scan.usable_objects(columns)
+        usable = self.usable_objects(columns)
         if sum(o.size for o in usable) <= first_bytes:
-            return scan.records(columns).limit(n)
+            return self.records(columns).limit(n)
         chosen, have, budget, i = [], 0, first_bytes, 0
         while have < n and i < len(usable):
             batch, size = [], 0
@@ -310,12 +281,12 @@ class LandingScan:
                 batch.append(usable[i].path)
                 size += usable[i].size
                 i += 1
-            have += scan.subset(batch).records(columns).limit(n - have).count()
+            have += self.subset(batch).records(columns).limit(n - have).count()
             chosen += batch
             budget *= 4
         if i >= len(usable):
-            return scan.records(columns).limit(n)
-        return scan.subset(chosen).records(columns).limit(n)
+            return self.records(columns).limit(n)
+        return self.subset(chosen).records(columns).limit(n)
 
     def all_records(self, *, field_counts: bool = True, line_numbers: bool = False) -> DataFrame:
         """Every record of every object whatever its header: ``path`` and, optionally,

@@ -7,6 +7,7 @@ reader), with empty fields read as null.
 import csv
 import io
 import os
+from dataclasses import replace
 
 import pytest
 from landing_files import write_object
@@ -221,3 +222,14 @@ def test_incremental_inventory_sees_replaced_objects(spark, tmp_path):
     write_object(d, "a.csv", "DATA,ID\nz,9\n")
     again = incremental_scan(spark, os.path.join(d, "*.csv"), table)
     assert [tuple(r) for r in again.records(["ID", "DATA"]).select("ID", "DATA").collect()] == [("9", "z")]
+
+
+def test_objects_of_every_size_read_alike(spark, tmp_path):
+    """A quote inside an unquoted field is text, however large the object is."""
+    path = write_object(str(tmp_path), "a.csv", 'ID,DATA\n1,5" pipe\n2,elbow\n3,"two\nlines"\n4,valve\n')
+    seen = LandingScan(spark, path)
+    large = LandingScan(spark, path, known=[replace(o, size=1 << 40) for o in seen.objects()])
+    expected = [("1", '5" pipe'), ("2", "elbow"), ("3", "two\nlines"), ("4", "valve")]
+    for scan in (seen, large):
+        assert sorted((r.ID, r.DATA) for r in scan.records(["ID", "DATA"]).collect()) == expected
+        assert scan.all_records(field_counts=False).count() == 4
