@@ -19,6 +19,7 @@ SHORT = 10  # characters of other shingles in sketches; shorter lines only match
 SKETCH = 9  # hashes in a sketch
 FEW = 4  # hashes in a sketch that are bands by themselves too
 COMPARED = 5  # characters of a shingle in the exact comparison
+WORDS = 8  # 64-bit words of an outline, a power of two
 
 
 def _bands(shingles: Column) -> Column:
@@ -43,6 +44,26 @@ def signature(line: Column) -> Column:
     return F.array_distinct(F.concat(F.when(spaces >= 12, _bands(after_spaces)).otherwise(none), F.when(spaces < 16, _bands(everywhere)).otherwise(none)))
 
 
+def _shingles(line: Column) -> Column:
+    """Hashes of the shingles that the exact comparison counts."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{COMPARED}}}))"), F.lit(1)), lambda s: F.xxhash64(s)))
+
+
+def _outline(line: Column) -> Column:
+    """How many shingles a line has, and for each bit whether an odd number of them fall on it.
+
+    Two lines differ in at least as many shingles as in bits, and as in their numbers of shingles.
+    So lines whose outlines are too far apart can't be similar.
+    """
+    def bits(shingles: Column, word: int) -> Column:
+        own = F.filter(shingles, lambda s: s.bitwiseAND(WORDS - 1) == word)
+        one = lambda s: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(s, 8).bitwiseAND(63).cast("int"))
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda state, s: state.bitwiseXOR(one(s)))
+
+    return F.transform(F.array(_shingles(line)), lambda shingles: F.struct(
+        F.size(shingles).alias("size"), *[bits(shingles, word).alias(f"bits{word}") for word in range(WORDS)]))[0]
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     """A row (id, number, line) for every line that isn't blank."""
     return texts.select("id", F.posexplode(F.split("text", "\n")).alias("number", "line")).where(F.trim("line") != "")
@@ -64,22 +85,19 @@ def repeated_lines(documents: DataFrame, *, percent: int = 80, id_column: str =
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         wanted = stored(nodes.join(facts, "node").select("node", F.col("first.id").alias("id"), F.col("first.number").alias("number")), "wanted")
         lines = _lines(texts.join(light(wanted.select("id").distinct()), "id", "left_semi")).join(light(wanted), ["id", "number"])
-        found = stored(lines.where(F.xxhash64("line") == F.col("node")).dropDuplicates(["node"]).select("node", "line"), "texts")
-        shingles = lambda line: F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{COMPARED}}}))"), F.lit(1)), lambda s: F.xxhash64(s)))
-        sets = (pairs.join(found.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a")
-                .join(found.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b")
-                .select("a", "b", F.array(F.struct(shingles("line_a").alias("a"), shingles("line_b").alias("b"))).alias("sets")))
+        found = stored(lines.where(F.xxhash64("line") == F.col("node")).dropDuplicates(["node"]).select("node", "line", _outline(F.col("line")).alias("outline")), "texts")
+        side = lambda mark, name: found.select(F.col("node").alias(mark), F.col(name).alias(f"{name}_{mark}"))
+        total = F.col("outline_a.size") + F.col("outline_b.size")
+        differ = F.greatest(F.abs(F.col("outline_a.size") - F.col("outline_b.size")),
+                            sum((F.bit_count(F.col(f"outline_a.bits{k}").bitwiseXOR(F.col(f"outline_b.bits{k}"))) for k in range(WORDS)), F.lit(0)))
+        pairs = pairs.join(side("a", "outline"), "a").join(side("b", "outline"), "b").where((100 + percent) * differ <= (100 - percent) * total).select("a", "b")
+        sets = (stored(pairs, "possible").join(side("a", "line"), "a").join(side("b", "line"), "b")
+                .select("a", "b", F.array(F.struct(_shingles(F.col("line_a")).alias("a"), _shingles(F.col("line_b")).alias("b"))).alias("sets")))
         common = lambda both: F.size(F.array_intersect(both["a"], both["b"]))
         return sets.where(F.exists("sets", lambda both: (100 + percent) * common(both) >= percent * (F.size(both["a"]) + F.size(both["b"])))).select("a", "b")
 
-    def near(a, b):
-        # Similar lines share most bands and are about as long, unless they repeat themselves; one band is mostly a common phrase.
-        shared, fewest = F.size(F.array_intersect(a("signature"), b("signature"))), F.least(F.size(a("signature")), F.size(b("signature")))
-        as_long = 100 * F.least(a("length"), b("length")) >= (percent - 5) * F.greatest(a("length"), b("length"))
-        return (as_long & (shared >= F.least(F.lit(2), fewest))) | (shared == fewest)
-
     signatures = facts.select(F.explode("signature").alias("sig"), "node", "copies", F.col("length").alias("size")).repartition("sig")
-    groups = similar_groups(signatures, facts.select("node", "signature", "length"), near, exact)
+    groups = similar_groups(signatures, facts.select("node"), lambda a, b: F.lit(True), exact)
     groups = facts.join(groups, "node", "left").select("node", "first", "copies", "component")
     kept = groups.where("component is not null").groupBy("component").agg(F.min("first").alias("kept"))
     kept = (groups.where("component is not null").join(kept, "component").select("node", "kept")

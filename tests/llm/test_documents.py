@@ -108,6 +108,21 @@ def test_lines_that_nearly_repeat(spark):
     assert (found[3].text, found[4].text) == (None, "")
 
 
+def test_lines_just_similar_enough(spark):
+    """Nearly all pairs of lines that share 80 to 85 hundredths of their shingles are found."""
+    shingles, random_, rows = lambda line: {line[k:k + 5] for k in range(len(line) - 4)}, random.Random(11), []
+    while len(rows) < 800:
+        line = text(random_.random(), 30)
+        changed = list(line)
+        for at in random_.sample(range(len(line)), 5):
+            changed[at] = random_.choice("qxz")
+        a, b = shingles(line), shingles("".join(changed))
+        if 0.80 <= len(a & b) / len(a | b) <= 0.85:
+            rows += [(len(rows), line), (len(rows) + 1, "".join(changed))]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("n_removed = 1").count() >= 0.97 * 400
+
+
 def test_secrets_and_redaction(spark):
     # All credentials here are made up for the test.
     rows = [(1, 'é password = "hunter2hunter2" and token=abc'), (2, "AKIA" + "Q" * 16 + " " + "0af3" * 8), (3, None), (4, "\uFDD0 secret:abcdef\uFDD1")]
