@@ -7,7 +7,8 @@ Segments whose anchor occurs once are done, and so are those that are equal as a
 others are the shards of a merged Burrows-Wheeler transform: the interleave of their suffixes is
 refined again and again by the symbol in front of each suffix, and suffixes that stay together
 form a repeated interval. No suffix is sorted from scratch. A symbol is a block of ``BLOCK``
-bytes, so that few refinements reach the full length. (After Holt and McMillan, Merging of
+bytes, so that few refinements reach the full length. An anchor with very many different segments,
+such as a common footer, isn't merged in one task: its strings are counted by hash. (After Holt and McMillan, Merging of
 Multi-String BWTs with Applications.)
 """
 
@@ -27,6 +28,7 @@ from feedyard.llm.storage import light, stored
 
 ANCHOR = 32  # bytes that choose an anchor
 BLOCK = 40  # bytes of a symbol
+MERGED = 4000  # different segments of one anchor, or about as many of several, that are merged in one task
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -94,6 +96,30 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def counted_intervals(segments: DataFrame, length: int) -> DataFrame:
+    """Repeated strings of the segments (key, segment, copies, bytes), as runs of starts in each.
+
+    Columns: key, segment, from and to. Strings are counted by hash with partial aggregates, so
+    an anchor's segments are spread over tasks.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch, "bytes"):
+                data, bounds = utf8(part.column("bytes"))
+                starts = np.diff(bounds) - length + 1
+                at, owner = ranges(bounds[:-1], starts), np.repeat(np.arange(len(starts)), starts)
+                names = ["key", "segment", "copies"]
+                yield pa.RecordBatch.from_arrays([*[part.column(name).take(pa.array(owner)) for name in names], pa.array(at - bounds[owner]),
+                                                  pa.array(SpanHash(data)(at, at + length).view(np.int64))], [*names, "at", "string"])
+
+    strings = segments.mapInArrow(run, "key long, segment long, copies long, at long, string long")
+    again = stored(strings.groupBy("key", "string").agg(F.sum("copies").alias("copies")).where("copies > 1").select("key", "string"), "repeated")
+    found = strings.join(light(again), ["key", "string"], "left_semi").groupBy("key", "segment").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    after = F.transform("at", lambda at: at + 1)
+    runs = F.arrays_zip(F.array_except("at", after).alias("from"), F.array_except(after, "at").alias("to"))
+    return found.select("key", "segment", F.explode(runs).alias("run")).select("key", "segment", "run.from", "run.to")
+
+
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Starts of repeated strings in texts (id, text), as runs: columns id, start and end."""
     def cut(with_place: bool):
@@ -119,12 +145,14 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     keys = stored(texts.mapInArrow(cut(False), "key long").groupBy("key").count().where("count > 1").select("key"), "anchors")
     places = stored(texts.mapInArrow(cut(True), f"key long, segment long, id {id_type}, first long, starts int").join(light(keys), "key", "left_semi"), "segments")
     distinct = stored(places.groupBy("key", "segment").agg(F.count("*").alias("copies"), F.min(F.struct("id", "first", "starts")).alias("one")), "distinct_segments")
-    mixed = distinct.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1").select("key")
-    mixed = stored(distinct.join(mixed, "key", "left_semi").select("key", "segment", "copies", "one.*"), "mixed")
+    mixed = distinct.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    mixed = stored(distinct.join(mixed, "key").select("key", "segment", "copies", "kinds", "one.*"), "mixed")
+    common, few = mixed.where(F.col("kinds") > MERGED), mixed.where(F.col("kinds") <= MERGED)
 
-    wanted = mixed.groupBy("id").agg(F.collect_list(F.struct("key", "segment", "copies", "first", "starts")).alias("wanted"))
-    taken = texts.join(wanted, "id").select(F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("w")).select(
-        "w.*", F.expr(f"substring(text, cast(w.first + 1 as int), w.starts + {length - 1})").alias("bytes"))
+    def taken(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("id").agg(F.collect_list(F.struct("key", "segment", "copies", "first", "starts")).alias("wanted"))
+        return texts.join(wanted, "id").select(F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("w")).select(
+            "w.*", F.expr(f"substring(text, cast(w.first + 1 as int), w.starts + {length - 1})").alias("bytes"))
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         data = np.frombuffer(b"".join(group.bytes), np.uint8)
@@ -133,10 +161,11 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         own = np.searchsorted(bounds, start, side="right") - 1
         return pd.DataFrame({"key": group.key.to_numpy()[own], "segment": group.segment.to_numpy()[own], "from": start - bounds[own], "to": end - bounds[own]})
 
-    # About 4,000 segments meet in a group; all of an anchor meet in one.
-    groups = max(1, mixed.count() // 4000)
-    found = (taken.groupBy(F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group"))
+    groups = max(1, few.count() // MERGED)
+    found = (taken(few).groupBy(F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group"))
              .applyInPandas(lambda _, group: merge(group), "key long, segment long, from long, to long"))
+    if not common.isEmpty():
+        found = found.union(counted_intervals(stored(taken(common).select("key", "segment", "copies", "bytes"), "common"), length))
     found = stored(found, "intervals")
     alone = distinct.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("copies").alias("copies")).where("kinds = 1 and copies > 1").select("key")
     spans = places.join(alone, "key", "left_semi").select("id", F.col("first").alias("start"), (F.col("first") + F.col("starts")).alias("end"))

@@ -73,6 +73,22 @@ def test_repeated_bytes_go(documents):
         assert found[i].n_removed == len(gone)
 
 
+def test_repeated_bytes_beside_a_common_footer(spark, monkeypatch):
+    """No task merges all the segments of a footer that thousands of documents end with."""
+    count, merge = 9000, repeats.repeated_starts
+
+    def bounded(data, bounds, copies, length):
+        assert len(copies) < 8000, "all segments of an anchor in one task"
+        return merge(data, bounds, copies, length)
+
+    monkeypatch.setattr(repeats, "repeated_starts", bounded)
+    own = lambda i: "".join(hashlib.sha256(f"{i} {k}".encode()).hexdigest() for k in range(3))
+    footer, longer = text(9, 40)[:190], text(10, 30)[:100]
+    rows = [(i, own(i) + ("<>"[i] + longer if i < 2 else "|") + footer) for i in range(count)]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0")
+    assert {i: (r.n_removed, r.n_spans, bytes(r.kept).decode()) for i, r in by_id(found).items()} == {i: (290, 1, own(i) + "<>"[i]) for i in range(2)}
+
+
 def test_similar_documents(documents):
     sets = {}
     for row in documents.collect():
