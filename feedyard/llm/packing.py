@@ -23,7 +23,10 @@ from feedyard.llm.storage import stored
 
 END = 0  # id that closes every document
 FAN_IN = 8  # groups that meet in one group of the next round
-MOST_CARRIED = 10_000  # open sequences a group hands on; fuller ones beyond that are closed as they are
+# Open sequences a group hands on; fuller ones beyond that are closed as they are. That costs next to
+# nothing: best fit leaves at most one sequence of a group half full or less, as two would have gone
+# into one. Only that one can still move into another, and those with most room are handed on.
+MOST_CARRIED = 10_000
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
