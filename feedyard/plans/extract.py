@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedyard.functions.locations import glob_folder, location, overlaps
 from feedyard.operators.limit import cap
+from feedyard.operators.preview import show
+from feedyard.operators.views import temp_view
 from feedyard.session import job_session
 from feedyard.sinks.csv import write_csv
 from feedyard.sources.landing import LandingScan
@@ -49,6 +51,8 @@ class Extract:
     name: str = "extract"
     time_zone: str | None = None      # zone for any rendered timestamps; None keeps the session's
     report: str | None = None         # where to write the objects skipped for their header
+    statement: str | None = None      # SQL over the view ``source``, which holds ``columns`` of all objects
+    preview: int = 0                  # rows to show before the write
 
 
 @dataclass
@@ -60,6 +64,7 @@ class ExtractResult:
     source_rows: int | None = None
     unusable: list = field(default_factory=list)
     error: str | None = None
+    no_input: bool = False            # failed because no object can supply the columns
 
 
 def is_glob(source) -> bool:
@@ -73,8 +78,8 @@ def check_extract(extract: Extract) -> str | None:
         return "no_columns"
     if len(set(extract.columns)) != len(extract.columns):
         return "repeated_column"
-    if extract.order_by is not None and extract.order_by not in extract.columns:
-        return "order_column_not_extracted"
+    if extract.statement is not None and extract.order_by is not None:
+        return "order_belongs_in_statement"
     if overlaps(location(extract.target), glob_folder(location(extract.source))):
         return "target_in_source"
     return None
@@ -87,13 +92,16 @@ def extract_records(scan: LandingScan, extract: Extract, allow_empty: bool = Fal
     table (whose export is a header-only file).
     """
     cols = list(extract.columns)
+    if extract.order_by is not None and extract.order_by not in cols:
+        cols.append(extract.order_by)  # read to order by it, and dropped with the cap
     if not scan.usable_objects(cols) and not allow_empty:
         raise ExtractError(f"{extract.name}: no object names {cols} exactly once in exact case")
     return scan.records(cols).select(*cols)
 
 
 def capped(records: DataFrame, extract: Extract) -> DataFrame:
-    return cap(records, extract.row_cap, extract.order_by)
+    out = cap(records, extract.row_cap, extract.order_by)
+    return out if extract.statement is not None else out.select(*extract.columns)
 
 
 def export(records: DataFrame, extract: Extract, *, already_capped: bool = False) -> int:
@@ -112,6 +120,9 @@ def run_extract(spark: SparkSession, extract: Extract, *, count_source: bool = F
     writes an empty extract; ``allow_empty`` overrides that choice.
     ``count_source`` also counts the source records before the cap (one more scan).
     ``scan`` lets a caller pass objects it listed earlier.
+
+    An extract with a ``statement`` writes what that selects from the view ``source``. The view
+    belongs to a session of its own, so extracts that run at the same time don't see each other's.
     """
     if allow_empty is None:
         allow_empty = is_glob(extract.source)
@@ -121,6 +132,8 @@ def run_extract(spark: SparkSession, extract: Extract, *, count_source: bool = F
     if reason:
         raise ExtractError(f"{extract.name}: {reason}")
     scan = scan or LandingScan(spark, extract.source)
+    if extract.statement is not None:
+        scan = scan.in_session(job_session(scan.spark))
     records = extract_records(scan, extract, allow_empty)
     unusable = scan.unusable(list(extract.columns))
     for path, header, why in unusable:
@@ -129,10 +142,13 @@ def run_extract(spark: SparkSession, extract: Extract, *, count_source: bool = F
         write_csv(scan.spark.createDataFrame(unusable, "path string, header string, reason string"),
                   extract.report, parts=1, shuffle=False)
     source_rows = records.count() if count_source else None
-    if extract.row_cap is not None and extract.order_by is None:
+    first = extract.row_cap is not None and extract.order_by is None and extract.statement is None
+    if extract.statement is not None:
+        records = temp_view(records, "source").sparkSession.sql(extract.statement)
+    elif first:
         # Any rows will do: read only as many objects as the cap needs.
-        out = scan.first_records(list(extract.columns), extract.row_cap).select(*extract.columns)
-        rows = export(out, extract, already_capped=True)
-    else:
-        rows = export(records, extract)
+        records = scan.first_records(list(extract.columns), extract.row_cap).select(*extract.columns)
+    if extract.preview:
+        show(records, extract.preview, label=extract.name)
+    rows = export(records, extract, already_capped=first)
     return ExtractResult(extract.name, extract.target, "written", rows, source_rows, unusable)

@@ -44,7 +44,22 @@ def write_csv(df: DataFrame, target: str, *, parts: int | None = None, shuffle:
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(target)
-    return int(observation.get.get("rows", 0))
+    rows = int(observation.get.get("rows", 0))
+    if parts is not None and parts > 1:
+        _fill_parts(df, target, parts, header=header, dialect=dialect, compression=compression)
+    return rows
+
+
+def _fill_parts(df: DataFrame, target: str, parts: int, **options) -> None:
+    """Add files with only a header until ``target`` has ``parts`` files.
+
+    Spark writes no file for an empty partition, except for the first one of a table.
+    """
+    spark = df.sparkSession
+    there = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(target).select("path").count()
+    empty = spark.createDataFrame([], df.schema).coalesce(1)
+    for _ in range(parts - there):
+        write_csv(empty, target, mode="append", **options)
 
 
 def read_back(spark: SparkSession, target: str, *, schema: StructType | str | None = None,

@@ -129,6 +129,12 @@ class LandingScan:
         sub._objects = [o for o in self.objects() if _norm(o.path) in keep]
         return sub
 
+    def in_session(self, spark: SparkSession) -> "LandingScan":
+        """The same objects, to be read in another session."""
+        other = self.subset(self.listed)
+        other.spark = spark
+        return other
+
     # -- inventory --------------------------------------------------------------------
     def inventory(self) -> DataFrame:
         """One row per non-empty object: path, first line (header with line end), size,
@@ -189,6 +195,11 @@ class LandingScan:
         schema = "path string, header string, reason string"
         return self.spark.createDataFrame(self.unusable(columns), schema)
 
+    def headers(self) -> DataFrame:
+        """The header of every object that has one: path, header, names."""
+        return self.spark.createDataFrame([(o.path, o.header, list(o.names)) for o in self.objects()],
+                                          "path string, header string, names array<string>")
+
     def usable_objects(self, columns: list[str]) -> list[LandingObject]:
         return [o for o in self.objects() if resolve(o.names, columns)[1] is None]
 

@@ -3,6 +3,8 @@
 import glob
 import gzip
 import os
+import subprocess
+import sys
 
 import pytest
 from landing_files import write_object
@@ -139,10 +141,30 @@ def test_requests_are_checked_then_run(spark, store):
                    9: ("rejected", None)}
 
 
-def test_order_column_must_be_extracted(spark, store):
-    src = str(store / "landing-zone/landing/id_data/*/*.csv")
-    with pytest.raises(ExtractError, match="order_column_not_extracted"):
-        run_extract(spark, Extract(source=src, target=str(store / "export-zone" / "o"), order_by="NOTE"))
+def test_order_column_need_not_be_extracted(spark, store):
+    target = str(store / "export-zone" / "o")
+    run_extract(spark, Extract(source=str(store / "landing-zone/landing/id_data/*/*.csv"), target=target, columns=("DATA",), order_by="ID", row_cap=1))
+    assert rows_of(spark, target, ("DATA",)) == [("x, y",)]
+
+
+def test_every_part_has_a_file(spark, store):
+    target = str(store / "export-zone" / "eight")
+    run_extract(spark, Extract(source=str(store / "landing-zone/landing/id_data/2024-03-01/a.csv"), target=target, row_cap=None, parts=8))
+    assert len(parts_of(target)) == 8 and len(rows_of(spark, target)) == 3
+    assert {gzip.open(path).readline() for path in parts_of(target)} == {b"ID,DATA\n"}
+
+
+def test_statement_selects_what_is_written(spark, store, capsys):
+    def extract(name, statement):
+        return Extract(source=str(store / "landing-zone/landing/id_data/*/*.csv"), target=str(store / "export-zone" / name),
+                       name=name, row_cap=None, statement=statement, preview=20)
+
+    several = [extract("twos", "SELECT ID, DATA FROM source WHERE ID = '2'"), extract("count", "SELECT count(*) AS n FROM source")]
+    assert [r.rows_written for r in run_extracts(spark, several)] == [2, 1]
+    assert rows_of(spark, several[0].target) == [("2", None), ("2", None)]
+    assert rows_of(spark, several[1].target, ("n",)) == [("5",)]
+    assert "|  2|NULL|" in capsys.readouterr().out
+    assert not spark.catalog.tableExists("source")
 
 
 def test_command_line(spark, store, capsys):
@@ -154,6 +176,32 @@ def test_command_line(spark, store, capsys):
     assert '"rows_written": 3' in capsys.readouterr().out
     import feedyard
     assert feedyard.Extract is Extract
+    out = main(["extract", "--source", str(store / "landing-zone/landing/id_data/*/*.csv"), "--target", target, "--cap", "0",
+                "--sql", "SELECT DATA FROM source WHERE ID = '5'", "--preview", "5", "--count"], spark=spark)
+    assert (out[0]["source_rows"], out[0]["rows_written"]) == (5, 1)
+    assert "| padded |" in capsys.readouterr().out
+
+
+def test_command_line_sets_up_object_stores():
+    """In a process of its own, since connector settings are fixed when Spark starts. The credentials are made up."""
+    code = """
+from pyspark.sql import SparkSession
+from feedyard.__main__ import main
+try:
+    main(["--s3a", "--s3a-bucket", "landing-zone", "--cos", "store", "extract", "--source", "/made-up-key/nothing.csv", "--target", "/tmp/none"])
+except SystemExit as stop:
+    print("stopped:", str(stop).splitlines()[0])
+hadoop = SparkSession.getActiveSession().sparkContext._jsc.hadoopConfiguration()
+for name in ("fs.s3a.access.key", "fs.s3a.bucket.landing-zone.secret.key", "fs.cos.store.endpoint"):
+    print(name, hadoop.get(name))
+"""
+    made_up = {"FEEDYARD_S3A_ACCESS_KEY": "made-up-key", "FEEDYARD_S3A_LANDING_ZONE_SECRET_KEY": "made-up-secret",
+               "FEEDYARD_COS_ENDPOINT": "https://cos.invalid", "PYSPARK_SUBMIT_ARGS": "--master local[1] --conf spark.ui.enabled=false pyspark-shell"}
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-c", code], env={**os.environ, **made_up, "PYTHONPATH": root}, capture_output=True, text=True, timeout=300)
+    lines = done.stdout.splitlines()
+    assert lines[-3:] == ["fs.s3a.access.key made-up-key", "fs.s3a.bucket.landing-zone.secret.key made-up-secret", "fs.cos.store.endpoint https://cos.invalid"], done.stderr
+    assert "***" in lines[-4] and "made-up-key" not in lines[-4]
 
 
 def test_skipped_objects_are_reported(spark, store):
