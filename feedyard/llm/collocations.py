@@ -29,7 +29,9 @@ BREAK = np.zeros(256, np.uint8)  # 1: ends a word, 2: ends a piece of text as we
 BREAK[[9, 32]] = 1
 BREAK[[*b".,;:!?", *range(10, 14)]] = 2
 SPREAD = 200  # groups that a language's phrases are ranked in before the final ranking
-BUFFER = 2_000_000  # hashes or windows that a task holds before it adds them up
+BUFFER = 1_000_000  # hashes that a task holds before it adds them up
+WINDOWS = 300_000  # windows that a task holds before it adds them up
+PART = 1 << 18  # bytes of text that are split at a time
 
 
 def split_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -70,7 +72,7 @@ def frequent_hashes(documents: DataFrame, least: int, filter_bits: int, text_col
             return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], ["hash", "times"])
 
         for batch in batches:
-            for part in parts(batch, "text"):
+            for part in parts(batch, "text", PART):
                 data, bounds = utf8(part.column("text"))
                 data = LOWER[data]
                 starts, stops, _, follows = split_words(data, bounds)
@@ -84,9 +86,9 @@ def frequent_hashes(documents: DataFrame, least: int, filter_bits: int, text_col
     index = F.shiftrightunsigned("hash", 64 - filter_bits)
     one = F.call_function("shiftleft", F.lit(1).cast("bigint"), index.bitwiseAND(63).cast("int"))
     often = documents.select(documents[text_column].alias("text")).mapInArrow(count, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
-    rows = often.where(F.col("times") >= least).groupBy(F.shiftright(index, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toPandas()
+    rows = often.where(F.col("times") >= least).groupBy(F.shiftright(index, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
     bits = np.zeros(1 << (filter_bits - 6), np.int64)
-    bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return bits
 
 
@@ -112,7 +114,7 @@ def longest_windows(documents: DataFrame, longest: int, least: int, filter_bits:
             yield from table.to_batches(max_chunksize=100_000)
 
         for batch in batches:
-            for part in parts(batch, "text"):
+            for part in parts(batch, "text", PART):
                 data, bounds = utf8(part.column("text"))
                 data = LOWER[data]
                 starts, stops, owner, follows = split_words(data, bounds)
@@ -131,7 +133,7 @@ def longest_windows(documents: DataFrame, longest: int, least: int, filter_bits:
                 table = pa.table([*columns, pa.array(np.ones(len(text), np.int64))], [*keys, "times"])
                 held.append(table.group_by(keys).aggregate([("times", "sum")]).rename_columns([*keys, "times"]))
                 rows += len(held[-1])
-                if rows > BUFFER:
+                if rows > WINDOWS:
                     yield from counted()
                     held, rows = [], 0
         if held:
