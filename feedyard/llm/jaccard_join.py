@@ -143,9 +143,7 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
     hundredths of their union in common; component_id is the smallest id that links reach. A
     text that is null or has no words links with nothing. Equal sets are compared once. Rows that
     repeat an id are joined by it, and other columns are left out. The ``most_frequent`` members
-    are sent to all tasks; they only decide what is compared first, never what is found. Sets of
-    more than ``SKETCHED`` members are compared in full if a sample of them differs by no more than
-    seven standard deviations over what it may, which passes over a link once in many millions.
+    are sent to all tasks; they only decide what is compared first, never what is found.
     """
     texts = _texts(documents, id_column, text_column)
     id_type = texts.schema["id"].dataType.simpleString()
@@ -184,8 +182,8 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
         raise TypeError("ids must be of type bigint")
     profiles = stored(texts.mapInArrow(profile, ", ".join(f"{name} long" for name in profile_names)), "profiles")
     counts = profiles.where("times is not null").groupBy("member").agg(F.sum("times").alias("times"))
-    lengths = counts.where(F.shiftrightunsigned("member", 56) == 0).groupBy("times").count().orderBy("times").toPandas().astype("float64")
-    often = counts.where(F.col("times") >= OFTEN).orderBy(F.desc("times"), "member").limit(most_frequent).toPandas()
+    lengths = counts.where(F.shiftrightunsigned("member", 56) == 0).groupBy("times").count().orderBy("times").toArrow().to_pandas().astype("float64")
+    often = counts.where(F.col("times") >= OFTEN).orderBy(F.desc("times"), "member").limit(most_frequent).toArrow().to_pandas()
     frequent = often.member.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
     frequent, frequency = frequent[order], often.times.to_numpy(np.int64)[order]
@@ -210,19 +208,28 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
 
     def near(a, b):
         most = (a("size") + b("size")) * (100 - percent) / (100 + percent)  # members that similar sets may differ in
-        mean = most / F.pow(F.lit(4.0), F.greatest(a("sampled"), b("sampled")))
         bits = lambda words: sum((F.bit_count(reduce(Column.bitwiseXOR, word)) for word in words), F.lit(0))
         # If b is sampled once more than a, its four quarters together hold what the first one of a does.
         other = lambda a, b: bits([a(PARITIES[i]), *[b(name) for name in PARITIES[i::4]]] for i in range(4))
         differ = (F.when(a("sampled") == b("sampled"), bits([a(name), b(name)] for name in PARITIES))
                   .when(b("sampled") - a("sampled") == 1, other(a, b)).when(a("sampled") - b("sampled") == 1, other(b, a)).otherwise(0))
-        return differ <= F.when(mean == most, most).otherwise(mean + 7 * F.sqrt(mean) + 10)
+        return differ <= most
+
+    def rough(a, b):
+        """A first test by a quarter of the bits, for sets that are sampled alike."""
+        differ = sum((F.bit_count(a(name).bitwiseXOR(b(name))) for name in PARITIES[:4]), F.lit(0))
+        return (a("sampled") != b("sampled")) | ((100 + percent) * differ <= (100 - percent) * (a("size") + b("size")))
 
     def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, members, bounds in sets(batches):
             yield pa.RecordBatch.from_arrays([pa.array(set_keys(members, bounds)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(members.view(np.int64)))], ["node", "members"])
 
+    names = [name for name in facts.columns if name not in ("node", "least")]
+    side_facts = lambda mark: facts.select(F.col("node").alias(mark), *[F.col(name).alias(f"{mark}_{name}") for name in names])
+    by = lambda mark: lambda name: F.col(f"{mark}_{name}")
+
     def exact(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.join(side_facts("a"), "a").join(side_facts("b"), "b").where(near(by("a"), by("b"))).select("a", "b")
         pairs = stored(pairs, "candidates")
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         wanted = stored(nodes.join(facts, "node").select(F.col("least").alias("id")).distinct(), "wanted")
@@ -234,7 +241,8 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
 
     # Dealt out once by signature, for the count of each signature's sets as well as the join with it.
     signatures = texts.mapInArrow(sign, "sig long, node long, size long").repartition("sig").withColumn("copies", F.lit(1))
-    groups = similar_groups(signatures, facts, near, exact, percent=percent)
+    facts_of = lambda nodes: nodes.select("node").join(facts.select("node", "size", "sampled", *PARITIES[:4]), "node")
+    groups = similar_groups(signatures, facts_of, rough, exact, percent=percent)
     named = facts.join(groups, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = named.join(least, "component").select(F.col("node").alias("key"), "component_id")

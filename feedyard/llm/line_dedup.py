@@ -8,6 +8,8 @@ work is DataFrame expressions, joins and aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,24 +82,35 @@ def repeated_lines(documents: DataFrame, *, percent: int = 80, id_column: str =
     facts = places.groupBy("node").agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("copies"), F.first("signature").alias("signature"), F.first("length").alias("length"))
     facts = stored(facts, "distinct_lines")
 
+    def outlined(nodes: DataFrame) -> DataFrame:
+        """The text and outline of lines, each read where it stands first."""
+        wanted = stored(nodes.select("node").join(facts, "node").select("node", F.col("first.id").alias("id"), F.col("first.number").alias("number")), "wanted")
+        lines = _lines(texts.join(light(wanted.select("id").distinct()), "id", "left_semi")).join(light(wanted), ["id", "number"])
+        return lines.where(F.xxhash64("line") == F.col("node")).dropDuplicates(["node"]).select("node", "line", _outline(F.col("line")).alias("outline"))
+
+    def near(a: Callable, b: Callable) -> Column:
+        a, b = a("outline"), b("outline")
+        most = (100 - percent) * (a["size"] + b["size"])
+        differ = [F.bit_count(a[f"bits{k}"].bitwiseXOR(b[f"bits{k}"])) for k in range(WORDS)]
+        within = lambda number: (100 + percent) * number <= most
+        # Two words of bits tell most pairs apart already.
+        return within(F.abs(a["size"] - b["size"])) & within(differ[0] + differ[1]) & within(sum(differ, F.lit(0)))
+
     def exact(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "candidates")
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        wanted = stored(nodes.join(facts, "node").select("node", F.col("first.id").alias("id"), F.col("first.number").alias("number")), "wanted")
-        lines = _lines(texts.join(light(wanted.select("id").distinct()), "id", "left_semi")).join(light(wanted), ["id", "number"])
-        found = stored(lines.where(F.xxhash64("line") == F.col("node")).dropDuplicates(["node"]).select("node", "line", _outline(F.col("line")).alias("outline")), "texts")
+        found = stored(outlined(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), "texts")
         side = lambda mark, name: found.select(F.col("node").alias(mark), F.col(name).alias(f"{name}_{mark}"))
-        total = F.col("outline_a.size") + F.col("outline_b.size")
-        differ = F.greatest(F.abs(F.col("outline_a.size") - F.col("outline_b.size")),
-                            sum((F.bit_count(F.col(f"outline_a.bits{k}").bitwiseXOR(F.col(f"outline_b.bits{k}"))) for k in range(WORDS)), F.lit(0)))
-        pairs = pairs.join(side("a", "outline"), "a").join(side("b", "outline"), "b").where((100 + percent) * differ <= (100 - percent) * total).select("a", "b")
-        sets = (stored(pairs, "possible").join(side("a", "line"), "a").join(side("b", "line"), "b")
+        of = lambda mark: lambda name: F.col(f"{name}_{mark}")
+        pairs = pairs.join(side("a", "outline"), "a").join(side("b", "outline"), "b").where(near(of("a"), of("b"))).select("a", "b")
+        # Pairs are small to read but slow to compare, so they are dealt out evenly first.
+        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sets = (stored(pairs, "possible").repartition(tasks).join(side("a", "line"), "a").join(side("b", "line"), "b")
                 .select("a", "b", F.array(F.struct(_shingles(F.col("line_a")).alias("a"), _shingles(F.col("line_b")).alias("b"))).alias("sets")))
         common = lambda both: F.size(F.array_intersect(both["a"], both["b"]))
         return sets.where(F.exists("sets", lambda both: (100 + percent) * common(both) >= percent * (F.size(both["a"]) + F.size(both["b"])))).select("a", "b")
 
     signatures = facts.select(F.explode("signature").alias("sig"), "node", "copies", F.col("length").alias("size")).repartition("sig")
-    groups = similar_groups(signatures, facts.select("node"), lambda a, b: F.lit(True), exact)
+    groups = similar_groups(signatures, lambda nodes: outlined(nodes).select("node", F.col("outline.size").alias("size"), "outline"), near, exact)
     groups = facts.join(groups, "node", "left").select("node", "first", "copies", "component")
     kept = groups.where("component is not null").groupBy("component").agg(F.min("first").alias("kept"))
     kept = (groups.where("component is not null").join(kept, "component").select("node", "kept")

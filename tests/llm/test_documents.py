@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from feedyard.llm import bpe, jaccard_join, language_id, line_dedup, packing, repeats, secret_scan
+from feedyard.llm import bpe, jaccard_join, language_id, line_dedup, matching, packing, repeats, secret_scan
 
 WORDS = "the river stone light over under green window paper seven morning table cloud winter road house".split()
 
@@ -115,6 +115,17 @@ def test_similar_documents_of_many_words(spark):
     assert [found[i].component_id for i in range(6)] == [0, 0, 2, 3, 3, 5]
 
 
+def test_blocks_of_a_crowded_signature_meet_all_others(spark, monkeypatch):
+    monkeypatch.setattr(matching, "BLOCK", 3)
+    r = random.Random(4)
+    nodes = [(sig, node, r.choice([0, 0, 0, node]), r.randrange(9)) for sig in (1, 2) for node in range(sig * 100, sig * 100 + 25)]
+    left = spark.createDataFrame([row[:3] for row in nodes], "sig long, node long, group long")
+    facts = spark.createDataFrame([(node, value) for _, node, _, value in nodes], "node long, value long")
+    found = matching._close_pairs(left, facts, lambda a, b: F.abs(a("value") - b("value")) <= 1).collect()
+    want = [(a[1], b[1]) for a in nodes for b in nodes if a[0] == b[0] and a[1] < b[1] and a[2] != b[2] and abs(a[3] - b[3]) <= 1]
+    assert sorted((row.a, row.b) for row in found) == want
+
+
 def test_lines_that_nearly_repeat(spark):
     line = text(7, 30)
     rows = [(1, f"{line}\nshort\n\n{text(8, 30)}"), (2, f"{line.replace('river', 'rivers', 1)}\nshort\nown"), (3, None), (4, "")]
