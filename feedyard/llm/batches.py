@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,6 +61,7 @@ class SpanHash:
     Equal spans have equal hashes wherever they stand.
     """
 
+    LONG = 256  # from this length on, ``whole`` digests spans one by one
     _powers = np.ones(1, np.uint64)
     _inverse = np.ones(1, np.uint64)
 
@@ -71,9 +73,21 @@ class SpanHash:
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1
                 setattr(SpanHash, name, np.cumprod(steps, dtype=np.uint64))
+        self.values = values
         self.sums = np.zeros(n, np.uint64)
         terms = mix(np.arange(1, 257, dtype=np.uint64))[values] if values.dtype == np.uint8 else mix(values.astype(np.uint64) + np.uint64(1))
         np.cumsum(terms * self._powers[:n - 1], out=self.sums[1:], dtype=np.uint64)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
+
+    def whole(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of spans of any length, such as words.
+
+        Sums modulo a power of two are equal for some different spans of about 1,024 numbers, so
+        long spans get a digest in their place.
+        """
+        keys = self(starts, ends)
+        for i in np.flatnonzero(ends - starts >= self.LONG).tolist():
+            keys[i] = int.from_bytes(hashlib.blake2b(self.values[starts[i]:ends[i]].tobytes(), digest_size=8).digest(), "little")
+        return keys

@@ -18,28 +18,39 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from feedyard.llm.batches import SpanHash, parts, ranges
 
 NONE = np.int64(1) << 60
 SPACE, LETTER, NUMBER, OTHER = range(4)
+# Letters and numbers of Unicode 16, which Python may not know yet: first, last.
+NEW_LETTERS = ((0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D40, 0x10D65), (0x10D6F, 0x10D85), (0x10EC2, 0x10EC4),
+               (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7), (0x113D1, 0x113D1), (0x113D3, 0x113D3),
+               (0x116D0, 0x116E3), (0x11BC0, 0x11BE0), (0x11BF0, 0x11BF9), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16130, 0x16139), (0x16D40, 0x16D6C),
+               (0x16D70, 0x16D79), (0x18CFF, 0x18CFF), (0x1CCF0, 0x1CCF9), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5FA))
+# Capitals added since Unicode 16: first, last, lower case of the first.
+NEW_CAPITALS = ((0x1C89, 0x1C89, 0x1C8A), (0xA7CB, 0xA7CB, 0x264), (0xA7CC, 0xA7CC, 0xA7CD), (0xA7CE, 0xA7CE, 0xA7CF), (0xA7D2, 0xA7D2, 0xA7D3),
+                (0xA7D4, 0xA7D4, 0xA7D5), (0xA7DA, 0xA7DA, 0xA7DB), (0xA7DC, 0xA7DC, 0x19B), (0x10D50, 0x10D65, 0x10D70), (0x16EA0, 0x16EB8, 0x16EBB))
 
 
 @lru_cache(1)
 def _characters() -> tuple[np.ndarray, np.ndarray]:
     """For every code point, its class and its lower case (0 where that is several characters)."""
     kinds, lower = np.full(0x110000, OTHER, np.uint8), np.arange(0x110000, dtype=np.uint32)
-    for c in range(0x110000):
-        kind = unicodedata.category(ch := chr(c))[0]
-        if kind == "L":
-            kinds[c] = LETTER
-        elif kind == "N":
-            kinds[c] = NUMBER
-        elif kind == "Z" or c in (9, 10, 11, 12, 13, 0x85):
-            kinds[c] = SPACE
+    every = "".join(map(chr, range(0x110000)))
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"[\p{Z}\t-\r\x85]+")):
+        for run in regex.finditer(pattern, every):
+            kinds[run.start():run.end()] = kind
+    new = {c for first, last in NEW_LETTERS for c in range(first, last + 1)}
+    for c, ch in enumerate(every):
+        if unicodedata.category(ch) == "Cn" and c not in new:
+            kinds[c] = OTHER
         if (small := ch.lower()) != ch:
             lower[c] = ord(small) if len(small) == 1 else 0
+    for first, last, small in NEW_CAPITALS:
+        lower[first:last + 1] = np.arange(small, small + last - first + 1)
     return kinds, lower
 
 
@@ -136,7 +147,7 @@ class WordBPE:
 
     def _words(self, points: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids for each word, and the ids; words seen lately come from the cache."""
-        keys = SpanHash(points)(starts, stops)
+        keys = SpanHash(points).whole(starts, stops)
         slots = (keys & np.uint64(len(self._keys) - 1)).astype(np.int64)
         known = (self._keys[slots] == keys) & (self._counts[slots] > 0)
         counts = self._counts[slots]

@@ -46,7 +46,8 @@ def chat_windows(turns: DataFrame, *, budget: int = 1024, history: int = 2, toke
 
     One row per window: conv_id, window (from 0), text, loss (spans of code points that the
     loss covers), tokens and over_budget. A window takes as many new turns as the budget holds
-    beside the system turn and up to ``history`` repeated turns; history gives way first. A turn
+    beside the system turn and up to ``history`` repeated turns; history gives way first. The
+    system turn is the first one of that role; windows after the one it stands in start with it. A turn
     that is longer than the budget alone still stays whole, in a window marked over_budget.
     ``tokens`` counts a turn's tokens, by default words and marks in ``text``.
 
@@ -89,36 +90,33 @@ class _Writer:
 
     def __init__(self, conv_id, budget: int, history: int):
         self.conv_id, self.budget, self.history = conv_id, budget, history
-        self.system: tuple | None = None
-        self.repeated: list[tuple] = []  # (role, text, tokens before it, tokens up to its end)
+        self.system: tuple | None = None  # (role, text, tokens before it, tokens up to its end)
+        self.repeated: list[tuple] = []  # turns of earlier windows, the system turn first
         self.new: list[tuple] = []
         self.total = self.windows = 0
 
-    def _size(self, turns: list[tuple]) -> int:
-        return turns[-1][3] - turns[0][2] if turns else 0
-
     def _held(self) -> int:
-        """Tokens of the open window, from differences of prefix sums."""
-        return (self._size([self.system]) if self.system and self.windows else 0) + self._size(self.repeated) + self._size(self.new)
+        """Tokens of the open window, from differences of prefix sums. Only new turns are neighbours for sure."""
+        return sum(end - start for *_, start, end in self.repeated) + (self.new[-1][3] - self.new[0][2] if self.new else 0)
 
     def add(self, role: str, text: str, total: int) -> tuple | None:
-        turn, self.total = (role, text, self.total, total), total
+        turn, size, self.total = (role, text, self.total, total), total - self.total, total
         done = None
-        if self.new and self._held() + self._size([turn]) > self.budget:
+        if self.new and self._held() + size > self.budget:
             done = self.close()
-            self.repeated = [t for t in (self.repeated + self.new)[-self.history:] if t is not self.system] if self.history else []
-            self.new = []
-        while self.repeated and not self.new and self._held() + self._size([turn]) > self.budget:
-            self.repeated.pop(0)
-        if role == "system" and total == self._size([turn]):
+            lead = [self.system] if self.system else []
+            last = (self.repeated + self.new)[-self.history:] if self.history else []
+            self.repeated, self.new = lead + [t for t in last if t is not self.system], []
+            while len(self.repeated) > len(lead) and self._held() + size > self.budget:
+                self.repeated.pop(len(lead))
+        if role == "system" and not self.system:
             self.system = turn
         self.new.append(turn)
         return done
 
     def close(self) -> tuple:
-        held, again = self._held(), ([self.system] if self.system and self.windows else []) + self.repeated
-        pieces, loss = [], []
-        for mark, turns in ((AGAIN, again), (TURN, self.new)):
+        held, pieces, loss = self._held(), [], []
+        for mark, turns in ((AGAIN, self.repeated), (TURN, self.new)):
             for role, text, _, _ in turns:
                 pieces += [mark + escape(role).replace("\n", "[n") + "\n", escape(text), END + "\n"]
                 if mark == TURN and role == "assistant" and text:

@@ -55,7 +55,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word, and one for each word with the next one."""
-    words = SpanHash(data)(starts, stops)
+    words = SpanHash(data).whole(starts, stops)
     pairs = np.zeros_like(words)
     pairs[:-1] = mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
     return words, pairs

@@ -46,7 +46,7 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.n
     edges = np.flatnonzero(edge)
     inside = ~space[edges[:-1]]
     starts, stops = edges[:-1][inside], edges[1:][inside]
-    run = word = SpanHash(_LOWER[data])(starts, stops)
+    run = word = SpanHash(_LOWER[data]).whole(starts, stops)
     first = np.searchsorted(starts, bounds)
     count = np.diff(first)
     owner = np.repeat(np.arange(len(count)), count)

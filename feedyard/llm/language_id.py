@@ -91,21 +91,21 @@ class LanguageModel:
         return [self.languages[k] if s else UNDETERMINED for k, s in zip(first, some)], np.where(some, np.clip(score, 0, 1), 0.0)
 
 
-def train(labelled: DataFrame, *, sample_rows: int = 2000, most_languages: int = 200, ridge: float = 0.1) -> LanguageModel:
+def train(labelled: DataFrame, *, sample_rows: int = 2000, ridge: float = 0.1) -> LanguageModel:
     """Fit a model on rows of (id, text, lang) whose ``lang`` is not null.
 
-    It learns from about ``sample_rows`` rows, spread evenly over the languages and chosen by
-    a hash of the id; what the driver receives is bounded by that. At most ``most_languages``
-    languages are learned, the most frequent ones. Without labelled rows the model answers
+    It learns every language that has a text with letters, from about ``sample_rows`` rows, spread
+    evenly over the languages and chosen by a hash of the id. Each language gives at least one
+    row; what the driver receives is bounded by that. Without labelled rows the model answers
     ``und`` for every text.
     """
-    labelled = labelled.where(F.col("lang").isNotNull())
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("chance", chance)
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("count"), F.min("chance").alias("first")).collect()
     if not counts:
         return LanguageModel([], *[np.zeros((0, 0))] * 3)
     each = max(2, sample_rows // len(counts))
-    share = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], min(1.0, each / row["count"]))])
-    chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+    share = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], max(row["first"], min(1.0, each / row["count"])))])
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +113,7 @@ def train(labelled: DataFrame, *, sample_rows: int = 2000, most_languages: int =
                 made = ngram_profiles([t or "" for t in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([row.astype(np.float32).tobytes() for row in made])], ["lang", "profile"])
 
-    sample = labelled.where(chance < share[F.col("lang")]).select("text", "lang").mapInArrow(profiles, "lang string, profile binary").toPandas()
+    sample = labelled.where(F.col("chance") <= share[F.col("lang")]).select("text", "lang").mapInArrow(profiles, "lang string, profile binary").toPandas()
     sample = sample[[any(p) for p in sample.profile]]
     languages = sorted(sample.lang.unique())
     if not languages:

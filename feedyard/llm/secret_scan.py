@@ -9,6 +9,7 @@ All work is DataFrame expressions.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 # Noncharacters that mark matches while a text is taken apart, and one that replaces them in texts.
 EDGE, VALUE, PLAIN = "\uFDD0", "\uFDD1", "\uFDD2"
 SPANS = "array<struct<start:bigint,rule:int,end:bigint>>"
+BLOCK = 64  # numbers that are combined in one array
+TOGETHER = 512  # secrets of a text that are replaced together
 
 
 @dataclass(frozen=True)
@@ -95,6 +98,33 @@ def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> Da
     return found.select(F.col("id").alias("candidate"), kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For every number of an array that isn't empty, the combination of all numbers up to it.
+
+    An array can only grow by being copied, so numbers are combined in short blocks, then the
+    blocks with one another.
+    """
+    def along(block: Column) -> Column:
+        def step(state: Column, value: Column) -> Column:
+            made = combine(state["last"], value)
+            return F.struct(made.alias("last"), F.concat(state["all"], F.array(made)).alias("all"))
+
+        start = F.struct(F.lit(0).cast("bigint").alias("last"), F.array().cast("array<bigint>").alias("all"))
+        return F.aggregate(block, start, step, lambda state: state["all"])
+
+    def joined(blocks: Column) -> Column:
+        lasts = along(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        return _let(lasts, lambda lasts: F.flatten(F.transform(blocks, lambda block, i: F.when(i == 0, block).otherwise(
+            F.transform(block, lambda value: combine(lasts[i - 1], value))))))
+
+    return _let(values, lambda values: _let(F.transform(F.sequence(F.lit(1), F.size(values), F.lit(BLOCK)), lambda i: along(F.slice(values, i, BLOCK))), joined))
+
+
 def _spans(text: Column, number: int, rule: Rule) -> Column:
     """Leftmost matches that don't overlap, as spans of code points.
 
@@ -104,15 +134,18 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
     plain = F.when(text.rlike(f"[{EDGE}{VALUE}]"), F.translate(text, EDGE + VALUE, PLAIN * 2)).otherwise(text)
     pieces = F.split(F.regexp_replace(plain, rule.pattern, f"{EDGE}$0{VALUE}${rule.group}{EDGE}"), EDGE)
 
-    def step(state: Column, piece: Column) -> Column:
-        end = state["at"] + F.length(F.substring_index(piece, VALUE, 1))
-        span = F.struct(state["at"].alias("start"), F.lit(number).alias("rule"), end.alias("end"))
-        counts = state["match"] & (F.length(F.substring_index(piece, VALUE, -1)) >= rule.least)
-        return F.struct(end.alias("at"), (~state["match"]).alias("match"),
-                        F.when(counts, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit(False).alias("match"), F.array().cast(SPANS).alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(pieces, start, step, lambda state: state["spans"])).otherwise(F.array().cast(SPANS))
+    def found(pieces: Column, ends: Column) -> Column:
+        def span(piece: Column, i: Column) -> Column:
+            start = F.when(i > 0, ends[i - 1]).otherwise(0)
+            counts = (i % 2 == 1) & (F.length(F.substring_index(piece, VALUE, -1)) >= rule.least)  # matches have odd places
+            return F.when(counts, F.struct(start.alias("start"), F.lit(number).alias("rule"), ends[i].alias("end")))
+
+        return F.array_compact(F.transform(pieces, span)).cast(SPANS)
+
+    sizes = lambda pieces: F.transform(pieces, lambda piece: F.length(F.substring_index(piece, VALUE, 1)).cast("bigint"))
+    spans = _let(pieces, lambda pieces: _let(_running(sizes(pieces), Column.__add__), lambda ends: found(pieces, ends)))
+    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(SPANS))
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -140,15 +173,28 @@ def redact(found: DataFrame, replacement: str = "[secret]") -> DataFrame:
 
     Texts without secrets stay as they are.
     """
-    def step(state: Column, span: Column) -> Column:
-        start = F.greatest(state["at"], span["start"])
-        kept = F.substring(state["source"], (state["at"] + 1).cast("int"), (start - state["at"]).cast("int"))
-        more = F.when(span["start"] >= state["at"], F.concat(kept, F.lit(replacement))).otherwise(F.lit(""))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["made"], more).alias("made"), state["source"].alias("source"))
-
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("made"), F.col("text").alias("source"))
-    clean = F.aggregate("spans", start, step, lambda s: F.concat(s["made"], F.substring(s["source"], (s["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    return found.select("doc_id", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")).alias("text"))
+    spans = F.col("spans")
+
+    def cut(text: Column, start: Column, end: Column) -> Column:
+        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def clean(reach: Column) -> Column:
+        """``reach`` tells for every secret how far it and those before it extend."""
+        before = lambda i: F.when(i > 0, reach[i - 1]).otherwise(F.lit(0).cast("bigint"))
+
+        def block(first: Column) -> Column:
+            """The text of some secrets, cut out first: finding a place takes time by its distance from the start."""
+            last = F.least(first + TOGETHER, F.size(reach)) - 1
+            piece = lambda part, i: F.when(spans[i]["start"] >= before(i), F.concat(
+                cut(part, before(i) - before(first), spans[i]["start"] - before(first)), F.lit(replacement))).otherwise("")
+            return _let(cut(F.col("text"), before(first), reach[last]),
+                        lambda part: F.array_join(F.transform(F.sequence(first, last), lambda i: piece(part, i)), ""))
+
+        blocks = F.transform(F.sequence(F.lit(0), F.size(reach) - 1, F.lit(TOGETHER)), block)
+        return F.concat(F.array_join(blocks, ""), cut(F.col("text"), F.element_at(reach, -1), F.lit(2**31 - 1) + F.element_at(reach, -1)))
+
+    made = _let(_running(F.transform("spans", lambda span: span["end"]), F.greatest), clean)
+    return found.select("doc_id", F.when(F.size("spans") > 0, made).otherwise(F.col("text")).alias("text"))
 
 
 def _listed(spans: Column, rules: tuple[Rule, ...]) -> Column:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -45,6 +46,18 @@ def test_tokens_equal_the_library(documents):
         assert found[row.doc_id].decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_every_character_and_confusable_words(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    path, swap = bpe.vocabulary_path(), str.maketrans("ab", "ba")
+    word = "a"
+    for _ in range(11):  # a word whose sums modulo a power of two equal those of its opposite
+        word += word.translate(swap)
+    texts = [f"a{chr(c)}1{chr(c)}{chr(c)}" for c in range(0x110000) if not 0xD800 <= c < 0xE000] + [word, word.translate(swap)]
+    ids, bounds = bpe.encoder(path).encode(texts)
+    want = tokenizers.Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [text for text, row, a, b in zip(texts, want, bounds[:-1], bounds[1:]) if row.ids != ids[a:b].tolist()] == []
+
+
 def test_packing_is_gapless_and_tight(documents):
     rows = packing.pack_documents(documents, bpe.vocabulary_path(), capacity=256).collect()
     sequences = {}
@@ -58,6 +71,12 @@ def test_packing_is_gapless_and_tight(documents):
         assert end <= 256
     assert len(sequences) <= -(-sum(row.length for row in rows) // 256) + 1
     assert {row.doc_id for row in rows} == set(range(documents.count()))
+    encoder = bpe.encoder(bpe.vocabulary_path())
+    for row in documents.collect():
+        ids = [*encoder.encode([row.text or ""])[0].tolist(), 0]
+        pieces = sorted((p for p in rows if p.doc_id == row.doc_id), key=lambda p: p.piece)
+        assert [p.start for p in pieces] == list(range(0, len(ids), 256))
+        assert [p.ids_crc32 for p in pieces] == [zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids[p.start:p.start + p.length])) for p in pieces]
 
 
 def test_repeated_bytes_go(documents):
@@ -158,6 +177,28 @@ def test_secrets_and_redaction(spark):
     assert by_id(secret_scan.redact(found))[1].text == 'é [secret]" and token=abc'
 
 
+def test_secrets_equal_a_plain_search(spark):
+    # Credentials and their surroundings are made up for the test.
+    r = random.Random(12)
+    pieces = ["token", "PassWord", "api_key", "apikey", "=", ":", " ", '"', "'", "AKIA", "QX7" * 6, "0af3" * 6, "abc123", "é", "ghp_", "k" * 36, "\n", "-"]
+    texts = ["".join(r.choice(pieces) for _ in range(r.randrange(40))) for _ in range(1500)]
+    texts += ["".join(f"é token={i:08d}zz, " for i in range(20_000))]
+    rows = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")  # ids repeat
+    want = [(text, sorted((m.start(), k, m.end()) for k, rule in enumerate(secret_scan.RULES)
+                          for m in re.finditer(rule.pattern, text) if len(m[rule.group]) >= rule.least)) for text in texts]
+    found = secret_scan.find_secrets(rows)
+    assert sorted((row.text, [tuple(s) for s in row.spans]) for row in found.collect()) == sorted(want)
+
+    def redacted(text, spans):
+        out, at = "", 0
+        for start, _, end in spans:
+            out += text[at:start] + "[secret]" if start >= at else ""
+            at = max(at, end)
+        return out + text[at:]
+
+    assert sorted(row.text for row in secret_scan.redact(found).collect()) == sorted(redacted(*row) for row in want)
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("abc[0-9]+d?efg") == [frozenset({"abc", "efg"}), frozenset({"abc", "def", "efg"})]
     assert secret_scan.trigram_query("[0-9a-f]+") == []
@@ -170,6 +211,17 @@ def test_languages_on_held_out_documents(spark, data_dir):
     assert right > 0.97
 
 
+def test_rare_languages_are_learned(spark):
+    """300 made-up languages, each with letters of its own, and one far more frequent than the others."""
+    word = lambda k, i: "".join(chr(0x4E00 + 8 * k + (i * 5 + j) % 8) for j in range(12))
+    rows = [(1000 * k + i, word(k, i), f"l{k:03d}") for k in range(300) for i in range(2000 if k == 0 else 3)]
+    made = spark.createDataFrame(rows, "id long, text string, lang string")
+    model = language_id.train(made)
+    assert len(model.languages) == 300
+    tried = language_id.identify(made.where("id % 1000 = 1"), model, id_column="id").collect()
+    assert sum(row.lang_pred == f"l{row.doc_id // 1000:03d}" for row in tried) >= 0.9 * 300
+
+
 def test_languages_without_text_or_labels(spark):
     rows = spark.createDataFrame([(1, None, None), (2, "12 !", None), (3, "word", None)], "id long, text string, lang string")
     found = language_id.identify(rows, language_id.train(rows), id_column="id").collect()

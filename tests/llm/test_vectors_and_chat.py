@@ -1,6 +1,7 @@
 """Vector operators against brute force, and chat windows by reading them back."""
 
 import math
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -68,6 +69,18 @@ def test_chat_windows_hold_every_turn_once(spark):
     assert [turn for w in windows if w.conv_id == 2 for turn in chat.read_turns(w.text)] == [("", ""), ("assistant", "a\nb")]
 
 
+def test_late_system_turn_leads_later_windows(spark):
+    # Turns made up for the test.
+    turns = [("user", "hi"), ("system", "Be brief."), ("system", "Be kind.")] + [(("user", "assistant")[i % 2], f"{i} " + "word " * 30) for i in range(20)]
+    rows = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    windows = chat.chat_windows(rows, budget=120).orderBy("window").collect()
+    assert [turn for w in windows for turn in chat.read_turns(w.text)] == turns
+    assert len(windows) > 3 and all(w.tokens <= 120 for w in windows)
+    assert all(w.text.startswith("<|again|>system\nBe brief.") and w.text.count("Be brief.") == 1 for w in windows[1:])
+    counted = [sum(len(re.findall(r"\w+|[^\w\s]", body)) + 3 for body in re.findall(r"<\|(?:turn|again)\|>\w*\n(.*?)<\|end", w.text, re.DOTALL)) for w in windows]
+    assert counted == [w.tokens for w in windows]
+
+
 def test_digests_count_turns(spark):
     rows = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "hello")], "conv_id long, turn long, role string, text string")
     row = chat.transcript_digests(chat.chat_windows(rows)).select("n_turns", "loss_chars", F.length("turns_sha256").alias("digits")).first()
