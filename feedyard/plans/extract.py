@@ -7,9 +7,9 @@ failed run leaves the target as it was.
 
 Plan shape: the inventory is a small text aggregate; the extract itself is CSV scans
 (one per header layout) -> projection -> per-partition limit -> one final limit task
--> write. An unordered cap first picks only as many objects as it needs (rounds of
-growing size), so a 100,000-row extract of a huge store reads a few objects; an ordered
-cap is a top-k. With a cap the single output part costs no extra shuffle (the limit
+-> write. An unordered cap opens only as many objects as it needs, by their record counts, so
+a 100,000-row extract of a huge store reads a few objects. With an ``inventory`` table a
+later run also examines new and replaced objects only. An ordered cap is a top-k. With a cap the single output part costs no extra shuffle (the limit
 already yields one partition); without a cap a single part is made by one shuffle so
 the scan stays parallel.
 """
@@ -27,7 +27,7 @@ from feedyard.operators.preview import show
 from feedyard.operators.views import temp_view
 from feedyard.session import job_session
 from feedyard.sinks.csv import write_csv
-from feedyard.sources.landing import LandingScan
+from feedyard.sources.landing import LandingScan, incremental_scan
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ class Extract:
     report: str | None = None         # where to write the objects skipped for their header
     statement: str | None = None      # SQL over the view ``source``, which holds ``columns`` of all objects
     preview: int = 0                  # rows to show before the write
+    inventory: str | None = None      # table that keeps what earlier runs found out about the objects
 
 
 @dataclass
@@ -131,7 +132,8 @@ def run_extract(spark: SparkSession, extract: Extract, *, count_source: bool = F
     reason = check_extract(extract)
     if reason:
         raise ExtractError(f"{extract.name}: {reason}")
-    scan = scan or LandingScan(spark, extract.source)
+    if scan is None:
+        scan = incremental_scan(spark, extract.source, extract.inventory) if extract.inventory else LandingScan(spark, extract.source)
     if extract.statement is not None:
         scan = scan.in_session(job_session(scan.spark))
     records = extract_records(scan, extract, allow_empty)

@@ -7,8 +7,8 @@ matches every file of one read to a single schema by position, which would silen
 swap columns between such objects. This module reads them correctly:
 
 1. *Inventory.* One text scan over the matching objects finds each object's first
-   line (its header), its line end, its size and whether any line holds an odd number
-   of quotes (a quoted line break). Only a tiny per-object aggregate leaves the tasks;
+   line (its header), its line end, its size, its number of records and whether any line
+   holds an odd number of quotes (a quoted line break). Only a tiny per-object aggregate leaves the tasks;
    the result has one row per object, like the file listing Spark keeps on the driver
    anyway. A trusted inventory (``known``) can replace this pass.
 2. *Scan.* Objects that share a header layout and a line end are read together by
@@ -27,13 +27,16 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -43,8 +46,8 @@ from feedyard.session import job_session
 
 BOM = "\ufeff"
 CORRUPT = "_corrupt_record"
-# Longest header kept from an object's first line; a longer first line is no header.
-HEADER_LIMIT = 1 << 20
+MOST_FIELDS = 20480  # surplus fields that a record may have beyond its header's names
+csv.field_size_limit(2**31 - 1)  # a header's names may have any length
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,7 @@ class LandingObject:
     has_bom: bool        # a BOM still in the first line (the text reader drops UTF-8 ones)
     size: int = 0        # bytes
     line_safe: bool = False  # no quoted line break: may be read line by line, split
-    problem: str | None = None  # why the first line cannot serve as a header
+    records: int | None = None  # records that it has at least; None if they weren't counted
 
 
 def parse_header(first_line: str) -> tuple[str, tuple, str, bool]:
@@ -91,6 +94,11 @@ def resolve(names: tuple, columns: list[str]) -> tuple[list[int] | None, str | N
     return positions, None
 
 
+def readable(path: str) -> str:
+    """An object's path from a listing as readers take it: without URL escapes, and not as a glob."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(path))
+
+
 class LandingScan:
     """The objects matching a path or glob, listed once when the scan is created.
 
@@ -138,7 +146,7 @@ class LandingScan:
     # -- inventory --------------------------------------------------------------------
     def inventory(self) -> DataFrame:
         """One row per non-empty object: path, first line (header with line end), size,
-        and whether any text line holds an odd number of quotes."""
+        whether any text line holds an odd number of quotes, and how many lines aren't blank."""
         lines = self._lines.select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block_start"),
@@ -148,31 +156,27 @@ class LandingScan:
         # The first line is the smallest row id within the object's first block (that
         # block is read by one task, in order). A text line with an odd number of quotes
         # opens or closes a quoted line break.
-        # Only a bounded prefix of the first line is kept, so an object without line
-        # breaks cannot pull a huge value through the aggregate or to the driver.
         first = F.when(F.col("block_start") == 0, F.monotonically_increasing_id())
         odd = ((F.length("value") - F.length(F.translate("value", '"', ""))) % 2).cast("int")
-        head = F.struct(F.substring("value", 1, HEADER_LIMIT + 1).alias("text"),
-                        F.col("value").endswith("\r").alias("crlf"))
+        crlf = F.col("value").endswith("\r")
+        filled = F.col("value").rlike(r"[^\x00-\x20]")
         return (lines.withColumn("first", F.coalesce(first, F.lit(2 ** 63 - 1)))
                 .groupBy("path")
-                .agg(F.min_by(head, "first").alias("head"),
+                .agg(F.min_by("value", "first").alias("first_line"),
                      F.max("file_size").alias("size"),
-                     F.max(odd).alias("unbalanced"))
-                .select("path", F.col("head.text").alias("first_line"), F.col("head.crlf").alias("crlf"),
-                        "size", "unbalanced"))
+                     F.max(odd).alias("unbalanced"),
+                     F.count_if(filled).alias("lines"),
+                     F.count_if(filled & crlf).alias("crlf_lines")))
 
     def objects(self) -> list[LandingObject]:
         if self._objects is None:
             found = []
             for row in self.inventory().collect():
-                size, safe = int(row.size or 0), not row.unbalanced
-                if len(row.first_line) > HEADER_LIMIT:
-                    found.append(LandingObject(row.path, "", (), "\r\n" if row.crlf else "\n", False, size,
-                                               line_safe=safe, problem="first line too long for a header"))
-                    continue
                 header, names, sep, bom = parse_header(row.first_line)
-                found.append(LandingObject(row.path, header, names, sep, bom, size, line_safe=safe))
+                safe = not row.unbalanced
+                # Where records end with CRLF, a line with a bare LF goes on in the next one.
+                records = max(0, (row.crlf_lines if sep == "\r\n" else row.lines) - 1) if safe else None
+                found.append(LandingObject(row.path, header, names, sep, bom, int(row.size or 0), safe, records))
             self._objects = sorted(found, key=lambda o: o.path)
         return self._objects
 
@@ -187,7 +191,7 @@ class LandingScan:
         for obj in self.objects():
             _, reason = resolve(obj.names, columns)
             if reason:
-                out.append((obj.path, obj.header, obj.problem or reason))
+                out.append((obj.path, obj.header, reason))
         out.extend((p, "", "empty object") for p in self.empty_objects())
         return out
 
@@ -211,11 +215,35 @@ class LandingScan:
                   .option("escape", '"')
                   .option("lineSep", line_sep)
                   .option("mode", "PERMISSIVE")
+                  .option("maxColumns", str(MOST_FIELDS + len(schema)))
                   .option("columnNameOfCorruptRecord", CORRUPT))
         if self.skip_vanished:
             reader = reader.option("ignoreMissingFiles", "true")
         return reader
 
+    def _load(self, reader, paths: list[str]) -> DataFrame | None:
+        """The objects at ``paths``; with ``skip_vanished``, those that still exist, or None."""
+        while paths:
+            try:
+                return reader.csv([readable(p) for p in paths])
+            except AnalysisException as err:
+                left = self._existing(paths) if self.skip_vanished and _not_found(err) else paths
+                if len(left) == len(paths):
+                    raise
+                paths = left
+        return None
+
+    def _existing(self, paths: list[str]) -> list[str]:
+        """Those of ``paths`` that a new listing of their folders still has."""
+        found = set()
+        for folder in sorted({p.rpartition("/")[0] for p in paths}):
+            try:
+                found.update(map(_norm, self.spark.read.format("binaryFile").load(readable(folder)).inputFiles()))
+            except AnalysisException as err:
+                if not _not_found(err):
+                    raise
+        return [p for p in paths if _norm(p) in found]
+
     def _scan(self, objects: list[LandingObject], width_of, select, *, line_numbers: bool,
               field_counts: bool) -> list[DataFrame]:
         """One read per (layout key, line end, method) group of ``objects``.
@@ -236,7 +264,9 @@ class LandingScan:
             fields = [StructField(f"_c{i}", StringType()) for i in range(width)]
             if field_counts:
                 fields.append(StructField(CORRUPT, StringType()))
-            df = self._reader(sep, StructType(fields), whole_objects=how == "whole").csv(paths)
+            df = self._load(self._reader(sep, StructType(fields), whole_objects=how == "whole"), paths)
+            if df is None:
+                continue
             cols = [F.col("_metadata.file_path").alias("path")] + select(key)
             if field_counts:
                 cols.append(F.coalesce(field_count(F.col(CORRUPT)), F.lit(width)).alias("n_fields"))
@@ -273,30 +303,27 @@ class LandingScan:
             return self.spark.createDataFrame([], schema)
         return reduce(DataFrame.unionByName, frames)
 
-    def first_records(self, columns: list[str], n: int, *, first_bytes: int = 64 << 20) -> DataFrame:
+    def first_records(self, columns: list[str], n: int) -> DataFrame:
         """Any ``n`` records of the usable objects (all of them when fewer).
 
-        Only as many objects are read as the cap needs: objects are taken in rounds,
-        the first holding about ``first_bytes`` of data and each next one four times
-        more, until the rounds hold ``n`` records. A cap over a huge store therefore
-        reads a few objects, not the whole store, and never gathers more than ``n``
-        rows per partition into the final task.
+        Only as many objects are opened as the cap needs, chosen by the inventory's record
+        counts. Objects without a count (those with quoted line breaks) come last, and are
+        counted in rounds of four times as many objects until there are ``n`` records. So a
+        capped read of a huge store opens a few objects, and no more than ``n`` rows of each
+        of their partitions reach the final task.
         """
         usable = self.usable_objects(columns)
-        if sum(o.size for o in usable) <= first_bytes:
-            return self.records(columns).limit(n)
-        chosen, have, budget, i = [], 0, first_bytes, 0
-        while have < n and i < len(usable):
-            batch, size = [], 0
-            while i < len(usable) and (size < budget or not batch):
-                batch.append(usable[i].path)
-                size += usable[i].size
-                i += 1
+        chosen, have, together = [], 0, 8
+        for obj in sorted((o for o in usable if o.records), key=lambda o: (-o.records, o.path)):
+            if have >= n:
+                break
+            chosen.append(obj.path)
+            have += obj.records
+        others = [o.path for o in usable if o.records is None]
+        while have < n and others:
+            batch, others, together = others[:together], others[together:], together * 4
             have += self.subset(batch).records(columns).limit(n - have).count()
             chosen += batch
-            budget *= 4
-        if i >= len(usable):
-            return self.records(columns).limit(n)
         return self.subset(chosen).records(columns).limit(n)
 
     def all_records(self, *, field_counts: bool = True, line_numbers: bool = False) -> DataFrame:
@@ -325,6 +352,10 @@ class LandingScan:
         return StructType(fields)
 
 
+def _not_found(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err)
+
+
 def _exact_case(spark: SparkSession) -> bool:
     return spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
 
@@ -381,7 +412,7 @@ def number_lines(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------
 
 INVENTORY_SCHEMA = ("path string, header string, names array<string>, line_sep string, has_bom boolean, "
-                    "size bigint, line_safe boolean, problem string, modified timestamp")
+                    "size bigint, line_safe boolean, records bigint, modified timestamp")
 
 
 def incremental_scan(spark: SparkSession, source: str | list[str], inventory_table: str, *,
@@ -395,20 +426,20 @@ def incremental_scan(spark: SparkSession, source: str | list[str], inventory_tab
     reader = session.read.format("binaryFile")
     if skip_vanished:
         reader = reader.option("ignoreMissingFiles", "true")
-    listed = {_norm(r.path): r for r in reader.load(source).select("path", "length", "modificationTime").collect()}
+    listed = {_norm(r.path): r for r in reader.load(source).select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime").collect()}
     known: dict[str, LandingObject] = {}
     try:
-        saved = session.read.parquet(inventory_table)
+        saved = session.read.schema(INVENTORY_SCHEMA).parquet(inventory_table)
         key = F.regexp_replace("path", "^([A-Za-z0-9+.-]+):/+", "$1:")
         wanted = session.createDataFrame([(k, r.length, r.modificationTime) for k, r in listed.items()],
                                          "key string, size bigint, modified timestamp")
         for r in saved.withColumn("key", key).join(wanted, ["key", "size", "modified"]).collect():
             known[r.key] = LandingObject(r.path, r.header, tuple(r.names), r.line_sep, r.has_bom,
-                                         r.size, r.line_safe, r.problem)
+                                         r.size, r.line_safe, r.records)
     except Exception as err:  # no table yet
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    new_paths = [r.path for k, r in listed.items() if k not in known]
+    new_paths = [readable(r.path) for k, r in listed.items() if k not in known]
     found = list(known.values())
     if new_paths:
         fresh = LandingScan(session, new_paths, skip_vanished=skip_vanished).objects()
@@ -417,7 +448,7 @@ def incremental_scan(spark: SparkSession, source: str | list[str], inventory_tab
         for o in fresh:
             r = listed[_norm(o.path)]
             rows.append((o.path, o.header, list(o.names), o.line_sep, o.has_bom, o.size, o.line_safe,
-                         o.problem, r.modificationTime))
+                         o.records, r.modificationTime))
         session.createDataFrame(rows, INVENTORY_SCHEMA).write.mode("append").parquet(inventory_table)
     scan = LandingScan(session, source, skip_vanished=skip_vanished, known=found)
     scan.listed = sorted(r.path for r in listed.values())

@@ -130,18 +130,25 @@ def test_scan_needs_no_shuffle(spark, tmp_path):
     assert "ReadSchema: struct<_c0:string,_c1:string>" in plan or "FileScan csv" in plan
 
 
-def test_first_records_reads_objects_in_rounds(spark, tmp_path):
+@pytest.mark.parametrize("value", ["v", '"a\nb"'])
+def test_capped_read_opens_few_objects(spark, tmp_path, value):
+    """Record counts choose the objects; those with quoted line breaks are counted in rounds."""
     d = str(tmp_path)
     all_rows = set()
     for i in range(12):
-        rows = [(f"{i}-{j}", f"v{j}") for j in range(10)]
-        all_rows.update(rows)
-        write_object(d, f"o{i:02d}.csv", "ID,DATA\n" + "".join(f"{a},{b}\n" for a, b in rows))
+        all_rows.update((f"{i}-{j}", value.strip('"')) for j in range(10))
+        write_object(d, f"o{i:02d}.csv", "ID,DATA\n\n" + "".join(f"{i}-{j},{value}\n" for j in range(10)) + " \n", crlf=value == "v" and i % 2 == 1)
+    write_object(d, "none.csv", "ID,DATA\n")
     scan = LandingScan(spark, os.path.join(d, "*.csv"))
-    for n in [1, 25, 120, 500]:
-        got = [tuple(r) for r in scan.first_records(["ID", "DATA"], n, first_bytes=100).select("ID", "DATA").collect()]
-        assert len(got) == min(n, 120)
-        assert len(set(got)) == len(got) and set(got) <= all_rows
+    for n, files in [(1, 1), (25, 3), (120, 12), (500, 12)]:
+        df = scan.first_records(["ID", "DATA"], n)
+        got = [(r.ID, r.DATA) for r in df.collect() if r.ID != " "]
+        assert set(got) <= all_rows and len(set(got)) == len(got)
+        if value == "v":
+            assert len(got) == min(n, 120)
+            assert len(df.inputFiles()) == files
+        else:
+            assert len(df.inputFiles()) == (8 if n < 80 else 12)
 
 
 def test_known_inventory_skips_the_header_pass(spark, tmp_path):
@@ -176,21 +183,61 @@ def test_objects_without_quoted_line_breaks_are_split(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
-def test_first_line_without_header_shape_is_bounded(spark, tmp_path):
-    import feedyard.sources.landing as landing
+def test_very_long_header(spark, tmp_path):
     d = str(tmp_path)
-    write_object(d, "ok.csv", "ID,DATA\n1,a\n")
-    write_object(d, "long.csv", "ID,DATA," + "x" * 5000 + "\n1,a,b\n")
-    before = landing.HEADER_LIMIT
-    landing.HEADER_LIMIT = 1000
-    try:
-        scan = LandingScan(spark, os.path.join(d, "*.csv"))
-        reasons = {os.path.basename(p): why for p, _, why in scan.unusable(["ID", "DATA"])}
-        assert reasons == {"long.csv": "first line too long for a header"}
-        assert [tuple(r) for r in scan.records(["ID", "DATA"]).select("ID", "DATA").collect()] == [("1", "a")]
-        assert scan.all_records(field_counts=False).count() == 2
-    finally:
-        landing.HEADER_LIMIT = before
+    write_object(d, "long.csv", "ID,DATA," + "x" * 2_000_000 + "\n1,a,b\n")
+    write_object(d, "wide.csv", "ID,DATA" + "".join(f",c{i}" for i in range(25_000)) + "\n2,b" + ",z" * 25_000 + "\n")
+    scan = LandingScan(spark, os.path.join(d, "*.csv"))
+    assert sorted((r.ID, r.DATA) for r in scan.records(["ID", "DATA"]).collect()) == [("1", "a"), ("2", "b")]
+
+
+def test_awkward_object_names(spark, tmp_path):
+    from feedyard.plans.batch import run_extracts
+    from feedyard.plans.extract import Extract
+    from feedyard.sources.landing import incremental_scan
+    d = str(tmp_path / "in store")
+    names = ["a b.csv", "c%20d.csv", "é+[1].csv", "{x,y}.csv"]
+    for i, name in enumerate(names):
+        write_object(d, name, f"ID,DATA\n{i},v\n")
+    for scan in (LandingScan(spark, d + "/*.csv"), incremental_scan(spark, d + "/*.csv", str(tmp_path / "seen")),
+                 incremental_scan(spark, d + "/*.csv", str(tmp_path / "seen"))):
+        assert sorted(r.ID for r in scan.records(["ID"]).collect()) == ["0", "1", "2", "3"]
+    done = run_extracts(spark, [Extract(d + "/*.csv", str(tmp_path / f"out {i}")) for i in range(2)])
+    assert [r.rows_written for r in done] == [4, 4]
+
+
+def test_objects_lost_after_the_inventory(spark, tmp_path):
+    for folder in ("kept", "gone"):
+        for i in range(3):
+            write_object(str(tmp_path / folder), f"{i} {folder}.csv", f"ID,DATA\n{folder}{i},v\n")
+    scan = LandingScan(spark, str(tmp_path / "*/*.csv"), skip_vanished=True)
+    strict = LandingScan(spark, str(tmp_path / "*/*.csv"))
+    assert len(scan.objects()) == len(strict.objects()) == 6
+    for path in (*(tmp_path / "gone").iterdir(), tmp_path / "kept" / "1 kept.csv"):
+        path.unlink()
+    (tmp_path / "gone").rmdir()
+    assert sorted(r.ID for r in scan.records(["ID"]).collect()) == ["kept0", "kept2"]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        strict.records(["ID"])
+    for path in (tmp_path / "kept").iterdir():
+        path.unlink()
+    assert scan.records(["ID"]).collect() == []
+
+
+def test_second_extract_examines_no_known_object(spark, tmp_path, monkeypatch):
+    from feedyard.plans.extract import Extract, run_extract
+    d = str(tmp_path / "in")
+    for i in range(5):
+        write_object(d, f"{i}.csv", "ID,DATA\n" + "1,a\n" * 10)
+    extract = Extract(d + "/*.csv", str(tmp_path / "out"), row_cap=15, inventory=str(tmp_path / "seen"))
+    assert run_extract(spark, extract).rows_written == 15
+    examined, inventory = [], LandingScan.inventory
+    monkeypatch.setattr(LandingScan, "inventory", lambda self: examined.extend(self.listed) or inventory(self))
+    assert run_extract(spark, extract).rows_written == 15
+    assert examined == []
+    write_object(d, "new.csv", "ID,DATA\n" + "2,b\n" * 20)
+    assert run_extract(spark, extract).rows_written == 15
+    assert [os.path.basename(p) for p in examined] == ["new.csv"]
 
 
 def test_incremental_inventory_only_reads_new_objects(spark, tmp_path):
