@@ -110,10 +110,24 @@ def test_count_uses_partial_aggregation(spark):
     assert plan.count("HashAggregate") >= 2
 
 
-def test_two_level_top_rows_equals_single_level(spark):
+def test_top_rows_of_many_partitions(spark):
     from feedyard.operators.limit import top_rows
     df = spark.range(0, 5000, 1, 40).select((F.col("id") * 7919 % 5003).alias("k"), "id")
-    one = [tuple(r) for r in top_rows(df, 50, [F.col("k"), F.col("id")]).collect()]
-    two = [tuple(r) for r in top_rows(df, 50, [F.col("k"), F.col("id")], final_rows=100).collect()]
-    assert one == two == sorted(one)
-    assert len(one) == 50
+    found = [tuple(r) for r in top_rows(df, 50, [F.col("k"), F.col("id")]).collect()]
+    assert found == sorted(tuple(r) for r in df.collect())[:50]
+
+
+def test_ordered_cap_sorts_only_rows_up_to_its_cut_off(spark):
+    from feedyard.operators.limit import cap, rows_to_cut_off
+    values = [str(i * 7919 % 100_003) for i in range(20_000)] + [" 007 ", "0", "00", "", None, None, "x1", "é", "12a", "7" * 40] + ["55555"] * 3000
+    df = spark.createDataFrame([(v, str(i)) for i, v in enumerate(values)], "ID string, DATA string").repartition(12)
+
+    def order(row):
+        digits = (row[0] or "").strip(" ")
+        number = digits.isascii() and digits.isdigit()
+        return (not number, int(digits) if number else 0, row[0] is None, row[0] or "", row[1])
+
+    rows = sorted(map(tuple, df.collect()), key=order)
+    for n in (0, 1, 100, 13_000, 23_005, len(rows), len(rows) + 5):
+        assert [tuple(r) for r in cap(df, n, "ID").collect()] == rows[:n]
+    assert 100 <= rows_to_cut_off(df, 100, "ID").count() < 200
