@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from feedyard.functions.locations import landing_parts
 from feedyard.plans.batch import run_extracts
 from feedyard.plans.extract import DEFAULT_CAP, Extract
-from feedyard.sinks.csv import write_csv
 from feedyard.sources.landing import LandingScan
 
 ID_DATA = ["ID", "DATA"]
@@ -45,20 +44,20 @@ def null_profile(spark: SparkSession, scan: LandingScan) -> DataFrame:
                  F.sum("null_data").cast("bigint").alias("null_data")))
 
 
-def surplus_fields(scan: LandingScan) -> DataFrame:
-    """Every record line with its object, number and count of surplus fields."""
-    lines = scan.all_records(field_counts=True, line_numbers=True)
-    return lines.select(
-        "path", "line_no", (F.col("n_fields") - F.col("n_names")).cast("int").alias("n_extra"))
+QUARANTINE = "path string, line_no bigint, n_extra int, line string, quarantined boolean"
 
 
-def extra_field_quarantine(scan: LandingScan, quarantine_target: str, clean_target: str) -> DataFrame:
-    """Lines carrying more fields than their header names, written apart from the clean
-    ones; returns the quarantined lines."""
-    lines = surplus_fields(scan)
-    write_csv(lines.where("n_extra > 0"), quarantine_target)
-    write_csv(lines.where("n_extra <= 0").select("path", "line_no"), clean_target)
-    return lines.where("n_extra > 0")
+def extra_field_quarantine(scan: LandingScan, target: str) -> DataFrame:
+    """Set lines aside that carry more fields than their header names; returns them.
+
+    One scan writes all lines, with their text, as a parquet table at ``target``. Its folders
+    ``quarantined=true`` and ``quarantined=false`` keep those lines apart from the clean ones.
+    """
+    lines = scan.all_records(field_counts=True, line_numbers=True, texts=True)
+    extra = (F.col("n_fields") - F.col("n_names")).cast("int")
+    (lines.select("path", "line_no", extra.alias("n_extra"), "line", (extra > 0).alias("quarantined"))
+     .write.mode("overwrite").partitionBy("quarantined").parquet(target))
+    return scan.spark.read.schema(QUARANTINE).parquet(target).where("quarantined").drop("quarantined")
 
 
 def daily_extract_counts(spark: SparkSession, scan: LandingScan, target_root: str,

@@ -326,20 +326,28 @@ class LandingScan:
             chosen += batch
         return self.subset(chosen).records(columns).limit(n)
 
-    def all_records(self, *, field_counts: bool = True, line_numbers: bool = False) -> DataFrame:
+    def all_records(self, *, field_counts: bool = True, line_numbers: bool = False, texts: bool = False) -> DataFrame:
         """Every record of every object whatever its header: ``path`` and, optionally,
         ``first_field``, ``n_fields``, ``n_names`` and ``line_no``. Counting rows of
-        this frame counts record lines."""
+        this frame counts record lines. ``texts``, for use with field counts, adds ``line``, the
+        record as CSV: as it stands in the object if it has more or fewer fields than the
+        header, else written anew from its fields."""
+        dialect = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
         def select(width):
             # The first field is kept with field counts because Spark does not read the
             # corrupt-record column of a raw CSV scan on its own.
-            return [F.col("_c0").alias("first_field")] if field_counts else []
+            columns = [F.col("_c0").alias("first_field")] if field_counts else []
+            if texts:
+                fields = F.struct(*[f"_c{i}" for i in range(max(width, 1))])
+                columns.append(F.coalesce(F.col(CORRUPT), F.to_csv(fields, dialect)).alias("line"))
+            return columns
 
         frames = self._scan(self.objects(), lambda o: len(o.names), select,
                             line_numbers=line_numbers, field_counts=field_counts)
         if not frames:
-            schema = "path string" + (", first_field string, n_fields int, n_names int" if field_counts else "")
+            schema = "path string" + (", first_field string" if field_counts else "") + (", line string" if texts else "")
+            schema += ", n_fields int, n_names int" if field_counts else ""
             schema += ", line_no bigint" if line_numbers else ""
             return self.spark.createDataFrame([], schema)
         return reduce(DataFrame.unionByName, frames)

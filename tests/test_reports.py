@@ -55,14 +55,17 @@ def test_null_profile_counts_header_only_objects(spark, store):
     assert got == [("id_data", "2024-03-01", 9, 2, 2), ("id_data", "2024-03-02", 0, 0, 0)]
 
 
-def test_surplus_fields_are_quarantined(spark, store, tmp_path):
-    scan = scan_of(spark, store, "*/*/*.csv")
-    q, c = str(tmp_path / "q"), str(tmp_path / "c")
-    out = landing_reports.extra_field_quarantine(scan, q, c)
-    got = [(base(r.path), r.line_no, r.n_extra) for r in out.collect()]
-    assert got == [("e.csv", 7, 1)]
-    assert read_back(spark, q, schema="path string, line_no bigint, n_extra int").count() == 1
-    assert read_back(spark, c, schema="path string, line_no bigint").count() == 8 + 1 + 2 + 7 - 1 + 2
+def test_surplus_fields_are_quarantined(spark, tmp_path):
+    d = str(tmp_path / "in")
+    lines = ["1,a", '2,"b, ""c"""', '3,d,"e, f",g', "4", " 5 ,h", "6,i,", '7,"j\nk"', '8,"j\nk",l']
+    write_object(d, "a.csv", "\n".join(["ID,DATA", *lines]) + "\n")
+    write_object(d, "b.csv", "DATA\nx\ny,z\n", crlf=True)
+    target = str(tmp_path / "out")
+    found = landing_reports.extra_field_quarantine(LandingScan(spark, d + "/*.csv"), target)
+    assert sorted((r.path[-5:], r.line_no, r.n_extra, r.line) for r in found.collect()) == [
+        ("a.csv", 3, 2, lines[2]), ("a.csv", 6, 1, lines[5]), ("a.csv", 8, 1, lines[7]), ("b.csv", 2, 1, "y,z")]
+    clean = spark.read.parquet(target + "/quarantined=false").orderBy("path", "line_no").collect()
+    assert [r.line for r in clean] == [lines[0], lines[1], lines[3], lines[4], lines[6], "x"]
 
 
 def test_daily_extract_counts(spark, store, tmp_path):
