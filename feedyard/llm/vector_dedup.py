@@ -58,20 +58,101 @@ def leaves(tree: Split | int, rows: np.ndarray, spill: float) -> Iterator[tuple[
             todo += [(tree.low, own[along <= tree.middle + spill]), (tree.high, own[along >= tree.middle - spill])]
 
 
-def near_pairs(vectors: DataFrame, *, cosine: float = 0.93, trees: int = 6, spill: float = 0.03, leaf_rows: int = 4096,
+def _least_reachable(linked: np.ndarray, ids: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that links reach from each row and each column of a matrix of links."""
+    least, other_least = ids.copy(), others.copy()
+    across, back = linked, np.ascontiguousarray(linked.T)
+    todo, other_todo = linked.any(1), linked.any(0)
+    for start in np.flatnonzero(todo):
+        if todo[start]:
+            todo[start] = False
+            rows, columns, ahead = [np.array([start])], [], np.array([start])
+            while len(ahead):
+                reached = np.flatnonzero(_any(across, ahead) & other_todo)
+                other_todo[reached] = False
+                ahead = np.flatnonzero(_any(back, reached) & todo)
+                todo[ahead] = False
+                columns.append(reached)
+                rows.append(ahead)
+            row, column = np.concatenate(rows), np.concatenate(columns)
+            least[row] = other_least[column] = min(ids[row].min(), others[column].min())
+    return least, other_least
+
+
+def _any(linked: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Columns that link with any of ``rows``, without a copy of all these rows at once."""
+    found = np.zeros(linked.shape[1], bool)
+    for start in range(0, len(rows), 256):
+        found |= linked[rows[start:start + 256]].any(0)
+    return found
+
+
+def cell_links(cell: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """Links between two blocks of a leaf (or within one) that no earlier leaf has, summed up by row.
+
+    Returns id, others (copies of the rows linked with it) and least (the smallest id that these
+    links reach) for rows with links. A dense cell has millions of links, so they stay one matrix
+    of truth values and never become rows.
+    """
+    leaf, first, second = cell.leaf.iloc[0], cell["first"].iloc[0], cell["second"].iloc[0]
+    a, b = (cell, cell) if first == second else (cell[cell.own == first], cell[cell.own == second])
+    earlier = sorted({x for own in cell.leaves for x in own if x < leaf})
+    places = {x: i for i, x in enumerate(earlier)}
+
+    def marks(rows: pd.DataFrame) -> np.ndarray:
+        made = np.zeros((len(rows), len(earlier)), np.float32)
+        for i, own in enumerate(rows.leaves):
+            made[i, [places[x] for x in own if x < leaf]] = 1
+        return made
+
+    if not len(a) or not len(b):
+        return pd.DataFrame({"id": cell.id[:0], "others": np.zeros(0, np.int64), "least": cell.id[:0]})
+    x, y, ids, others = matrix(a.vector), matrix(b.vector), a.id.to_numpy(), b.id.to_numpy()
+    length, other_length = np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1)
+    seen, other_seen, linked = marks(a), marks(b), np.zeros((len(x), len(y)), bool)
+    for start in range(0, len(x), 512):
+        part = slice(start, start + 512)
+        near = (x[part] @ y.T) / length[part, None] / other_length
+        linked[part] = near >= cosine
+        # The product of matrices may round otherwise than that of two vectors.
+        i, j = np.nonzero(np.abs(near - cosine) <= 1e-9)
+        for k in range(0, len(i), 10_000):
+            row, column = i[k:k + 10_000] + start, j[k:k + 10_000]
+            linked[row, column] = (x[row] * y[column]).sum(1) / (length[row] * other_length[column]) >= cosine
+        row, column = np.flatnonzero(linked[part].any(1)) + start, np.flatnonzero(linked[part].any(0))
+        if earlier and len(row):
+            linked[np.ix_(row, column)] &= seen[row] @ other_seen[column].T == 0  # else an earlier leaf has the link
+    if first == second:
+        np.fill_diagonal(linked, False)
+    copies, other_copies = a.copies.to_numpy(np.int64), b.copies.to_numpy(np.int64)
+    sums = np.array([other_copies[row].sum() for row in linked], np.int64)
+    other_sums = np.array([copies[column].sum() for column in np.ascontiguousarray(linked.T)], np.int64)
+    if first == second:
+        np.fill_diagonal(linked, sums > 0)  # a row reaches itself, so both sides agree
+    least, other_least = _least_reachable(linked, ids, others)
+    found = pd.DataFrame({"id": ids, "others": sums, "least": least})
+    if first != second:
+        found = pd.concat([found, pd.DataFrame({"id": others, "others": other_sums, "least": other_least})])
+    return found[found.others > 0]
+
+
+def near_links(vectors: DataFrame, *, cosine: float = 0.93, trees: int = 6, spill: float = 0.03, leaf_rows: int = 4096,
                sample_rows: int = 20_000, block_rows: int = 4096) -> DataFrame:
-    """Pairs ``a < b`` of ids with one label and a cosine of at least ``cosine``, each once.
+    """Links between rows with one label and a cosine of at least ``cosine``, summed up by row.
 
-    ``vectors`` has id, label and vector, all usable. Splits are fitted on about ``sample_rows``
-    rows; all rows go through the trees. A leaf with more than ``block_rows`` rows of a label is
-    compared block by block, so a dense cluster is spread over tasks and stays whole.
+    ``vectors`` has id, label, vector and copies, all usable. Returns id, others and least, in
+    several rows per id: the sum of ``others`` is the number of copies of all rows linked with it, and
+    the pairs of id and least connect the same rows as all links do. Splits are fitted on about
+    ``sample_rows`` rows; all rows go through the trees. A leaf with more than ``block_rows`` rows of a
+    label is compared block by block, so a dense cluster is spread over tasks and stays whole.
     """
     count = vectors.count()
     share = min(1.0, sample_rows / max(count, 1))
     chosen = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)).select("vector").toPandas()
     id_type = vectors.schema["id"].dataType.simpleString()
+    returned = f"id {id_type}, others long, least {id_type}"
     if not len(chosen):
-        return vectors.sparkSession.createDataFrame([], f"a {id_type}, b {id_type}")
+        return vectors.sparkSession.createDataFrame([], returned)
     unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
     forest = grow(unit(matrix(chosen.vector)), trees, max(16, int(leaf_rows * share)), spill)
 
@@ -86,8 +167,8 @@ def near_pairs(vectors: DataFrame, *, cosine: float = 0.93, trees: int = 6, spil
                             reached[i].append(leaf)
                 yield batch.assign(leaves=reached)
 
-    names = f"id {id_type}, label {vectors.schema['label'].dataType.simpleString()}, vector array<double>, leaves array<long>"
-    routed = stored(vectors.select("id", "label", "vector").mapInPandas(route, names), "routed").withColumn("leaf", F.explode("leaves"))
+    names = f"id {id_type}, label {vectors.schema['label'].dataType.simpleString()}, vector array<double>, copies long, leaves array<long>"
+    routed = stored(vectors.select("id", "label", "vector", "copies").mapInPandas(route, names), "routed").withColumn("leaf", F.explode("leaves"))
     blocks = routed.groupBy("label", "leaf").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     cells = (routed.join(blocks, ["label", "leaf"]).withColumn("own", own)
@@ -95,33 +176,9 @@ def near_pairs(vectors: DataFrame, *, cosine: float = 0.93, trees: int = 6, spil
              .withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")}))
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        leaf, first, second = cell.leaf.iloc[0], cell["first"].iloc[0], cell["second"].iloc[0]
-        a, b = (cell, cell) if first == second else (cell[cell.own == first], cell[cell.own == second])
-        earlier = sorted({x for own in cell.leaves for x in own if x < leaf})
-        places = {x: i for i, x in enumerate(earlier)}
-
-        def marks(rows: pd.DataFrame) -> np.ndarray:
-            made = np.zeros((len(rows), len(earlier)), np.float32)
-            for i, own in enumerate(rows.leaves):
-                made[i, [places[x] for x in own if x < leaf]] = 1
-            return made
-
-        x, y, ids, others = matrix(a.vector), matrix(b.vector), a.id.to_numpy(), b.id.to_numpy()
-        length, other_length = np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1)
-        seen, other_seen, found = marks(a), marks(b), []
-        for start in range(0, len(x), 512):
-            part = slice(start, start + 512)
-            i, j = np.nonzero((x[part] @ y.T) / length[part, None] / other_length >= cosine - 1e-9)
-            i += start
-            keep = ids[i] < others[j] if first == second else np.ones(len(i), bool)
-            i, j = i[keep], j[keep]
-            exact = (x[i] * y[j]).sum(1) / (length[i] * other_length[j]) >= cosine
-            i, j = i[exact], j[exact]
-            new = (seen[i] * other_seen[j]).sum(1) == 0  # else an earlier leaf has the pair
-            found.append(np.stack([np.minimum(ids[i[new]], others[j[new]]), np.maximum(ids[i[new]], others[j[new]])], 1))
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
-
-    return cells.drop("blocks", "other").groupBy("label", "leaf", "first", "second").applyInPandas(compare, f"a {id_type}, b {id_type}")
+        return cell_links(cell, cosine)
+
+    return cells.drop("blocks", "other").groupBy("label", "leaf", "first", "second").applyInPandas(compare, returned)
 
 
 def near_duplicates(vectors: DataFrame, *, cosine: float = 0.93) -> DataFrame:
@@ -135,11 +192,9 @@ def near_duplicates(vectors: DataFrame, *, cosine: float = 0.93) -> DataFrame:
     rows = vectors.select("id", "label", F.col("vector").cast("array<double>").alias("vector"))
     whole = usable(rows.where(F.col("label").isNotNull()))
     groups = stored(whole.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vectors")
-    pairs = stored(near_pairs(groups.select(F.col("first").alias("id"), "label", "vector"), cosine=cosine), "pairs")
-    sizes = groups.select(F.col("first").alias("b"), "copies")
-    both = pairs.union(pairs.select("b", "a"))
-    linked = both.join(sizes, "b").groupBy(F.col("a").alias("first")).agg(F.sum("copies").alias("others"))
-    members = components(pairs).select(F.col("node").alias("first"), "component")
+    links = stored(near_links(groups.select(F.col("first").alias("id"), "label", "vector", "copies"), cosine=cosine), "links")
+    linked = links.groupBy(F.col("id").alias("first")).agg(F.sum("others").alias("others"))
+    members = components(links.select("id", "least")).select(F.col("node").alias("first"), "component")
     facts = (groups.join(linked, "first", "left").join(members, "first", "left")
              .select("label", "vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "first").alias("component_id")))
     # A vector that takes no part finds no group, and is its own component.

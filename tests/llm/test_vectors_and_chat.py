@@ -2,11 +2,14 @@
 
 import math
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from feedyard.llm import chat, vector_dedup, vector_search
+from feedyard.llm.components import components
 
 
 def vectors(spark):
@@ -48,6 +51,29 @@ def test_near_duplicate_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (500, 501, 502, 503, 504, 505))
 
 
+def test_links_of_a_dense_cell_take_little_memory():
+    random = np.random.default_rng(1)
+    rows = (np.ones(64) + 0.05 * random.standard_normal((2000, 64))).tolist() + [[1.0] + [0.0] * 63, [0.0] * 63 + [1.0]]
+    cell = pd.DataFrame({"leaf": 1, "first": 0, "second": 0, "own": 0, "id": range(len(rows)), "copies": 2, "vector": rows, "leaves": [[0, 1] if i < 2 else [1] for i in range(len(rows))]})
+    tracemalloc.start()
+    found = vector_dedup.cell_links(cell, 0.93).set_index("id")
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100e6
+    # An earlier leaf has the link between the first two.
+    assert found.others.to_dict() == {i: 2 * (1998 if i < 2 else 1999) for i in range(2000)}
+    assert set(found.least) == {0}
+
+
+def test_chain_over_blocks_is_one_component(spark):
+    angles = [0.3 * i for i in range(8)]
+    rows = [(i, 1, [math.cos(a), math.sin(a)]) for i, a in enumerate(angles)] + [(50, 1, [0.0, -1.0])]
+    df = spark.createDataFrame([(i, label, vector, 1) for i, label, vector in rows], "id long, label int, vector array<double>, copies long")
+    links = vector_dedup.near_links(df, block_rows=3)
+    assert {r.id: r.n for r in links.groupBy("id").agg(F.sum("others").alias("n")).collect()} == {i: 1 if i in (0, 7) else 2 for i in range(8)}
+    assert {(r.node, r.component) for r in components(links.select("id", "least")).collect()} == {(i, 0) for i in range(8)}
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "id long, label int, vector array<double>")
     assert vector_search.nearest(none, none).count() == 0
