@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedyard.functions.globs import plain_path_col, under_globs
 from feedyard.plans.batch import run_requests
 from feedyard.plans.requests import request_checks, to_extract
-from feedyard.session import scratch_path
+from feedyard.session import job_session, scratch_path
 
 OBJECTS = "path string, size bigint, modified timestamp"
 SEEN = OBJECTS + ", gone boolean, run bigint"
@@ -39,6 +39,7 @@ def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def list_objects(spark: SparkSession, sources: list[str]) -> DataFrame:
     """The objects that any of ``sources`` matches, from their listing: path, size, modified."""
+    spark = job_session(spark)
     found = spark.createDataFrame([], OBJECTS)
     for source in sorted(set(sources)):
         try:

@@ -2,6 +2,7 @@
 
 from feedyard.session import (Secret, apply_settings, cos_settings, job_session, redact,
                               s3a_bucket_settings, s3a_settings)
+from feedyard.sources.landing import LandingScan
 
 
 def test_s3a_settings_from_environment(monkeypatch):
@@ -49,3 +50,17 @@ def test_job_session_is_exact_case_and_isolated(spark):
     assert child.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     assert child.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+
+
+def test_listing_many_objects_takes_few_tasks(spark, tmp_path):
+    for i in range(200):
+        (tmp_path / f"{i}.csv").write_text("ID,DATA\n1,a\n")
+    sc = spark.sparkContext
+    sc.setJobGroup("listing", "list many objects")
+    try:
+        assert len(LandingScan(spark, str(tmp_path / "*.csv")).listed) == 200
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = [status.getStageInfo(stage) for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
+    assert stages and sum(stage.numTasks for stage in stages) <= 64
