@@ -17,11 +17,13 @@ batch extract again.
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedyard.functions.globs import glob_regex
 from feedyard.functions.locations import landing_parts
 from feedyard.functions.text import strict_long
 from feedyard.sinks.csv import write_csv
@@ -37,12 +39,26 @@ MAX_FILE_AGE = "36500d"
 ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _watch(reader, source: str, path: str) -> DataFrame:
+    """Stream the objects matching ``source``; ``path`` is the column that names a row's object.
+
+    Every trigger lists the source anew. Spark looks at each match of a pattern by itself, so for
+    plain patterns of file names (``folder/*/*.csv``) it gets the folders, which take one listing each.
+    """
+    pattern = re.sub(r"^[A-Za-z0-9+.-]+:(//[^/]*)?", "", source)
+    folder, _, name = source.rpartition("/")
+    if not re.fullmatch(r"([\w=-][\w.=-]*|\*|/(?![/.]))*/[\w-]*\*[\w*-]*\.[\w.-]+", pattern, re.ASCII):
+        return reader.load(source)
+    # The folder's pattern may also match a file, which isn't one of ``source``.
+    return reader.option("pathGlobFilter", name).load(folder).where(F.col(path).rlike(glob_regex(pattern)[1:]))
+
+
 def arrivals(spark: SparkSession, source: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the paths of new objects matching ``source`` (a folder or glob)."""
+    """A stream of the paths of new objects matching ``source`` (a folder or glob), and their length."""
     reader = spark.readStream.format("binaryFile").schema(ARRIVAL_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(source).select("path")
+    return _watch(reader, source, "path").select("path", "length")
 
 
 @dataclass
@@ -58,11 +74,12 @@ class StreamRun:
 def _start(spark: SparkSession, run: StreamRun, handle, available_now: bool = True,
            processing_time: str | None = None):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        paths = [r.path for r in batch.distinct().collect()]
+        paths = [r.path for r in batch.select("path").distinct().collect()]
         if not paths:
             return
         handle(LandingScan(spark, sorted(paths)), batch_id)
 
+    spark = job_session(spark)
     writer = (arrivals(spark, run.source, max_files_per_trigger=run.max_files_per_trigger)
               .writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", f"{run.checkpoint.rstrip('/')}/progress"))
@@ -141,16 +158,13 @@ def stream_record_counts(spark: SparkSession, run: StreamRun, processing_time: s
     """
     spark = job_session(spark)
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    lines = (spark.readStream.schema("_c0 string").option("maxFileAge", MAX_FILE_AGE)
-             .option("header", "false").option("multiLine", "true").option("escape", '"')
-             .option("maxFilesPerTrigger", str(run.max_files_per_trigger or 10_000))
-             .csv(run.source)
+    reader = (spark.readStream.format("csv").schema("_c0 string").option("maxFileAge", MAX_FILE_AGE)
+              .option("header", "false").option("multiLine", "true").option("escape", '"')
+              .option("maxFilesPerTrigger", str(run.max_files_per_trigger or 10_000)))
+    lines = (_watch(reader, run.source, "_metadata.file_path")
              .select(F.col("_metadata.file_path").alias("path"), F.lit(1).alias("lines"),
                      F.lit(0).alias("objects"), F.lit(0).alias("nonempty")))
-    reader = spark.readStream.format("binaryFile").schema(ARRIVAL_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
-    if run.max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(run.max_files_per_trigger))
-    objects = (reader.load(run.source)
+    objects = (arrivals(spark, run.source, max_files_per_trigger=run.max_files_per_trigger)
                .select("path", F.lit(0).alias("lines"), F.lit(1).alias("objects"),
                        (F.col("length") > 0).cast("int").alias("nonempty")))
     feed, day = landing_parts(F.col("path"))

@@ -71,3 +71,20 @@ def test_capped_stream_keeps_at_most_cap_rows_per_batch(spark, tmp_path):
         assert len(got) <= 2 and set(got) <= all_rows
         total += len(got)
     assert total == len(read_extract(spark, target).collect())
+
+
+def test_stream_lists_folders_and_keeps_to_its_pattern(spark, tmp_path):
+    root = str(tmp_path / "landing-zone")
+    arrive(root, 6)
+    write_object(os.path.join(root, "landing", "id_data"), "stray.csv", "ID,DATA\n7,stray\n")
+    write_object(os.path.join(root, "landing", "id_data/2024-03-01"), "a.csv.part", "ID,DATA\n8,part\n")
+    for i in range(100):
+        write_object(os.path.join(root, "landing", "id_data/2024-03-04"), f"{i}.csv", f"ID,DATA\nn{i},x\n")
+    run = StreamRun(source=os.path.join(root, "landing/id_data/*/*.csv"), checkpoint=str(tmp_path / "ckpt"))
+    query = stream_extract(spark, run, str(tmp_path / "out"))
+    query.awaitTermination()
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(stage) for job in status.getJobIdsForGroup(str(query.runId)) for stage in status.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 64
+    got = {r.ID for r in read_extract(spark, str(tmp_path / "out")).collect()}
+    assert got == {"1", "2", "3"} | {f"n{i}" for i in range(100)}
