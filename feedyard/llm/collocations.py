@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.llm.batches import SpanHash, mix, parts, utf8
-from feedyard.llm.storage import stored
+from feedyard.llm.storage import brief_shuffles, stored
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -86,7 +86,8 @@ def frequent_hashes(documents: DataFrame, least: int, filter_bits: int, text_col
     index = F.shiftrightunsigned("hash", 64 - filter_bits)
     one = F.call_function("shiftleft", F.lit(1).cast("bigint"), index.bitwiseAND(63).cast("int"))
     often = documents.select(documents[text_column].alias("text")).mapInArrow(count, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
-    rows = often.where(F.col("times") >= least).groupBy(F.shiftright(index, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
+    with brief_shuffles(documents.sparkSession):
+        rows = often.where(F.col("times") >= least).groupBy(F.shiftright(index, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
     bits = np.zeros(1 << (filter_bits - 6), np.int64)
     bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return bits

@@ -10,15 +10,15 @@ reading lists. (After Deng, Tao and Li, Overlap Set Similarity Joins with Theore
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.batches import SpanHash, mix, parts, ranges, utf8
 from feedyard.llm.matching import similar_groups
+from feedyard.llm.sketches import may_be_similar, sketches
 from feedyard.llm.storage import light, stored
 
 _SPACES = np.zeros(256, bool)
@@ -27,8 +27,6 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 BUFFER = 4_000_000  # members that a task counts at a time
 OFTEN = 3  # times a member must stand in a buffer to be reported as frequent
-PARITIES = [f"parity_{i}" for i in range(16)]  # columns of 64 bits
-SKETCHED = 1024  # members of a set that its parities hold; larger sets are sampled by hash
 COUNTED = np.uint64((1 << 64) // 256)  # members with a smaller hash are all counted, for the mean list length
 
 
@@ -70,28 +68,6 @@ def set_keys(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def sampling(size: np.ndarray) -> np.ndarray:
-    """How often a set of ``size`` members is cut to a quarter for its parities."""
-    return np.ceil(np.log2(np.maximum(size, SKETCHED) / SKETCHED) / 2).astype(np.int64)
-
-
-def parities(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """1024 bits per set, each the parity of the members in one of 1024 classes.
-
-    Two sets differ in at least as many members as bits (odd sketches, Mitzenmacher et al.). All
-    bits of a large set would be even chances, so only a share of its members counts: those whose
-    hash ends in two zero bits for each time of ``sampling``. The next two bits and the first eight
-    make the class, so the first quarter of the bits tells of the members that one more time leaves.
-    """
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    skipped = (2 * sampling(np.diff(bounds))).astype(np.uint64)[owner]
-    counted = members & ((np.uint64(1) << skipped) - np.uint64(1)) == 0
-    owner, members, skipped = owner[counted], members[counted], skipped[counted]
-    classes = ((members >> skipped) & np.uint64(3)) << np.uint64(8) | members >> np.uint64(56)
-    counts = np.bincount(owner * 1024 + classes.astype(np.int64), minlength=1024 * (len(bounds) - 1))
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(-1, len(PARITIES))
-
-
 def prefix_signatures(members: np.ndarray, bounds: np.ndarray, percent: int, border: int,
                       frequent: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures at which each set meets all similar ones, and how many each set has.
@@ -153,7 +129,7 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
             for part in parts(batch, "text"):
                 yield part.column(0), *shingle_sets(*utf8(part.column("text")), words)
 
-    profile_names = ["id", "size", "key", "sampled", *PARITIES, "member", "times"]
+    profile_names = ["id", "size", "key", "sketch", "member", "times"]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document, and rows that count members."""
@@ -162,13 +138,13 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
         def counted() -> pa.RecordBatch:
             values, times = np.unique(np.concatenate(held), return_counts=True)
             known = (times >= OFTEN) | (values < COUNTED)
-            return pa.RecordBatch.from_arrays([*[pa.nulls(int(known.sum()), pa.int64())] * (len(profile_names) - 2),
+            return pa.RecordBatch.from_arrays([*[pa.nulls(int(known.sum()), pa.int64())] * 3, pa.nulls(int(known.sum()), pa.list_(pa.int64())),
                                                pa.array(values[known].view(np.int64)), pa.array(times[known])], profile_names)
 
         for ids, members, bounds in sets(batches):
-            keys, bits = set_keys(members, bounds), parities(members, bounds)
+            keys = set_keys(members, bounds)
             n = len(keys)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(bounds)), pa.array(keys), pa.array(sampling(np.diff(bounds))), *map(pa.array, bits.T.copy()),
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(bounds)), pa.array(keys), sketches(members, bounds),
                                               pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], profile_names)
             new = np.array([not (k in seen or seen.add(k)) for k in keys.tolist()], bool)
             held.append(members[np.repeat(new, np.diff(bounds))])
@@ -180,7 +156,7 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
 
     if id_type != "bigint":
         raise TypeError("ids must be of type bigint")
-    profiles = stored(texts.mapInArrow(profile, ", ".join(f"{name} long" for name in profile_names)), "profiles")
+    profiles = stored(texts.mapInArrow(profile, "id long, size long, key long, sketch array<long>, member long, times long"), "profiles")
     counts = profiles.where("times is not null").groupBy("member").agg(F.sum("times").alias("times"))
     lengths = counts.where(F.shiftrightunsigned("member", 56) == 0).groupBy("times").count().orderBy("times").toArrow().to_pandas().astype("float64")
     often = counts.where(F.col("times") >= OFTEN).orderBy(F.desc("times"), "member").limit(most_frequent).toArrow().to_pandas()
@@ -203,29 +179,17 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
                 seen = set()
 
     known = profiles.where("times is null")
-    facts = known.where("size > 0").groupBy(F.col("key").alias("node")).agg(*[F.first(name).alias(name) for name in ("size", "sampled", *PARITIES)], F.min("id").alias("least"))
+    facts = known.where("size > 0").groupBy(F.col("key").alias("node")).agg(*[F.first(name).alias(name) for name in ("size", "sketch")], F.min("id").alias("least"))
     facts = stored(facts, "sets")
 
     def near(a, b):
-        most = (a("size") + b("size")) * (100 - percent) / (100 + percent)  # members that similar sets may differ in
-        bits = lambda words: sum((F.bit_count(reduce(Column.bitwiseXOR, word)) for word in words), F.lit(0))
-        # If b is sampled once more than a, its four quarters together hold what the first one of a does.
-        other = lambda a, b: bits([a(PARITIES[i]), *[b(name) for name in PARITIES[i::4]]] for i in range(4))
-        differ = (F.when(a("sampled") == b("sampled"), bits([a(name), b(name)] for name in PARITIES))
-                  .when(b("sampled") - a("sampled") == 1, other(a, b)).when(a("sampled") - b("sampled") == 1, other(b, a)).otherwise(0))
-        return differ <= most
-
-    def rough(a, b):
-        """A first test by a quarter of the bits, for sets that are sampled alike."""
-        differ = sum((F.bit_count(a(name).bitwiseXOR(b(name))) for name in PARITIES[:4]), F.lit(0))
-        return (a("sampled") != b("sampled")) | ((100 + percent) * differ <= (100 - percent) * (a("size") + b("size")))
+        return may_be_similar(a, b, percent)
 
     def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, members, bounds in sets(batches):
             yield pa.RecordBatch.from_arrays([pa.array(set_keys(members, bounds)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(members.view(np.int64)))], ["node", "members"])
 
-    names = [name for name in facts.columns if name not in ("node", "least")]
-    side_facts = lambda mark: facts.select(F.col("node").alias(mark), *[F.col(name).alias(f"{mark}_{name}") for name in names])
+    side_facts = lambda mark: facts.select(F.col("node").alias(mark), *[F.col(name).alias(f"{mark}_{name}") for name in ("size", "sketch")])
     by = lambda mark: lambda name: F.col(f"{mark}_{name}")
 
     def exact(pairs: DataFrame) -> DataFrame:
@@ -241,8 +205,8 @@ def similar_documents(documents: DataFrame, *, words: int = 5, percent: int = 80
 
     # Dealt out once by signature, for the count of each signature's sets as well as the join with it.
     signatures = texts.mapInArrow(sign, "sig long, node long, size long").repartition("sig").withColumn("copies", F.lit(1))
-    facts_of = lambda nodes: nodes.select("node").join(facts.select("node", "size", "sampled", *PARITIES[:4]), "node")
-    groups = similar_groups(signatures, facts_of, rough, exact, percent=percent)
+    facts_of = lambda nodes: nodes.select("node").join(facts.select("node", "size", "sketch"), "node")
+    groups = similar_groups(signatures, facts_of, near, exact, percent=percent)
     named = facts.join(groups, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     ids = named.join(least, "component").select(F.col("node").alias("key"), "component_id")

@@ -52,7 +52,9 @@ def similar_groups(signatures: DataFrame, facts_of: Callable, near: Callable, ex
     compared in blocks by ``near``. Pairs that pass, and all pairs of the others, are compared by
     ``exact``, so no link between components is lost.
     """
-    shared = signatures.groupBy("sig").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("sig")
+    # Counting the other columns makes both uses of the signatures alike, so that Spark computes them once.
+    shared = (signatures.groupBy("sig").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.expr("count(copies, size)").alias("rows"))
+              .where("low < high and rows > 0").select("sig"))
     met = stored(signatures.join(shared, "sig").groupBy("sig", "node").agg(F.sum("copies").alias("copies"), F.first("size").alias("size")), "signatures")
     as_large = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     links = groups = compared = None
