@@ -2,18 +2,22 @@
 
 A line's sketch is the bottom of its character shingles by hash (a MinHash sketch), and each two
 neighbouring values of it are a band: lines that share one are compared by the exact Jaccard
-similarity of their shingles. Similar lines form groups, and one line of each group stays. All
-work is DataFrame expressions, joins and aggregates.
+similarity of their shingles, unless sketches of all their shingles differ too much for that.
+Similar lines form groups, and one line of each group stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedyard.llm.batches import SpanHash, parts, ranges, utf8
 from feedyard.llm.matching import similar_groups
+from feedyard.llm.sketches import may_be_similar, sketches
 from feedyard.llm.storage import light, stored
 
 WIDTH = 12  # characters of a shingle that starts a word in sketches
@@ -21,7 +25,6 @@ SHORT = 10  # characters of other shingles in sketches; shorter lines only match
 SKETCH = 9  # hashes in a sketch
 FEW = 4  # hashes in a sketch that are bands by themselves too
 COMPARED = 5  # characters of a shingle in the exact comparison
-WORDS = 8  # 64-bit words of an outline, a power of two
 
 
 def _bands(shingles: Column) -> Column:
@@ -51,19 +54,28 @@ def _shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{COMPARED}}}))"), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
-def _outline(line: Column) -> Column:
-    """How many shingles a line has, and for each bit whether an odd number of them fall on it.
+def line_shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the same shingles, distinct in each line, and where each line's start.
 
-    Two lines differ in at least as many shingles as in bits, and as in their numbers of shingles.
-    So lines whose outlines are too far apart can't be similar.
+    ``data`` holds the UTF-8 bytes of lines that start at ``bounds``.
     """
-    def bits(shingles: Column, word: int) -> Column:
-        own = F.filter(shingles, lambda s: s.bitwiseAND(WORDS - 1) == word)
-        one = lambda s: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(s, 8).bitwiseAND(63).cast("int"))
-        return F.aggregate(own, F.lit(0).cast("bigint"), lambda state, s: state.bitwiseXOR(one(s)))
+    letters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))  # where characters start
+    first = np.searchsorted(letters, bounds)
+    count = np.maximum(np.diff(first) - COMPARED + 1, 0)
+    owner, at = np.repeat(np.arange(len(count)), count), ranges(first[:-1], count)
+    members = SpanHash(data)(letters[at], letters[at + COMPARED])
+    order = np.lexsort((members, owner))
+    owner, members = owner[order], members[order]
+    new = np.ones(len(members), bool)
+    new[1:] = (members[1:] != members[:-1]) | (owner[1:] != owner[:-1])
+    return members[new], np.searchsorted(owner[new], np.arange(len(count) + 1))
 
-    return F.transform(F.array(_shingles(line)), lambda shingles: F.struct(
-        F.size(shingles).alias("size"), *[bits(shingles, word).alias(f"bits{word}") for word in range(WORDS)]))[0]
+
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in parts(batch, "line"):
+            members, bounds = line_shingles(*utf8(part.column("line")))
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.diff(bounds)), sketches(members, bounds)], ["node", "line", "size", "sketch"])
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -82,26 +94,21 @@ def repeated_lines(documents: DataFrame, *, percent: int = 80, id_column: str =
     facts = places.groupBy("node").agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("copies"), F.first("signature").alias("signature"), F.first("length").alias("length"))
     facts = stored(facts, "distinct_lines")
 
-    def outlined(nodes: DataFrame) -> DataFrame:
-        """The text and outline of lines, each read where it stands first."""
+    def sketched(nodes: DataFrame) -> DataFrame:
+        """The text and sketch of lines, each read where it stands first."""
         wanted = stored(nodes.select("node").join(facts, "node").select("node", F.col("first.id").alias("id"), F.col("first.number").alias("number")), "wanted")
         lines = _lines(texts.join(light(wanted.select("id").distinct()), "id", "left_semi")).join(light(wanted), ["id", "number"])
-        return lines.where(F.xxhash64("line") == F.col("node")).dropDuplicates(["node"]).select("node", "line", _outline(F.col("line")).alias("outline"))
+        return lines.where(F.xxhash64("line") == F.col("node")).dropDuplicates(["node"]).select("node", "line").mapInArrow(_sketched, "node long, line string, size long, sketch array<long>")
 
     def near(a: Callable, b: Callable) -> Column:
-        a, b = a("outline"), b("outline")
-        most = (100 - percent) * (a["size"] + b["size"])
-        differ = [F.bit_count(a[f"bits{k}"].bitwiseXOR(b[f"bits{k}"])) for k in range(WORDS)]
-        within = lambda number: (100 + percent) * number <= most
-        # Two words of bits tell most pairs apart already.
-        return within(F.abs(a["size"] - b["size"])) & within(differ[0] + differ[1]) & within(sum(differ, F.lit(0)))
+        return may_be_similar(a, b, percent)
 
     def exact(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "candidates")
-        found = stored(outlined(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), "texts")
-        side = lambda mark, name: found.select(F.col("node").alias(mark), F.col(name).alias(f"{name}_{mark}"))
+        found = stored(sketched(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), "texts")
+        side = lambda mark, *names: found.select(F.col("node").alias(mark), *[F.col(name).alias(f"{name}_{mark}") for name in names])
         of = lambda mark: lambda name: F.col(f"{name}_{mark}")
-        pairs = pairs.join(side("a", "outline"), "a").join(side("b", "outline"), "b").where(near(of("a"), of("b"))).select("a", "b")
+        pairs = pairs.join(side("a", "size", "sketch"), "a").join(side("b", "size", "sketch"), "b").where(near(of("a"), of("b"))).select("a", "b")
         # Pairs are small to read but slow to compare, so they are dealt out evenly first.
         tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sets = (stored(pairs, "possible").repartition(tasks).join(side("a", "line"), "a").join(side("b", "line"), "b")
@@ -110,7 +117,7 @@ def repeated_lines(documents: DataFrame, *, percent: int = 80, id_column: str =
         return sets.where(F.exists("sets", lambda both: (100 + percent) * common(both) >= percent * (F.size(both["a"]) + F.size(both["b"])))).select("a", "b")
 
     signatures = facts.select(F.explode("signature").alias("sig"), "node", "copies", F.col("length").alias("size")).repartition("sig")
-    groups = similar_groups(signatures, lambda nodes: outlined(nodes).select("node", F.col("outline.size").alias("size"), "outline"), near, exact)
+    groups = similar_groups(signatures, lambda nodes: sketched(nodes).select("node", "size", "sketch"), near, exact)
     groups = facts.join(groups, "node", "left").select("node", "first", "copies", "component")
     kept = groups.where("component is not null").groupBy("component").agg(F.min("first").alias("kept"))
     kept = (groups.where("component is not null").join(kept, "component").select("node", "kept")

@@ -7,10 +7,13 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from feedyard.llm import bpe, jaccard_join, language_id, line_dedup, matching, packing, repeats, secret_scan
+from feedyard.llm.batches import utf8
 
 WORDS = "the river stone light over under green window paper seven morning table cloud winter road house".split()
 
@@ -154,6 +157,12 @@ def test_lines_that_nearly_repeat(spark):
     assert (found[3].text, found[4].text) == (None, "")
 
 
+def test_shingles_of_lines_are_runs_of_characters():
+    lines = ["abcdé😀fgabcdé😀fg", "abc", "", "hello world hello world", "ñññññññ"]
+    members, bounds = line_dedup.line_shingles(*utf8(pa.array(lines)))
+    assert np.diff(bounds).tolist() == [len({line[i:i + 5] for i in range(len(line) - 4)}) for line in lines]
+
+
 def test_lines_just_similar_enough(spark):
     """Nearly all pairs of lines that share 80 to 85 hundredths of their shingles are found."""
     shingles, random_, rows = lambda line: {line[k:k + 5] for k in range(len(line) - 4)}, random.Random(11), []
