@@ -118,14 +118,17 @@ def train(labelled: DataFrame, *, sample_rows: int = 2000, ridge: float = 0.1) -
     languages = sorted(sample.lang.unique())
     if not languages:
         return LanguageModel([], *[np.zeros((0, 0))] * 3)
-    x = np.frombuffer(b"".join(sample.profile), np.float32).reshape(len(sample), BUCKETS).astype(np.float64)
     which = np.searchsorted(languages, sample.lang.to_numpy(str))
+    # The driver holds the profiles once: rows are copied one by one, and weighted in place.
+    x = np.empty((len(sample), BUCKETS))
+    for row, profile in zip(x, sample.pop("profile")):
+        row[:] = np.frombuffer(profile, np.float32)
     codes = codewords(len(languages))
     weight = 1 / np.bincount(which)[which]  # each language counts alike
     weight = np.sqrt(weight / weight.mean())[:, None]
-    scaled = x * weight
-    solved = np.linalg.solve(scaled @ scaled.T + ridge * np.eye(len(x)), codes[which] * weight)
-    weights = scaled.T @ solved
+    x *= weight
+    solved = np.linalg.solve(x @ x.T + ridge * np.eye(len(x)), codes[which] * weight)
+    weights = x.T @ solved
     right = (np.sign(x @ weights) == codes[which]).astype(float)
     trust = np.stack([right[which == k].mean(0) for k in range(len(languages))]) + 1e-6
     return LanguageModel(languages, codes, trust / trust.sum(1, keepdims=True), weights)

@@ -242,3 +242,19 @@ def test_empty_tables(spark):
     for made in (bpe.token_digests(none, bpe.vocabulary_path()), packing.pack_documents(none, bpe.vocabulary_path()), repeats.without_repeats(none),
                  jaccard_join.similar_documents(none), line_dedup.without_repeated_lines(none), secret_scan.find_secrets(none)):
         assert made.count() == 0
+
+
+def test_training_holds_the_profiles_once(spark):
+    import tracemalloc
+    from feedyard.llm.language_id import BUCKETS, train
+    rows = [(k, f"{'der die das' if k % 2 else 'the of and'} {k:b}".translate({48: "a", 49: "e"}), "de" if k % 2 else "en") for k in range(1000)]
+    labelled = spark.createDataFrame(rows, "id long, text string, lang string")
+    train(labelled.limit(10))  # imports and caches aren't counted
+    tracemalloc.start()
+    try:
+        model = train(labelled)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.predict(["the end and", "das der"])[0] == ["en", "de"]
+    assert peak < 2 * len(rows) * BUCKETS * 8
