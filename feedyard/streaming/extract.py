@@ -74,7 +74,7 @@ class StreamRun:
 def _start(spark: SparkSession, run: StreamRun, handle, available_now: bool = True,
            processing_time: str | None = None):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        paths = [r.path for r in batch.select("path").distinct().collect()]
+        paths = {r.path for r in batch.select("path").collect()}
         if not paths:
             return
         handle(LandingScan(spark, sorted(paths)), batch_id)

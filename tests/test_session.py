@@ -64,3 +64,8 @@ def test_listing_many_objects_takes_few_tasks(spark, tmp_path):
     status = sc.statusTracker()
     stages = [status.getStageInfo(stage) for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
     assert stages and sum(stage.numTasks for stage in stages) <= 64
+
+
+def test_listing_takes_no_more_tasks_than_cores(spark):
+    from feedyard.session import LISTING, job_session
+    assert 1 <= int(job_session(spark).conf.get(LISTING)) <= spark.sparkContext.defaultParallelism
