@@ -151,6 +151,23 @@ def test_capped_read_opens_few_objects(spark, tmp_path, value):
             assert len(df.inputFiles()) == (8 if n < 80 else 12)
 
 
+def test_capped_read_counts_objects_with_quoted_line_breaks_once(spark, tmp_path, monkeypatch):
+    for i in range(200):
+        rows = "".join(f'{i}-{k},"two\nlines"\n' for k in range(10))
+        write_object(str(tmp_path / "store"), f"{i:03d}.csv", "ID,DATA\n" + rows)
+    scan = LandingScan(spark, str(tmp_path / "store" / "*.csv"))
+    assert {o.expected for o in scan.objects()} == {10}
+    reads, records = [], LandingScan.records
+    monkeypatch.setattr(LandingScan, "records", lambda self, *a, **k: reads.append(len(self.listed)) or records(self, *a, **k))
+    got = [tuple(r) for r in scan.first_records(["ID", "DATA"], 1000).select("ID", "DATA").collect()]
+    assert len(set(got)) == 1000 and {data for _, data in got} == {"two\nlines"}
+    assert len(reads) == 2 and max(reads) < 120
+    # With no object left over, nothing needs to be counted first.
+    reads.clear()
+    assert scan.first_records(["ID", "DATA"], 5000).count() == 2000
+    assert reads == [200]
+
+
 def test_known_inventory_skips_the_header_pass(spark, tmp_path):
     from feedyard.sources.landing import LandingObject
     d = str(tmp_path)
