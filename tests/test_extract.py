@@ -14,6 +14,7 @@ from feedyard.plans.extract import Extract, ExtractError, run_extract
 from feedyard.plans.requests import request_checks
 from feedyard.sinks.csv import read_back
 from feedyard.functions.locations import resolve_uri
+from feedyard.sources.landing import LandingScan
 
 
 def parts_of(target):
@@ -104,6 +105,25 @@ def test_concurrent_runs_equal_serial_runs(spark, store):
         ("E1", "Doe, Jane", " 35"), ("E2", "Bo", "thirty")]
 
 
+def test_extracts_list_their_objects_once(spark, store, monkeypatch):
+    """Extracts of overlapping sources share their listings, and a cap reads only what it needs."""
+    src = str(store / "landing-zone/landing")
+    listed, reads, start, records = [], [], LandingScan.__init__, LandingScan.records
+
+    def init(self, spark, source, **options):
+        if "known" not in options:  # such a scan lists nothing
+            listed.append(source)
+        start(self, spark, source, **options)
+
+    monkeypatch.setattr(LandingScan, "__init__", init)
+    monkeypatch.setattr(LandingScan, "records", lambda self, *a, **k: reads.append(self.listed) or records(self, *a, **k))
+    sources = [f"{src}/id_data/2024-03-01/*.csv", f"{src}/id_data/*/*.csv", f"{src}/employees/*/*.csv"]
+    results = run_extracts(spark, [Extract(source=s, target=str(store / "once" / str(i)), name=str(i)) for i, s in enumerate(sources)])
+    assert [r.status for r in results] == ["written"] * 3
+    assert sorted(listed) == sorted(sources)
+    assert len(reads) == 3
+
+
 def test_requests_are_checked_then_run(spark, store):
     # Made-up requests: one per status.
     rows = [
@@ -187,6 +207,7 @@ def test_command_line_sets_up_object_stores():
     code = """
 from pyspark.sql import SparkSession
 from feedyard.__main__ import main
+from feedyard.sources.landing import LandingScan
 try:
     main(["--s3a", "--s3a-bucket", "landing-zone", "--cos", "store", "extract", "--source", "/made-up-key/nothing.csv", "--target", "/tmp/none"])
 except SystemExit as stop:
